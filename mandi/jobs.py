@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandi.operators import customers, explore, sales, views
+from mandi.operators import customers, explore, requests, sales, views
 from mandi.sources.tables import read_shop_orders, read_table
 
 # The dashboard filter answered by the filter_orders and filter_coverage jobs.
@@ -233,5 +233,55 @@ def slice_returns(spark, tables_dir):
     return views.slice_returns(_orders(spark, tables_dir))
 
 
+# Every recorded dashboard filter request at once.
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "dashboard_filters")
+
+
+def filtered_kpis_per_request(spark, tables_dir):
+    return requests.filtered_kpis_per_request(_orders(spark, tables_dir),
+                                              _requests(spark, tables_dir))
+
+
+def filtered_monthly_revenue_per_request(spark, tables_dir):
+    return requests.filtered_monthly_revenue_per_request(_orders(spark, tables_dir),
+                                                         _requests(spark, tables_dir))
+
+
+def filtered_tier_revenue_per_request(spark, tables_dir):
+    return requests.filtered_tier_revenue_per_request(_orders(spark, tables_dir),
+                                                      _requests(spark, tables_dir))
+
+
+def filtered_category_margin_per_request(spark, tables_dir):
+    return requests.filtered_category_margin_per_request(_orders(spark, tables_dir),
+                                                         _requests(spark, tables_dir))
+
+
+def filtered_margin_extremes_per_request(spark, tables_dir):
+    return requests.filtered_margin_extremes_per_request(_orders(spark, tables_dir),
+                                                         _requests(spark, tables_dir))
+
+
+def filtered_delivery_rating_per_request(spark, tables_dir):
+    return requests.filtered_delivery_rating_per_request(_orders(spark, tables_dir),
+                                                         _requests(spark, tables_dir))
+
+
+def filtered_top_cities_per_request(spark, tables_dir):
+    return requests.filtered_top_cities_per_request(_orders(spark, tables_dir),
+                                                    _requests(spark, tables_dir))
+
+
+def filtered_segment_mix_per_request(spark, tables_dir):
+    return requests.filtered_segment_mix_per_request(_orders(spark, tables_dir),
+                                                     _requests(spark, tables_dir))
+
+
+def filtered_returns_per_request(spark, tables_dir):
+    return requests.filtered_returns_per_request(_orders(spark, tables_dir),
+                                                 _requests(spark, tables_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
-_ = read_table
