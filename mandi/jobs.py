@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandi.operators import customers, explore, requests, sales, views
+from mandi.operators import customers, explore, quality, requests, sales, views
+from mandi.plans import tables
+from mandi.session import new_output_dir
+from mandi.sources import csv_lines
 from mandi.sources.tables import read_shop_orders, read_table
 
 # The dashboard filter answered by the filter_orders and filter_coverage jobs.
@@ -284,4 +287,49 @@ def filtered_returns_per_request(spark, tables_dir):
                                                  _requests(spark, tables_dir))
 
 
+# Landing, quality and exchange.
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_csv_lines")
+
+
+def _column_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "column_map")
+
+
+def conform_headers(spark, tables_dir):
+    return csv_lines.conform_headers(_lines(spark, tables_dir), _column_map(spark, tables_dir))
+
+
+def load_orders_csv(spark, tables_dir):
+    """Ingest the CSV lines into a new folder; return the good rows as written."""
+    paths = tables.ingest_csv_lines(_lines(spark, tables_dir), _column_map(spark, tables_dir),
+                                    new_output_dir(spark, "csv-ingest"))
+    return spark.read.parquet(paths[tables.GOOD_ROWS])
+
+
+def quarantine_csv_rows(spark, tables_dir):
+    """Ingest the CSV lines into a new folder; return the quarantined lines as written."""
+    paths = tables.ingest_csv_lines(_lines(spark, tables_dir), _column_map(spark, tables_dir),
+                                    new_output_dir(spark, "csv-ingest"))
+    return spark.read.parquet(paths[tables.QUARANTINE])
+
+
+def validate_orders(spark, tables_dir):
+    return quality.validate_orders(_orders(spark, tables_dir),
+                                   read_table(spark, tables_dir, "city_tiers"))
+
+
+def latest_order_versions(spark, tables_dir):
+    """Upsert all landed records into a new current-orders table and return it."""
+    path = tables.upsert_current_orders(spark, new_output_dir(spark, "current-orders"),
+                                        _orders(spark, tables_dir))
+    return spark.read.parquet(path)
+
+
+def export_orders_csv(spark, tables_dir):
+    return tables.export_orders_csv(_orders(spark, tables_dir),
+                                    new_output_dir(spark, "orders-csv"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
