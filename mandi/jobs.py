@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mandi.operators import customers, explore, quality, requests, sales, views
-from mandi.plans import tables
+from mandi.plans import reports, tables
 from mandi.session import new_output_dir
 from mandi.sources import csv_lines
 from mandi.sources.tables import read_shop_orders, read_table
@@ -332,4 +332,27 @@ def export_orders_csv(spark, tables_dir):
                                     new_output_dir(spark, "orders-csv"))
 
 
+# Report sets and snapshots, each written to a new folder below the shared folder.
+
+def write_sales_reports(spark, tables_dir):
+    return reports.write_sales_reports(_orders(spark, tables_dir),
+                                       new_output_dir(spark, "sales-reports"))
+
+
+def write_customer_reports(spark, tables_dir):
+    return reports.write_customer_reports(_orders(spark, tables_dir),
+                                          new_output_dir(spark, "customer-reports"))
+
+
+def exploratory_report(spark, tables_dir):
+    path = reports.write_exploratory_report(_orders(spark, tables_dir),
+                                            new_output_dir(spark, "exploratory-report"))
+    return spark.read.parquet(path)
+
+
+def dashboard_snapshot(spark, tables_dir):
+    return reports.write_dashboard_snapshot(_orders(spark, tables_dir),
+                                            new_output_dir(spark, "dashboard"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
