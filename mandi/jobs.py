@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandi.operators import customers, explore, quality, requests, sales, views
+from mandi.operators import customers, explore, generate, quality, requests, sales, views
 from mandi.plans import reports, tables
 from mandi.session import new_output_dir
 from mandi.sources import csv_lines
+from mandi.sources import sql as order_sql
+from mandi.sources.files import write_table
 from mandi.sources.tables import read_shop_orders, read_table
 
 # The dashboard filter answered by the filter_orders and filter_coverage jobs.
@@ -355,4 +357,34 @@ def dashboard_snapshot(spark, tables_dir):
                                             new_output_dir(spark, "dashboard"))
 
 
+# Generation and ad-hoc SQL.
+
+def generate_orders(spark, tables_dir):
+    """Generate as many synthetic orders as the stored table holds, from its lookup tables."""
+    n = _orders(spark, tables_dir).count()
+    generated = generate.generate_orders(spark, n, read_table(spark, tables_dir, "category_catalog"),
+                                         read_table(spark, tables_dir, "city_tiers"))
+    path = new_output_dir(spark, "generated-orders")
+    write_table(generated, path, sort_by="Order_Date")
+    return spark.read.parquet(path)
+
+
+# A statement a user might submit: orders, revenue, profit and returns per tier and category.
+EXAMPLE_STATEMENT = """
+SELECT City_Tier, Category, count(*) AS orders, sum(Sales_Amount) AS revenue,
+       sum(Profit) AS profit, CAST(sum(Returned) AS BIGINT) AS returned_orders
+FROM sales
+WHERE Order_Date >= DATE '2022-01-01'
+GROUP BY City_Tier, Category
+ORDER BY revenue DESC
+"""
+
+
+def sql_over_orders(spark, tables_dir):
+    return order_sql.sql_over_orders(_orders(spark, tables_dir), EXAMPLE_STATEMENT)
+
+
+SQL_OVER_ORDERS_SQL = EXAMPLE_STATEMENT.replace("FROM sales", "FROM shop_orders")
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
