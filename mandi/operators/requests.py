@@ -33,6 +33,7 @@ list keeps nothing and repeated elements change nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,10 +58,43 @@ def _all_flag(c: str) -> str:
     return f"_all_{c}"
 
 
+Measure = tuple[Column, int]
+
+
+def count_rows() -> Measure:
+    """Measure: number of rows."""
+    return F.lit(1), 0
+
+
+def count_present(column: str) -> Measure:
+    """Measure: number of rows where ``column`` is not NULL."""
+    return F.col(column).isNotNull().cast("int"), 0
+
+
+def total(value: Column | str, scale: int = 0) -> Measure:
+    """Measure: sum of an exact number with ``scale`` fraction digits."""
+    return (F.col(value) if isinstance(value, str) else value), scale
+
+
+def _whole_units(value: Column, scale: int) -> Column:
+    """An exact number as a count of its smallest units (long arithmetic stays in codegen)."""
+    return (value * F.lit(10**scale)).cast("bigint") if scale else value.cast("bigint")
+
+
+def _from_units(units: Column, scale: int) -> Column:
+    if not scale:
+        return units.cast("bigint")
+    return (units.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(
+        f"decimal(38,{scale})")
+
+
 def order_cells(orders: DataFrame, view_keys: Sequence[tuple[str, Column]],
-                measures: dict[str, Column], where: Column | None = None) -> DataFrame:
+                measures: dict[str, Measure], where: Column | None = None) -> DataFrame:
     """Additive ``measures`` per (day, filter columns, view keys), rolled up over the filter columns.
 
+    Measures are summed as whole units in 64-bit integers (money in paise),
+    so the scan's partial aggregation and the running sums avoid wide-decimal
+    arithmetic; they are turned back into decimals only on the final rows.
     ``_day`` is the order date as days since 1970-01-01 (NULL for a missing
     date) and ``_all_<column>`` is true on the rows where that filter column
     has been rolled up (summed over all its values, NULL included).
@@ -69,7 +103,8 @@ def order_cells(orders: DataFrame, view_keys: Sequence[tuple[str, Column]],
     base_keys = [_day_index(F.col("Order_Date")).alias("_day")]
     base_keys += [F.col(c) for c in FILTER_COLUMNS]
     base_keys += [expr.alias(name) for name, expr in view_keys]
-    base = rows.groupBy(*base_keys).agg(*[m.alias(n) for n, m in measures.items()])
+    base = rows.groupBy(*base_keys).agg(
+        *[F.sum(_whole_units(v, sc)).alias(n) for n, (v, sc) in measures.items()])
     # Roll up the (already small) cells over every subset of the filter columns.
     fixed = ["_day"] + [name for name, _ in view_keys]
     sets = []
@@ -83,29 +118,52 @@ def order_cells(orders: DataFrame, view_keys: Sequence[tuple[str, Column]],
     return rolled
 
 
-def prefix_sums(cells: DataFrame, view_keys: Sequence[str], measures: Sequence[str],
-                bounds: tuple[int, int]) -> DataFrame:
-    """Running totals of ``measures`` along a dense day grid for every rolled-up key.
+def key_dictionary(cells: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """The distinct rolled-up keys of ``cells`` with a compact numeric id ``_key``.
+
+    The dictionary has one row per key (bounded by the value domains, not the
+    order count) and is checkpointed, so its ids stay fixed for every use.
+    """
+    return materialize(
+        cells.select(*key_cols).distinct().withColumn("_key", F.monotonically_increasing_id()))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    cond = [left[c].eqNullSafe(right[c]) for c in cols]
+    return left.join(right, cond, "inner").drop(*[right[c] for c in cols])
+
+
+def prefix_sums(cells: DataFrame, keys: DataFrame, key_cols: Sequence[str],
+                measures: Sequence[str], bounds: tuple[int, int]) -> DataFrame:
+    """Running totals of ``measures`` along a dense day grid for every key id.
 
     The grid runs from the first to the last order day plus one extra day
-    holding orders without a date. Each key's window holds one row per grid
-    day, a number bounded by the calendar span.
+    holding orders without a date. Cell rows and one seed row per key are
+    hash-partitioned by key id once; each seed row then expands into its
+    grid days inside its own task, and the running-sum window reuses that
+    partitioning. A key's window holds one row per grid day and cell, a
+    number bounded by the calendar span, and sorts only on numbers.
     """
     lo, hi = bounds
     null_day = hi + 1
-    key_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS) + list(view_keys)
-    placed = cells.withColumn("_day", F.coalesce(F.col("_day"), F.lit(null_day)))
-    grid = (
-        cells.select(*key_cols).distinct()
-        .select(*key_cols, F.explode(F.sequence(F.lit(lo), F.lit(null_day))).alias("_day"))
-        .select(*key_cols, "_day", *[F.lit(0).alias(m) for m in measures])
-    )
-    dense = placed.select(*key_cols, "_day", *measures).unionByName(grid) \
-        .groupBy(*key_cols, "_day").agg(*[F.sum(m).alias(m) for m in measures])
-    running = Window.partitionBy(*key_cols).orderBy("_day").rowsBetween(
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = _null_safe_join(cells, keys, key_cols).select(
+        "_key", F.coalesce(F.col("_day"), F.lit(null_day)).alias("_day"),
+        F.lit(False).alias("_grid"), *measures)
+    seeds = keys.select("_key", F.lit(None).cast("int").alias("_day"), F.lit(True).alias("_grid"),
+                        *[F.lit(None).cast("bigint").alias(m) for m in measures])
+    rows = keyed.unionByName(seeds).repartition(parts, "_key")
+    days = F.when(F.col("_grid"), F.sequence(F.lit(lo), F.lit(null_day))).otherwise(
+        F.array(F.col("_day")))
+    expanded = rows.select("_key", F.explode(days).alias("_day"), "_grid", *measures)
+    # A range frame takes every cell of the same day, so each grid row carries
+    # the total of all cells up to and including its day.
+    running = Window.partitionBy("_key").orderBy("_day").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return dense.select(*key_cols, "_day",
-                        *[F.sum(m).over(running).alias(f"_cum_{m}") for m in measures])
+    return expanded.select(
+        "_key", "_day", "_grid",
+        *[F.coalesce(F.sum(m).over(running), F.lit(0)).alias(f"_cum_{m}") for m in measures],
+    ).where(F.col("_grid")).drop("_grid")
 
 
 def request_combinations(requests: DataFrame) -> DataFrame:
@@ -139,26 +197,32 @@ def _range_days(bounds: tuple[int, int]) -> tuple[Column, Column]:
     return first, last
 
 
-def _lookup(combos: DataFrame, sums: DataFrame, view_keys: Sequence[str],
+def _lookup(combos: DataFrame, keys: DataFrame, sums: DataFrame, view_keys: Sequence[str],
             measures: Sequence[str], group: Sequence[str]) -> DataFrame:
-    """Sum ``measures`` over each combination's day range [_first, _last], per ``group`` keys."""
-    key_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS)
-    points = combos.where(F.col("_last") >= F.col("_first")).select(
-        *group, *key_cols,
+    """Sum ``measures`` over each combination's day range [_first, _last], per ``group`` keys.
+
+    Each combination finds its key ids (one per view-key value) in the small
+    key dictionary, then two signed lookups per key id meet the prefix sums
+    in an equi-join on (key id, day).
+    """
+    filter_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS)
+    ranged = combos.where(F.col("_last") >= F.col("_first")).select(
+        *group, *filter_cols, "_first", "_last")
+    with_keys = _null_safe_join(ranged, keys, filter_cols)
+    points = with_keys.select(
+        *group, *view_keys, "_key",
         F.explode(F.array(
             F.struct(F.col("_last").alias("_day"), F.lit(1).alias("_sign")),
             F.struct((F.col("_first") - 1).alias("_day"), F.lit(-1).alias("_sign")),
         )).alias("_pt"),
-    ).select(*group, *key_cols, "_pt._day", "_pt._sign")
-    cond = [points[c].eqNullSafe(sums[c]) for c in key_cols] + [points["_day"] == sums["_day"]]
-    joined = points.join(sums, cond, "inner")
-    out_keys = [points[g] for g in group] + [sums[v] for v in view_keys]
-    return joined.groupBy(*out_keys).agg(
-        *[F.sum(F.col("_sign") * sums[f"_cum_{m}"]).alias(m) for m in measures])
+    ).select(*group, *view_keys, "_key", "_pt._day", "_pt._sign")
+    joined = points.join(sums, ["_key", "_day"], "inner")
+    return joined.groupBy(*group, *view_keys).agg(
+        *[F.sum(F.col("_sign") * F.col(f"_cum_{m}")).alias(m) for m in measures])
 
 
 def per_request(orders: DataFrame, requests: DataFrame, view_keys: Sequence[tuple[str, Column]],
-                measures: dict[str, Column], where: Column | None = None,
+                measures: dict[str, Measure], where: Column | None = None,
                 by_month: bool = False) -> DataFrame:
     """Sum ``measures`` over each request's slice, per request and view-key values.
 
@@ -175,7 +239,9 @@ def per_request(orders: DataFrame, requests: DataFrame, view_keys: Sequence[tupl
     else:
         bounds = (int(b[0]), int(b[1]))
     names = [n for n, _ in view_keys]
-    sums = prefix_sums(cells, names, list(measures), bounds)
+    key_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS) + names
+    keys = key_dictionary(cells, key_cols)
+    sums = prefix_sums(cells, keys, key_cols, list(measures), bounds)
     combos = request_combinations(requests)
     first, last = _range_days(bounds)
     combos = combos.withColumn("_first", first).withColumn("_last", last)
@@ -195,33 +261,30 @@ def per_request(orders: DataFrame, requests: DataFrame, view_keys: Sequence[tupl
             .withColumn("Month", F.date_format("_month", "yyyy-MM"))
         )
         group = ["request_id", "Month"]
-    result = _lookup(combos, sums, names, list(measures), group)
-    return result.where(F.col("n") > 0)
-
-
-def _read_n():
-    return F.count(F.lit(1))
+    result = _lookup(combos, keys, sums, names, list(measures), group)
+    return result.where(F.col("n") > 0).select(
+        *group, *names, *[_from_units(F.col(n), sc).alias(n) for n, (_, sc) in measures.items()])
 
 
 def filtered_kpis_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Slice size, table size and the five KPIs of every request's slice."""
     measures = {
-        "n": _read_n(),
-        "rev": F.sum("Sales_Amount"),
-        "pr": F.sum("Profit"),
-        "n_sales": F.count("Sales_Amount"),
-        "ret": F.sum("Returned"),
-        "n_ret": F.count("Returned"),
+        "n": count_rows(),
+        "rev": total("Sales_Amount", 2),
+        "pr": total("Profit", 2),
+        "n_sales": count_present("Sales_Amount"),
+        "ret": total("Returned"),
+        "n_ret": count_present("Returned"),
     }
     sliced = per_request(orders, requests, [], measures)
-    total = orders.agg(F.count(F.lit(1))).scalar()
+    table_rows = orders.agg(F.count(F.lit(1))).scalar()
     joined = requests.select("request_id").join(sliced, "request_id", "left")
     matched = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     zero = F.lit(0).cast("decimal(38,2)")
     return joined.select(
         "request_id",
         matched.alias("matched_orders"),
-        total.cast("bigint").alias("total_orders"),
+        table_rows.cast("bigint").alias("total_orders"),
         (matched == 0).alias("is_empty"),
         F.coalesce(money(F.col("rev")), zero).alias("total_revenue"),
         F.coalesce(money(F.col("pr")), zero).alias("total_profit"),
@@ -233,14 +296,14 @@ def filtered_kpis_per_request(orders: DataFrame, requests: DataFrame) -> DataFra
 
 def filtered_monthly_revenue_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Revenue per request and calendar month of its slice."""
-    measures = {"n": _read_n(), "rev": F.sum("Sales_Amount")}
+    measures = {"n": count_rows(), "rev": total("Sales_Amount", 2)}
     out = per_request(orders, requests, [], measures, by_month=True)
     return out.select("request_id", "Month", money(F.col("rev")).alias("Sales_Amount"))
 
 
 def filtered_tier_revenue_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Revenue per request and city tier present in its slice."""
-    measures = {"n": _read_n(), "rev": F.sum("Sales_Amount")}
+    measures = {"n": count_rows(), "rev": total("Sales_Amount", 2)}
     out = per_request(orders, requests, [("_v_tier", F.col("City_Tier"))], measures,
                       where=F.col("City_Tier").isNotNull())
     return out.select("request_id", F.col("_v_tier").alias("City_Tier"),
@@ -248,7 +311,7 @@ def filtered_tier_revenue_per_request(orders: DataFrame, requests: DataFrame) ->
 
 
 def _category_margin_rows(orders: DataFrame, requests: DataFrame) -> DataFrame:
-    measures = {"n": _read_n(), "rev": F.sum("Sales_Amount"), "pr": F.sum("Profit")}
+    measures = {"n": count_rows(), "rev": total("Sales_Amount", 2), "pr": total("Profit", 2)}
     out = per_request(orders, requests, [("_v_cat", F.col("Category"))], measures,
                       where=F.col("Category").isNotNull())
     return out.select(
@@ -270,7 +333,7 @@ def filtered_margin_extremes_per_request(orders: DataFrame, requests: DataFrame)
 def filtered_delivery_rating_per_request(orders: DataFrame, requests: DataFrame,
                                          max_days: int = MAX_DELIVERY_DAYS) -> DataFrame:
     """Mean rating per request and delivery time up to ``max_days``."""
-    measures = {"n": _read_n(), "rt": F.sum("Rating"), "n_rt": F.count("Rating")}
+    measures = {"n": count_rows(), "rt": total("Rating", 1), "n_rt": count_present("Rating")}
     out = per_request(orders, requests, [("_v_dd", F.col("Delivery_Days"))], measures,
                       where=F.col("Delivery_Days") <= max_days)
     return out.select("request_id", F.col("_v_dd").cast("int").alias("Delivery_Days"),
@@ -284,7 +347,7 @@ def filtered_top_cities_per_request(orders: DataFrame, requests: DataFrame,
     The ranking window is partitioned by request and holds one row per city
     of that request's slice.
     """
-    measures = {"n": _read_n(), "rev": F.sum("Sales_Amount")}
+    measures = {"n": count_rows(), "rev": total("Sales_Amount", 2)}
     out = per_request(orders, requests, [("_v_city", F.col("City"))], measures,
                       where=F.col("City").isNotNull())
     rank = F.row_number().over(
@@ -298,7 +361,8 @@ def filtered_top_cities_per_request(orders: DataFrame, requests: DataFrame,
 
 def filtered_segment_mix_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Revenue, mean order value and orders per request and customer segment."""
-    measures = {"n": _read_n(), "rev": F.sum("Sales_Amount"), "n_sales": F.count("Sales_Amount")}
+    measures = {"n": count_rows(), "rev": total("Sales_Amount", 2),
+                "n_sales": count_present("Sales_Amount")}
     out = per_request(orders, requests, [("_v_seg", F.col("Customer_Segment"))], measures,
                       where=F.col("Customer_Segment").isNotNull())
     return out.select(
@@ -311,10 +375,9 @@ def filtered_segment_mix_per_request(orders: DataFrame, requests: DataFrame) ->
 def filtered_returns_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Orders, returns, return rate and returned revenue per request and category."""
     measures = {
-        "n": _read_n(),
-        "ret": F.sum("Returned"),
-        "lost": F.sum(F.when(F.col("Returned") == 1, F.col("Sales_Amount"))
-                      .otherwise(F.lit(0))),
+        "n": count_rows(),
+        "ret": total("Returned"),
+        "lost": total(F.when(F.col("Returned") == 1, F.col("Sales_Amount")), 2),
     }
     out = per_request(orders, requests, [("_v_cat", F.col("Category"))], measures,
                       where=F.col("Category").isNotNull())
