@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mandi.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from mandi.session import path_exists, write_marker
@@ -32,6 +33,7 @@ CSV_OPTIONS = {
 }
 
 COMMIT_MARKER = "_COMMITTED"
+_EMPTY = "\u0000"
 
 
 def write_orders_csv(orders: DataFrame, path: str) -> None:
@@ -48,8 +50,16 @@ def write_orders_csv(orders: DataFrame, path: str) -> None:
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exchange-format CSV with the explicit order schema; malformed input fails the read."""
-    return (spark.read.schema(ORDER_SCHEMA).options(**CSV_OPTIONS)
-            .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    # The reader turns both an empty field and a quoted empty field into the
+    # null text, so the quoted one is read as a NUL marker first and turned
+    # back into an empty string here; an empty field stays NULL.
+    raw = (spark.read.schema(ORDER_SCHEMA).options(**options).option("emptyValue", _EMPTY)
+           .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in ORDER_SCHEMA.fields])
 
 
 def write_table(df: DataFrame, path: str, sort_by: str | None = None) -> None:
