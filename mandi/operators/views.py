@@ -330,3 +330,22 @@ SELECT Category, count(Order_ID)::BIGINT AS Orders, coalesce(sum(Returned), 0)::
          AS Revenue_Lost
 FROM shop_orders WHERE Category IS NOT NULL GROUP BY 1 ORDER BY Return_Rate_Pct DESC, Category
 """
+
+
+def _sql_label(value: str, dp: int, prefix: str = "", suffix: str = "") -> str:
+    fmt = "{:,." + str(dp) + "f}"
+    return f"'{prefix}' || format('{fmt}', {value}) || '{suffix}'"
+
+
+KPI_LABELS_SQL = f"""
+WITH k AS (SELECT count(*) AS n, sum(Sales_Amount) AS rev, sum(Profit) AS pr,
+                  count(Sales_Amount) AS n_sales, sum(Returned) AS ret, count(Returned) AS n_ret
+           FROM shop_orders)
+SELECT {_sql_label(sql_ratio('rev', '10000000', 2, 2, 0), 2, '₹', ' Cr')} AS total_revenue,
+       {_sql_label(sql_ratio('pr', '10000000', 2, 2, 0), 2, '₹', ' Cr')} AS total_profit,
+       {_sql_label(f"coalesce({sql_ratio('pr', 'rev', 1, 2, 2, 100)}, 0)", 1, '', '%')}
+         AS margin_pct,
+       {_sql_label(sql_mean('rev', 'n_sales', 0, 2), 0, '₹')} AS avg_order_value,
+       {_sql_label(sql_mean('ret', 'n_ret', 1, 0, 100), 1, '', '%')} AS return_rate_pct
+FROM k WHERE n > 0
+"""

@@ -41,6 +41,7 @@ CASES = [
     (jobs.filter_orders, jobs.FILTER_ORDERS_SQL),
     (jobs.filter_coverage, jobs.FILTER_COVERAGE_SQL),
     (jobs.kpi_summary, views.KPI_SUMMARY_SQL),
+    (jobs.kpi_labels, views.KPI_LABELS_SQL),
     (jobs.slice_monthly_revenue, views.SLICE_MONTHLY_REVENUE_SQL),
     (jobs.slice_tier_revenue, views.SLICE_TIER_REVENUE_SQL),
     (jobs.slice_category_margin, views.SLICE_CATEGORY_MARGIN_SQL),
