@@ -100,7 +100,9 @@ def slice_predicate(
         if not values:
             pred = pred & F.lit(False)
         else:
-            pred = pred & F.coalesce(F.col(column).isin(*values), F.lit(False))
+            # A NULL value makes the comparison NULL, which drops the row just
+            # like false; the plain IN reaches the Parquet scan as a pushed filter.
+            pred = pred & F.col(column).isin(*values)
     return pred
 
 
