@@ -132,18 +132,21 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     text = clean_line(F.col("line"))
     joined = lines.join(layouts, "file_name", "left")
-    fields = F.col("_fields")
+    fields = split_fields(text)
+    # First pick each column's raw text once; the typed values and checks
+    # below then read these columns instead of repeating the split and lookup.
     staged = joined.select(
-        "file_name", "line_no", "line", "usable", "n_fields", "positions",
-        split_fields(text).alias("_fields"),
+        "file_name", "line_no", "line", "usable", "n_fields",
+        *[F.try_element_at(fields, F.element_at(F.col("positions"), F.lit(name)))
+          .alias(f"_raw_{name}") for name, _ in ORDER_FIELDS],
+        F.size(fields).alias("_n"),
         (text == "").alias("_blank"),
         quotes_balanced(text).alias("_balanced"),
     )
     parsed = []
     oks = []
     for name, dtype in ORDER_FIELDS:
-        field = F.try_element_at(fields, F.element_at(F.col("positions"), F.lit(name)))
-        value, ok = _parse(field, dtype)
+        value, ok = _parse(F.col(f"_raw_{name}"), dtype)
         parsed.append(value.cast(dtype).alias(name))
         oks.append(ok)
     all_ok = oks[0]
@@ -151,7 +154,7 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         all_ok = all_ok & ok
     usable = F.coalesce(F.col("usable"), F.lit(False))
     data_line = usable & (F.col("line_no") != 1) & ~F.col("_blank")
-    count_ok = F.col("_balanced") & (F.size(fields) == F.col("n_fields"))
+    count_ok = F.col("_balanced") & (F.col("_n") == F.col("n_fields"))
     reason = (
         F.when(~usable, F.lit(REASON_HEADER))
         .when(~data_line, F.lit(None).cast("string"))
