@@ -1,8 +1,11 @@
-"""Named Parquet tables in a folder: ``<dir>/<name>.parquet``."""
+"""Reading order tables: named Parquet tables in a folder, any Spark source, and conforming."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mandi.schema import LANDING_FIELDS, ORDER_FIELDS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,3 +20,45 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed order table: the 18 order columns plus ingested_at and source_file."""
     return read_table(spark, tables_dir, "shop_orders")
+
+
+def read_orders(spark: SparkSession, source: str, format: str = "parquet",
+                **options: str) -> DataFrame:
+    """Read an order table from any Spark source (Parquet, ORC, JSON, JDBC, ...) or a table name.
+
+    ``format="table"`` reads a catalog table named ``source``; otherwise
+    ``source`` is a path (or a JDBC table when ``format="jdbc"`` and the
+    options carry the URL).
+    """
+    if format == "table":
+        return spark.table(source)
+    reader = spark.read.format(format).options(**options)
+    return reader.load() if format == "jdbc" else reader.load(source)
+
+
+def conform(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename and cast a foreign order table to the 18 order columns, in order.
+
+    A column is matched to an order column by ``mapping`` (its name → order
+    column name) or by equal names ignoring case. Matched columns are cast to
+    the order type with ``try_cast`` (values that do not convert become NULL);
+    order columns with no match are added as NULL. Columns that match nothing
+    are dropped. Landing columns (``ingested_at``, ``source_file``) are kept
+    when present.
+    """
+    wanted = {name.lower(): (name, dtype) for name, dtype in ORDER_FIELDS + LANDING_FIELDS}
+    lookup = {k.lower(): v for k, v in (mapping or {}).items()}
+    source_of: dict[str, str] = {}
+    for column in df.columns:
+        target = lookup.get(column.lower(), column)
+        if target.lower() in wanted:
+            source_of.setdefault(wanted[target.lower()][0], column)
+    out = []
+    for name, dtype in ORDER_FIELDS:
+        if name in source_of:
+            out.append(F.col(f"`{source_of[name]}`").try_cast(dtype).alias(name))
+        else:
+            out.append(F.lit(None).cast(dtype).alias(name))
+    out += [F.col(f"`{source_of[name]}`").try_cast(dtype).alias(name)
+            for name, dtype in LANDING_FIELDS if name in source_of]
+    return df.select(*out)

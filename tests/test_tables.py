@@ -80,3 +80,18 @@ def test_csv_export_round_trip(spark, workdir):
 
 
 
+
+
+def test_conform_foreign_table(spark):
+    from mandi.schema import ORDER_SCHEMA
+    from mandi.sources.tables import conform
+    # A made-up partner extract with other names, text numbers and a column too many.
+    df = spark.createDataFrame(
+        [("O1", "2022-01-05", "3", "12.50", "x")],
+        "order_no string, ORDER_DATE string, qty string, net_sales string, extra string")
+    out = conform(df, {"order_no": "Order_ID", "qty": "Quantity", "net_sales": "Sales_Amount"})
+    assert out.schema == ORDER_SCHEMA
+    row = out.first()
+    assert (row.Order_ID, row.Order_Date, row.Quantity, row.Sales_Amount) == (
+        "O1", dt.date(2022, 1, 5), 3, Decimal("12.50"))
+    assert row.City is None
