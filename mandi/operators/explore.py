@@ -7,7 +7,7 @@ joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +32,8 @@ SELECT count(*)::BIGINT AS n_rows, 20::INTEGER AS n_columns,
 """
 
 
-def missing_values(df: DataFrame) -> DataFrame:
-    """Number of NULL cells (and NaN cells of floating-point columns) over the whole table."""
+def missing_cells(df: DataFrame) -> Column:
+    """Aggregate: NULL cells (and NaN cells of floating-point columns) over all of ``df``."""
     terms = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -44,7 +44,12 @@ def missing_values(df: DataFrame) -> DataFrame:
     total = terms[0]
     for t in terms[1:]:
         total = total + t
-    return df.agg(total.cast("bigint").alias("missing_cells"))
+    return total.cast("bigint")
+
+
+def missing_values(df: DataFrame) -> DataFrame:
+    """Number of NULL cells (and NaN cells of floating-point columns) over the whole table."""
+    return df.agg(missing_cells(df).alias("missing_cells"))
 
 
 MISSING_VALUES_SQL = """
@@ -252,30 +257,53 @@ FROM a
 def exploratory_summary(df: DataFrame) -> DataFrame:
     """The exploratory report's one row, gathering the profile and insight figures.
 
-    Each part is its own aggregate; they are attached as scalar subqueries to
-    a one-row frame, so no join is planned.
+    Three scans: one aggregate computes every whole-table figure (shape, date
+    span, missing cells, festive sums, correlation moments, ratings at one
+    and eight days); duplicate keys and the repeat-buyer figures need their
+    own grouping and are attached as scalar subqueries, so no join is planned.
     """
-    overview = dataset_overview(df)
-    parts = {
-        "missing_cells": missing_values(df),
-        "duplicates": duplicate_keys(df),
-    }
-    fest = festive_share(df)
-    corr = delivery_rating_corr(df)
-    rating = df.agg(
-        F.sum(F.when(F.col("Delivery_Days") == 1, F.col("Rating"))).alias("r1"),
-        F.count(F.when(F.col("Delivery_Days") == 1, F.col("Rating"))).alias("n1"),
-        F.sum(F.when(F.col("Delivery_Days") == 8, F.col("Rating"))).alias("r8"),
-        F.count(F.when(F.col("Delivery_Days") == 8, F.col("Rating"))).alias("n8"),
-    ).select(
+    fest = is_festive()
+    both = F.col("Delivery_Days").isNotNull() & F.col("Rating").isNotNull()
+    xv = F.when(both, F.col("Delivery_Days").cast("double"))
+    yv = F.when(both, F.col("Rating").cast("double"))
+
+    def rating_at(day: int):
+        return F.when(F.col("Delivery_Days") == day, F.col("Rating"))
+
+    parts = df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("Order_Date").alias("first_date"),
+        F.max("Order_Date").alias("last_date"),
+        missing_cells(df).alias("missing_cells"),
+        F.sum(F.when(fest, F.col("Sales_Amount"))).alias("fest_rev"),
+        F.sum("Sales_Amount").alias("rev"),
+        F.sum(F.when(fest, F.col("Discount_Percent"))).alias("fest_disc"),
+        F.count(F.when(fest, F.col("Discount_Percent"))).alias("n_fest"),
+        F.sum(F.when(~fest, F.col("Discount_Percent"))).alias("reg_disc"),
+        F.count(F.when(~fest, F.col("Discount_Percent"))).alias("n_reg"),
+        F.covar_samp(xv, yv).alias("cov"),
+        (F.stddev_samp(xv) * F.stddev_samp(yv)).alias("sd"),
+        F.sum(rating_at(1)).alias("r1"), F.count(rating_at(1)).alias("n1"),
+        F.sum(rating_at(8)).alias("r8"), F.count(rating_at(8)).alias("n8"),
+    )
+    duplicates = duplicate_keys(df).scalar()
+    repeat = repeat_buyer_summary(df).select(
+        F.struct("repeat_pct", "ltv_multiple").alias("r")).scalar()
+    return parts.select(
+        "n_rows",
+        F.lit(len(df.columns)).cast("int").alias("n_columns"),
+        "first_date",
+        "last_date",
+        "missing_cells",
+        duplicates.alias("duplicates"),
+        exact_ratio(F.coalesce(F.col("fest_rev"), F.lit(0)), F.col("rev"), 1, 2, 2, 100)
+        .alias("festive_share_pct"),
+        exact_mean(F.col("fest_disc"), F.col("n_fest"), 1, 1).alias("festive_avg_discount"),
+        exact_mean(F.col("reg_disc"), F.col("n_reg"), 1, 1).alias("regular_avg_discount"),
+        F.round(F.try_divide(F.col("cov"), F.nullif(F.col("sd"), F.lit(0.0))), 2)
+        .alias("correlation"),
         exact_mean(F.col("r1"), F.col("n1"), 2, 1).alias("rating_1_day"),
         exact_mean(F.col("r8"), F.col("n8"), 2, 1).alias("rating_8_days"),
+        repeat.getField("repeat_pct").alias("repeat_pct"),
+        repeat.getField("ltv_multiple").alias("ltv_multiple"),
     )
-    repeat = repeat_buyer_summary(df)
-    cols = [F.col(c) for c in overview.columns]
-    cols += [parts[name].scalar().alias(name) for name in ("missing_cells", "duplicates")]
-    cols += [fest.select(c).scalar().alias(c) for c in fest.columns]
-    cols += [corr.scalar().alias("correlation")]
-    cols += [rating.select(c).scalar().alias(c) for c in rating.columns]
-    cols += [repeat.select(c).scalar().alias(c) for c in repeat.columns]
-    return overview.select(*cols)

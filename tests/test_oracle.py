@@ -104,3 +104,19 @@ def test_export_round_trip(spark, tables):
     from mandi.plans.tables import EXPORT_ORDERS_CSV_SQL
     want = sorted(duck_rows(con, EXPORT_ORDERS_CSV_SQL), key=_key)
     assert got == want
+
+
+def test_exploratory_summary_gathers_the_parts(spark, tables):
+    from mandi.operators import explore
+    folder, _ = tables
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
+    row = explore.exploratory_summary(orders).first().asDict()
+    parts = {}
+    for part in (explore.dataset_overview, explore.missing_values, explore.duplicate_keys,
+                 explore.festive_share, explore.delivery_rating_corr,
+                 explore.repeat_buyer_summary):
+        parts.update(part(orders).first().asDict())
+    ratings = {r.Delivery_Days: r.avg_rating
+               for r in explore.rating_at_delivery_days(orders).collect()}
+    parts["rating_1_day"], parts["rating_8_days"] = ratings.get(1), ratings.get(8)
+    assert row == parts
