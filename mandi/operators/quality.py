@@ -87,18 +87,19 @@ WHERE r.rule IS NOT NULL
 def latest_order_versions(records: DataFrame) -> DataFrame:
     """One current row per Order_ID: the stored row with the latest ingested_at, repeats collapsed.
 
-    One shuffle: rows are hash-partitioned by Order_ID for the window, and
-    the duplicate removal after it reuses that partitioning. A window
-    partition holds only the versions and repeats of one order. Applying the
-    function to its own output, or to its output plus any older or repeated
-    records, gives the same rows, so it serves as an idempotent upsert.
+    Exact repeats are removed first: partial aggregation collapses them inside
+    each task, so even a batch landed many times over sends one copy per task
+    through the shuffle. The window then sees only the distinct versions of
+    one order per partition key. Applying the function to its own output, or
+    to its output plus any older or repeated records, gives the same rows,
+    so it serves as an idempotent upsert.
     """
     latest = F.max("ingested_at").over(Window.partitionBy("Order_ID"))
     return (
-        records.withColumn("_latest", latest)
+        records.dropDuplicates()
+        .withColumn("_latest", latest)
         .where(F.col("ingested_at") == F.col("_latest"))
         .drop("_latest")
-        .dropDuplicates()
     )
 
 
