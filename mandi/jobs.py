@@ -387,4 +387,14 @@ def sql_over_orders(spark, tables_dir):
 SQL_OVER_ORDERS_SQL = EXAMPLE_STATEMENT.replace("FROM sales", "FROM shop_orders")
 
 
+# Added analyses: revenue retention of cohorts and how late records land.
+
+def cohort_revenue_retention(spark, tables_dir):
+    return customers.cohort_revenue_retention(_orders(spark, tables_dir))
+
+
+def landing_delay_profile(spark, tables_dir):
+    return quality.landing_delay_profile(_orders(spark, tables_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -395,3 +395,56 @@ def approx_rfm_scores(df: DataFrame, as_of=None, accuracy: int = QUANTILE_ACCURA
         _cut_tile(F.col("monetary"), cuts.getField("m")).alias("m_score"),
     )
     return _rfm_finish(scored)
+
+
+def cohort_revenue_retention(df: DataFrame) -> DataFrame:
+    """Kept revenue of each monthly acquisition cohort at each later calendar month.
+
+    Cohorts are as in :func:`cohort_retention`. Rows are first summed per
+    (customer, month), a table bounded by customers × months, with partial
+    aggregation absorbing a bulk-buying account. The cohort is the smallest
+    month in each customer's few rows (a window per customer), so no join
+    back to the orders is needed. revenue_retention_pct is 100 × the offset's
+    revenue / the cohort's revenue in its first month, rounded half away
+    from zero to 1 decimal (NULL when that first-month revenue is 0).
+    """
+    kept = kept_orders(df).where(F.col("Order_Date").isNotNull())
+    per_month = kept.groupBy("Customer_ID", month_index(F.col("Order_Date")).alias("m")).agg(
+        F.sum("Sales_Amount").alias("rev"))
+    with_cohort = per_month.withColumn(
+        "cohort", F.min("m").over(Window.partitionBy("Customer_ID")))
+    grouped = with_cohort.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_number")) \
+        .agg(money(F.sum("rev")).alias("revenue"), F.count(F.lit(1)).alias("active_customers"))
+    first = F.max(F.when(F.col("month_number") == 0, F.col("revenue"))).over(
+        Window.partitionBy("cohort"))
+    return (
+        grouped.select(
+            month_key_from_index(F.col("cohort")).alias("cohort_month"),
+            F.col("month_number").cast("int").alias("month_number"),
+            "active_customers",
+            "revenue",
+            first.alias("first_month_revenue"),
+        )
+        .withColumn("revenue_retention_pct",
+                    exact_ratio(F.col("revenue"), F.col("first_month_revenue"), 1, 2, 2, 100))
+        .orderBy("cohort_month", "month_number")
+    )
+
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH k AS (SELECT Customer_ID, year(Order_Date) * 12 + month(Order_Date) - 1 AS m,
+                  sum(Sales_Amount) AS rev
+           FROM shop_orders
+           WHERE Returned = 0 AND Customer_ID IS NOT NULL AND Order_Date IS NOT NULL
+           GROUP BY 1, 2),
+c AS (SELECT *, min(m) OVER (PARTITION BY Customer_ID) AS cohort FROM k),
+g AS (SELECT cohort, m - cohort AS month_number, sum(rev)::DECIMAL(38,2) AS revenue,
+             count(*)::BIGINT AS active_customers FROM c GROUP BY 1, 2),
+f AS (SELECT *, max(CASE WHEN month_number = 0 THEN revenue END)
+                  OVER (PARTITION BY cohort) AS first_month_revenue FROM g)
+SELECT strftime(make_date(CAST(cohort // 12 AS INTEGER), CAST(cohort % 12 + 1 AS INTEGER), 1),
+                '%Y-%m') AS cohort_month,
+       month_number::INTEGER AS month_number, active_customers, revenue, first_month_revenue,
+       {sql_ratio('revenue', 'first_month_revenue', 1, 2, 2, 100)} AS revenue_retention_pct
+FROM f ORDER BY cohort_month, month_number
+"""

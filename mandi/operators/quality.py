@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandi.functions.exact import exact_ratio, sql_ratio
+
 RULE_CITY_UNKNOWN = "city_unknown"
 RULE_CITY_MISMATCH = "city_mismatch"
 RULE_AMOUNT = "amount_mismatch"
@@ -107,3 +109,56 @@ LATEST_ORDER_VERSIONS_SQL = """
 SELECT DISTINCT * FROM shop_orders
 QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY Order_ID)
 """
+
+
+# Landing delay bands, in whole days between Order_Date and the day the record landed.
+DELAY_BANDS = ((0, 2, "0-2 days"), (3, 29, "3-29 days"), (30, 364, "30-364 days"),
+               (365, None, "365+ days"))
+
+
+def landing_delay_profile(records: DataFrame) -> DataFrame:
+    """How late records land: count and share per landing month and delay band.
+
+    The delay is whole days from Order_Date to the UTC date of ingested_at;
+    records without an Order_Date form the band 'no order date', and a record
+    landing before its order date falls in 'before order date'. This sizes how
+    far back a stream must accept late records. share_pct is the band's share
+    of that landing month's records, rounded half away from zero to 2 decimals.
+    """
+    delay = F.datediff(F.to_date(F.col("ingested_at")), F.col("Order_Date"))
+    band = F.when(F.col("Order_Date").isNull(), F.lit("no order date")).when(
+        delay < 0, F.lit("before order date"))
+    for lo, hi, label in DELAY_BANDS:
+        cond = delay >= lo if hi is None else delay.between(lo, hi)
+        band = band.when(cond, F.lit(label))
+    grouped = records.groupBy(
+        F.date_format(F.col("ingested_at"), "yyyy-MM").alias("landing_month"),
+        band.alias("delay_band"),
+    ).agg(F.count(F.lit(1)).alias("records"))
+    total = F.sum("records").over(Window.partitionBy("landing_month"))
+    return grouped.select(
+        "landing_month", "delay_band", "records",
+        exact_ratio(F.col("records"), total, 2, 0, 0, 100).alias("share_pct"),
+    ).orderBy("landing_month", "delay_band")
+
+
+LANDING_DELAY_PROFILE_SQL = f"""
+WITH b AS (
+  SELECT strftime(ingested_at AT TIME ZONE 'UTC', '%Y-%m') AS landing_month,
+         CASE WHEN Order_Date IS NULL THEN 'no order date'
+              WHEN date_diff('day', Order_Date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) < 0
+                THEN 'before order date'
+              WHEN date_diff('day', Order_Date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE))
+                BETWEEN 0 AND 2 THEN '0-2 days'
+              WHEN date_diff('day', Order_Date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE))
+                BETWEEN 3 AND 29 THEN '3-29 days'
+              WHEN date_diff('day', Order_Date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE))
+                BETWEEN 30 AND 364 THEN '30-364 days'
+              ELSE '365+ days' END AS delay_band
+  FROM shop_orders),
+g AS (SELECT landing_month, delay_band, count(*)::BIGINT AS records FROM b GROUP BY 1, 2)
+SELECT landing_month, delay_band, records,
+       {sql_ratio('records', 'sum(records) OVER (PARTITION BY landing_month)', 2, 0, 0, 100)}
+         AS share_pct
+FROM g ORDER BY landing_month, delay_band
+"""

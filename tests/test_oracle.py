@@ -65,6 +65,8 @@ CASES = [
     (jobs.validate_orders, quality.VALIDATE_ORDERS_SQL),
     (jobs.latest_order_versions, quality.LATEST_ORDER_VERSIONS_SQL),
     (jobs.sql_over_orders, jobs.SQL_OVER_ORDERS_SQL),
+    (jobs.cohort_revenue_retention, customers.COHORT_REVENUE_RETENTION_SQL),
+    (jobs.landing_delay_profile, quality.LANDING_DELAY_PROFILE_SQL),
 ]
 
 ORDERED = {jobs.monthly_revenue, jobs.cohort_retention, jobs.mom_growth, jobs.spend_pareto,
