@@ -18,8 +18,8 @@ from mandi.sources import sql as order_sql
 from mandi.sources.files import write_table
 from mandi.sources.tables import read_shop_orders, read_table
 
-# The dashboard filter answered by the filter_orders and filter_coverage jobs.
-DEMO_FILTER = {
+# A typical dashboard selection, answered by the filter_orders and filter_coverage jobs.
+EXAMPLE_SLICE = {
     "date_range": ("2022-09-15", "2023-03-31"),
     "categories": ["Electronics", "Apparel", "Groceries"],
     "tiers": ["Tier 1", "Tier 3"],
@@ -172,7 +172,7 @@ def filter_options(spark, tables_dir):
 
 
 def filter_orders(spark, tables_dir):
-    return views.filter_orders(_orders(spark, tables_dir), **DEMO_FILTER)
+    return views.filter_orders(_orders(spark, tables_dir), **EXAMPLE_SLICE)
 
 
 FILTER_ORDERS_SQL = """
@@ -183,7 +183,7 @@ WHERE Order_Date IS NOT NULL AND Order_Date BETWEEN DATE '2022-09-15' AND DATE '
 
 
 def filter_coverage(spark, tables_dir):
-    return views.filter_coverage(_orders(spark, tables_dir), **DEMO_FILTER)
+    return views.filter_coverage(_orders(spark, tables_dir), **EXAMPLE_SLICE)
 
 
 FILTER_COVERAGE_SQL = """
