@@ -95,3 +95,23 @@ def test_conform_foreign_table(spark):
     assert (row.Order_ID, row.Order_Date, row.Quantity, row.Sales_Amount) == (
         "O1", dt.date(2022, 1, 5), 3, Decimal("12.50"))
     assert row.City is None
+
+
+def test_dashboard_snapshot_stops_on_empty_table(spark, workdir, data_root):
+    empty = spark.createDataFrame([], LANDED_SCHEMA)
+    got = {r.view_name: r.row_count
+           for r in reports.write_dashboard_snapshot(empty, os.path.join(workdir, "e")).collect()}
+    assert got == {"filter_options": 0, "filter_coverage": 1}
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    full = {r.view_name: r.row_count
+            for r in reports.write_dashboard_snapshot(orders, os.path.join(workdir, "f")).collect()}
+    assert len(full) == 12 and full["kpi_summary"] == 1 and full["margin_extremes"] == 1
+
+
+def test_exploratory_report_writes_its_tables(spark, workdir, data_root):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    out = os.path.join(workdir, "explore")
+    path = reports.write_exploratory_report(orders, out)
+    assert spark.read.parquet(path).count() == 1
+    for name in reports.EXPLORATORY_TABLES:
+        assert is_committed(spark, os.path.join(out, name))
