@@ -88,34 +88,47 @@ def _from_units(units: Column, scale: int) -> Column:
         f"decimal(38,{scale})")
 
 
-def order_cells(orders: DataFrame, view_keys: Sequence[tuple[str, Column]],
-                measures: dict[str, Measure], where: Column | None = None) -> DataFrame:
-    """Additive ``measures`` per (day, filter columns, view keys), rolled up over the filter columns.
+def base_cells(orders: DataFrame, view_keys: Sequence[tuple[str, Column]],
+               measures: dict[str, Measure], where: Column | None = None) -> DataFrame:
+    """Additive ``measures`` per (day, filter columns, view keys): the one scan of the orders.
 
     Measures are summed as whole units in 64-bit integers (money in paise),
     so the scan's partial aggregation and the running sums avoid wide-decimal
     arithmetic; they are turned back into decimals only on the final rows.
     ``_day`` is the order date as days since 1970-01-01 (NULL for a missing
-    date) and ``_all_<column>`` is true on the rows where that filter column
-    has been rolled up (summed over all its values, NULL included).
+    date). The same grouping works on a stream, where it is the state.
     """
     rows = orders if where is None else orders.where(where)
-    base_keys = [_day_index(F.col("Order_Date")).alias("_day")]
-    base_keys += [F.col(c) for c in FILTER_COLUMNS]
-    base_keys += [expr.alias(name) for name, expr in view_keys]
-    base = rows.groupBy(*base_keys).agg(
+    keys = [_day_index(F.col("Order_Date")).alias("_day")]
+    keys += [F.col(c) for c in FILTER_COLUMNS]
+    keys += [expr.alias(name) for name, expr in view_keys]
+    return rows.groupBy(*keys).agg(
         *[F.sum(_whole_units(v, sc)).alias(n) for n, (v, sc) in measures.items()])
-    # Roll up the (already small) cells over every subset of the filter columns.
-    fixed = ["_day"] + [name for name, _ in view_keys]
+
+
+def rollup_cells(base: DataFrame, view_keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Base cells rolled up over every subset of the three filter columns.
+
+    ``_all_<column>`` is true on the rows where that filter column has been
+    rolled up (summed over all its values, NULL included); it stands for a
+    request that gives no list for that column.
+    """
+    fixed = ["_day", *view_keys]
     sets = []
     for k in range(len(FILTER_COLUMNS), -1, -1):
         for kept in combinations(FILTER_COLUMNS, k):
             sets.append(fixed + list(kept))
-    rolled = base.groupingSets(sets, *fixed, *FILTER_COLUMNS).agg(
+    return base.groupingSets(sets, *fixed, *FILTER_COLUMNS).agg(
         *[F.sum(n).alias(n) for n in measures],
         *[(F.grouping(c) == 1).alias(_all_flag(c)) for c in FILTER_COLUMNS],
     )
-    return rolled
+
+
+def order_cells(orders: DataFrame, view_keys: Sequence[tuple[str, Column]],
+                measures: dict[str, Measure], where: Column | None = None) -> DataFrame:
+    """Rolled-up cells of ``orders``: :func:`base_cells`, then :func:`rollup_cells`."""
+    return rollup_cells(base_cells(orders, view_keys, measures, where),
+                        [n for n, _ in view_keys], list(measures))
 
 
 def key_dictionary(cells: DataFrame, key_cols: Sequence[str]) -> DataFrame:
@@ -221,6 +234,57 @@ def _lookup(combos: DataFrame, keys: DataFrame, sums: DataFrame, view_keys: Sequ
         *[F.sum(F.col("_sign") * F.col(f"_cum_{m}")).alias(m) for m in measures])
 
 
+class Prepared:
+    """Materialised rolled-up cells, their key dictionary and prefix sums, with the day bounds."""
+
+    def __init__(self, base: DataFrame, view_keys: Sequence[str], measures: Sequence[str]):
+        self.view_keys = list(view_keys)
+        self.measures = list(measures)
+        self.cells = materialize(rollup_cells(base, self.view_keys, self.measures))
+        b = self.cells.where(F.col("_day").isNotNull()).agg(F.min("_day"), F.max("_day")).first()
+        # With no dated order only requests without a date rule match, on the extra day.
+        self.bounds = (0, -1) if b is None or b[0] is None else (int(b[0]), int(b[1]))
+        key_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS) + self.view_keys
+        self.keys = key_dictionary(self.cells, key_cols)
+        self.sums = prefix_sums(self.cells, self.keys, key_cols, self.measures, self.bounds)
+
+    def table_total(self, measure: str) -> Column:
+        """Scalar subquery: ``measure`` summed over every order (the fully rolled-up cells)."""
+        every = F.col(_all_flag(FILTER_COLUMNS[0]))
+        for c in FILTER_COLUMNS[1:]:
+            every = every & F.col(_all_flag(c))
+        return self.cells.where(every).agg(F.coalesce(F.sum(measure), F.lit(0))).scalar()
+
+    def answer(self, requests: DataFrame, by_month: bool = False) -> DataFrame:
+        """Raw unit sums per request (and month) and view-key value, zero-count rows dropped."""
+        combos = request_combinations(requests)
+        first, last = _range_days(self.bounds)
+        combos = combos.withColumn("_first", first).withColumn("_last", last)
+        group = ["request_id"]
+        if by_month:
+            lo, hi = self.bounds
+            epoch = F.lit(EPOCH).cast("date")
+            last_dated = F.least(F.col("_last"), F.lit(hi))
+            start = F.trunc(F.date_add(epoch, F.col("_first")), "month")
+            stop = F.trunc(F.date_add(epoch, last_dated), "month")
+            months = F.when(last_dated >= F.col("_first"),
+                            F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
+            combos = (
+                combos.withColumn("_month", F.explode(months))
+                .withColumn("_first", F.greatest(F.col("_first"), _day_index(F.col("_month"))))
+                .withColumn("_last", F.least(last_dated, _day_index(F.last_day(F.col("_month")))))
+                .withColumn("Month", F.date_format("_month", "yyyy-MM"))
+            )
+            group = ["request_id", "Month"]
+        result = _lookup(combos, self.keys, self.sums, self.view_keys, self.measures, group)
+        return result.where(F.col("n") > 0)
+
+
+def _decimals(df: DataFrame, keep: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    return df.select(*keep, *[_from_units(F.col(n), sc).alias(n)
+                              for n, (_, sc) in measures.items()])
+
+
 def per_request(orders: DataFrame, requests: DataFrame, view_keys: Sequence[tuple[str, Column]],
                 measures: dict[str, Measure], where: Column | None = None,
                 by_month: bool = False) -> DataFrame:
@@ -231,44 +295,15 @@ def per_request(orders: DataFrame, requests: DataFrame, view_keys: Sequence[tupl
     results are also split by calendar month of Order_Date (``Month``,
     'yyyy-MM'; undated orders are left out).
     """
-    cells = materialize(order_cells(orders, view_keys, measures, where))
-    b = cells.where(F.col("_day").isNotNull()).agg(F.min("_day"), F.max("_day")).first()
-    if b is None or b[0] is None:
-        # No dated order: only requests without a date rule can match, on the extra day.
-        bounds = (0, -1)
-    else:
-        bounds = (int(b[0]), int(b[1]))
     names = [n for n, _ in view_keys]
-    key_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS) + names
-    keys = key_dictionary(cells, key_cols)
-    sums = prefix_sums(cells, keys, key_cols, list(measures), bounds)
-    combos = request_combinations(requests)
-    first, last = _range_days(bounds)
-    combos = combos.withColumn("_first", first).withColumn("_last", last)
-    group = ["request_id"]
-    if by_month:
-        lo, hi = bounds
-        epoch = F.lit(EPOCH).cast("date")
-        last_dated = F.least(F.col("_last"), F.lit(hi))
-        start = F.trunc(F.date_add(epoch, F.col("_first")), "month")
-        stop = F.trunc(F.date_add(epoch, last_dated), "month")
-        months = F.when(last_dated >= F.col("_first"),
-                        F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
-        combos = (
-            combos.withColumn("_month", F.explode(months))
-            .withColumn("_first", F.greatest(F.col("_first"), _day_index(F.col("_month"))))
-            .withColumn("_last", F.least(last_dated, _day_index(F.last_day(F.col("_month")))))
-            .withColumn("Month", F.date_format("_month", "yyyy-MM"))
-        )
-        group = ["request_id", "Month"]
-    result = _lookup(combos, keys, sums, names, list(measures), group)
-    return result.where(F.col("n") > 0).select(
-        *group, *names, *[_from_units(F.col(n), sc).alias(n) for n, (_, sc) in measures.items()])
+    prepared = Prepared(base_cells(orders, view_keys, measures, where), names, list(measures))
+    group = ["request_id", "Month"] if by_month else ["request_id"]
+    return _decimals(prepared.answer(requests, by_month), [*group, *names], measures)
 
 
-def filtered_kpis_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
-    """Slice size, table size and the five KPIs of every request's slice."""
-    measures = {
+def kpi_measures() -> dict[str, Measure]:
+    """The measures behind the five KPIs."""
+    return {
         "n": count_rows(),
         "rev": total("Sales_Amount", 2),
         "pr": total("Profit", 2),
@@ -276,8 +311,19 @@ def filtered_kpis_per_request(orders: DataFrame, requests: DataFrame) -> DataFra
         "ret": total("Returned"),
         "n_ret": count_present("Returned"),
     }
-    sliced = per_request(orders, requests, [], measures)
-    table_rows = orders.agg(F.count(F.lit(1))).scalar()
+
+
+def kpis_from_cells(base: DataFrame, requests: DataFrame) -> DataFrame:
+    """Slice size, table size and the five KPIs of every request, from base KPI cells.
+
+    ``base`` holds :func:`kpi_measures` per (day, filter columns), as
+    :func:`base_cells` makes them from orders or a streaming aggregation keeps
+    them. The table size comes from the cells too, not from another scan.
+    """
+    measures = kpi_measures()
+    prepared = Prepared(base, [], list(measures))
+    sliced = _decimals(prepared.answer(requests), ["request_id"], measures)
+    table_rows = prepared.table_total("n")
     joined = requests.select("request_id").join(sliced, "request_id", "left")
     matched = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     zero = F.lit(0).cast("decimal(38,2)")
@@ -294,6 +340,11 @@ def filtered_kpis_per_request(orders: DataFrame, requests: DataFrame) -> DataFra
     )
 
 
+def filtered_kpis_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """Slice size, table size and the five KPIs of every request's slice."""
+    return kpis_from_cells(base_cells(orders, [], kpi_measures()), requests)
+
+
 def filtered_monthly_revenue_per_request(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Revenue per request and calendar month of its slice."""
     measures = {"n": count_rows(), "rev": total("Sales_Amount", 2)}

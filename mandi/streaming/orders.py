@@ -10,6 +10,8 @@ keeps its result in a versioned table, and resumes from its checkpoint.
   however many records arrive. Every micro-batch writes the complete result
   as a new table version named by its batch id; a batch replayed after a stop
   rewrites the same version.
+- Every dashboard request's KPIs follow the stream: the state is the
+  per-request job's day cells, and each micro-batch answers all requests.
 - The current-orders table is an upsert per micro-batch: the previous
   version and the batch are merged by :func:`latest_order_versions`, which is
   idempotent, so replayed or late older records change nothing.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from mandi.functions.dates import month_key
 from mandi.functions.exact import exact_mean, exact_ratio, money
+from mandi.operators import requests as requests_ops
 from mandi.operators.quality import latest_order_versions
 from mandi.plans.tables import current_version
 from mandi.schema import CSV_LINES_SCHEMA, LANDED_SCHEMA, ORDER_COLUMNS
@@ -119,6 +122,26 @@ def stream_kpi_summary(stream: DataFrame, table_dir: str, checkpoint_dir: str, *
         finish, table_dir, checkpoint_dir, **kw)
 
 
+def stream_request_kpis(stream: DataFrame, requests: DataFrame, table_dir: str,
+                        checkpoint_dir: str, available_now: bool = True):
+    """Keep every recorded dashboard request's slice size and KPIs current as records arrive.
+
+    The streaming state is the per-request job's base cells: additive KPI
+    measures per (order day, Category, City_Tier, Customer_Segment), a number
+    bounded by the calendar and the value domains. Each micro-batch answers
+    all requests from the complete cells with the prefix-sum lookups of
+    :mod:`mandi.operators.requests` and writes them as a new table version.
+    """
+    cells = requests_ops.base_cells(stream, [], requests_ops.kpi_measures())
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(requests_ops.kpis_from_cells(batch, requests),
+                    _version_path(table_dir, batch_id))
+
+    return _run(cells.writeStream.outputMode("complete").foreachBatch(write_batch),
+                checkpoint_dir, available_now)
+
+
 def stream_current_orders(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                           available_now: bool = True):
     """Upsert each micro-batch of records into the current-orders table by Order_ID."""
@@ -214,5 +237,6 @@ __all__ = [
     "stream_csv_ingest",
     "stream_current_orders",
     "stream_kpi_summary",
+    "stream_request_kpis",
     "stream_monthly_revenue",
 ]

@@ -103,3 +103,25 @@ def test_csv_lines_wait_for_header(spark, workdir):
     bad = S.read_batches(spark, os.path.join(out, S.QUARANTINE), bad_schema).collect()
     want = csv_lines.quarantine_csv_rows(all_lines, cmap).collect()
     assert sorted(bad, key=str) == sorted(want, key=str)
+
+
+def test_request_kpis_follow_the_stream(spark, workdir):
+    from mandi.operators import requests as requests_ops
+    from mandi.schema import FILTER_REQUEST_SCHEMA
+    reqs = spark.createDataFrame([
+        (1, dt.datetime(2024, 1, 1), None, None, None, None, None),
+        (2, dt.datetime(2024, 1, 2), dt.date(2022, 1, 1), dt.date(2022, 1, 31), ["Toys"], None,
+         None),
+        (3, dt.datetime(2024, 1, 3), None, None, [], None, None),
+    ], FILTER_REQUEST_SCHEMA)
+    landing = os.path.join(workdir, "landing-requests")
+    table = os.path.join(workdir, "request-kpis")
+    parts = batches(spark)
+    for rows in parts:
+        land(spark, landing, rows)
+        S.stream_request_kpis(S.landing_stream(spark, landing), reqs, table,
+                              os.path.join(workdir, "request-kpis-ckpt"))
+    everything = spark.createDataFrame([r for rows in parts for r in rows], LANDED_SCHEMA)
+    got = S.read_current(spark, table).collect()
+    want = requests_ops.filtered_kpis_per_request(everything, reqs).collect()
+    assert sorted(got, key=str) == sorted(want, key=str)
