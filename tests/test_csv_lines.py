@@ -174,3 +174,26 @@ def test_odd_files(spark):
     assert heads[("a.csv", 2)] == ("order_date", "Order_Date", True)
     assert heads[("a.csv", 3)] == ("Qty", "Quantity", True)
     assert heads[("b.csv", 2)] == ("Ordr_Date", None, False)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_headers_match_plain_resolution(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    lines = spark.read.parquet(f"{base}/order_csv_lines.parquet")
+    cmap = spark.read.parquet(f"{base}/column_map.parquet")
+    raw = _table_rows(f"{base}/order_csv_lines.parquet", ["file_name", "line_no", "line"])
+    aliases = {a.lower(): c for a, c in _table_rows(f"{base}/column_map.parquet",
+                                                     ["alias", "column_name"])}
+    want = []
+    for f, n, line in raw:
+        if n != 1:
+            continue
+        names = [x.strip() for x in split_line(line.removesuffix("\r").removeprefix("\ufeff"))]
+        cols = []
+        for h in names:
+            own = [c for c in ORDER_NAMES if c.lower() == h.lower()]
+            cols.append(own[0] if own else aliases.get(h.lower()))
+        usable = None not in cols and len(set(cols)) == len(cols)
+        want += [(f, i + 1, h, c, usable) for i, (h, c) in enumerate(zip(names, cols))]
+    got = [tuple(r) for r in csv_lines.conform_headers(lines, cmap).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from mandi.operators.quality import latest_order_versions
@@ -115,3 +115,15 @@ def test_exploratory_report_writes_its_tables(spark, workdir, data_root):
     assert spark.read.parquet(path).count() == 1
     for name in reports.EXPLORATORY_TABLES:
         assert is_committed(spark, os.path.join(out, name))
+
+
+@pytest.mark.parametrize("which", ["sales", "customers"])
+def test_report_sets_write_every_row(spark, workdir, data_root, which):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    todo = reports.SALES_REPORTS if which == "sales" else reports.CUSTOMER_REPORTS
+    write = reports.write_sales_reports if which == "sales" else reports.write_customer_reports
+    status = {r.report: r for r in write(orders, os.path.join(workdir, which)).collect()}
+    assert set(status) == set(todo)
+    for name, report in todo.items():
+        assert status[name].status == "ok" and status[name].error is None
+        assert status[name].row_count == report(orders).count()
