@@ -12,9 +12,10 @@ keeps its result in a versioned table, and resumes from its checkpoint.
   rewrites the same version.
 - Every dashboard request's KPIs follow the stream: the state is the
   per-request job's day cells, and each micro-batch answers all requests.
-- The current-orders table is an upsert per micro-batch: the previous
-  version and the batch are merged by :func:`latest_order_versions`, which is
-  idempotent, so replayed or late older records change nothing.
+- The current-orders table takes each micro-batch as a delta and is compacted
+  every few batches; readers merge the base with newer deltas through
+  :func:`latest_order_versions`, which is idempotent, so replayed or late
+  older records change nothing and a batch costs in proportion to its size.
 - The CSV ingest keeps each file's header layout and the lines that arrived
   before their header in versioned side tables, and appends the good and
   quarantined lines of each batch under the batch id.
@@ -142,22 +143,67 @@ def stream_request_kpis(stream: DataFrame, requests: DataFrame, table_dir: str,
                 checkpoint_dir, available_now)
 
 
+BASE = "base"
+DELTA = "delta"
+COMPACT_EVERY = 16
+
+
 def stream_current_orders(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                          available_now: bool = True):
-    """Upsert each micro-batch of records into the current-orders table by Order_ID."""
+                          compact_every: int = COMPACT_EVERY, available_now: bool = True):
+    """Upsert landing records into the current-orders table by Order_ID as they stream in.
+
+    Each micro-batch appends only its own records (exact repeats collapsed)
+    as a delta named by its batch id, so a batch costs in proportion to its
+    size, not to the table. Every ``compact_every`` batches the newest base
+    and the deltas since are merged by :func:`latest_order_versions` into a
+    new base. Readers use :func:`read_current_orders`, which applies the
+    deltas newer than the base; since the merge is idempotent, a replayed
+    batch or a late older record changes nothing.
+    """
     spark = stream.sparkSession
+    root = table_dir.rstrip("/")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        target = _version_path(table_dir, batch_id)
-        if is_committed(spark, target):
-            return
-        previous = _committed_before(spark, table_dir, batch_id)
-        merged = batch if previous is None else spark.read.parquet(previous).unionByName(batch)
-        write_table(latest_order_versions(merged), target)
+        delta = f"{root}/{DELTA}/batch={batch_id:08d}"
+        if not is_committed(spark, delta):
+            write_table(batch.dropDuplicates(), delta)
+        if (batch_id + 1) % compact_every == 0:
+            base = f"{root}/{BASE}/version={batch_id:08d}"
+            if not is_committed(spark, base):
+                write_table(read_current_orders(spark, root, up_to=batch_id), base)
 
     return _run(stream.writeStream.foreachBatch(merge_batch), checkpoint_dir, available_now)
 
 
+def read_current_orders(spark: SparkSession, table_dir: str,
+                        up_to: int | None = None) -> DataFrame | None:
+    """The current-orders table: the newest base merged with the deltas written after it.
+
+    With ``up_to`` only batches with ids up to and including it count.
+    """
+    root = table_dir.rstrip("/")
+
+    def committed(kind: str, prefix: str) -> list[tuple[int, str]]:
+        out = []
+        for name in list_dirs(spark, f"{root}/{kind}"):
+            if not name.startswith(prefix):
+                continue
+            n = int(name.split("=", 1)[1])
+            path = f"{root}/{kind}/{name}"
+            if (up_to is None or n <= up_to) and is_committed(spark, path):
+                out.append((n, path))
+        return sorted(out)
+
+    bases = committed(BASE, "version=")
+    base_id, base_path = bases[-1] if bases else (-1, None)
+    deltas = [p for n, p in committed(DELTA, "batch=") if n > base_id]
+    paths = ([base_path] if base_path else []) + deltas
+    if not paths:
+        return None
+    current = spark.read.schema(LANDED_SCHEMA).parquet(*paths)
+    return latest_order_versions(current) if deltas else current
+
+
 def _committed_before(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
     """Newest committed version of ``table_dir`` older than ``batch_id``."""
     names = sorted(d for d in list_dirs(spark, table_dir) if d.startswith("version="))
@@ -233,6 +279,7 @@ __all__ = [
     "landing_stream",
     "read_batches",
     "read_current",
+    "read_current_orders",
     "stream_category_margin",
     "stream_csv_ingest",
     "stream_current_orders",

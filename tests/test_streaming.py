@@ -64,13 +64,14 @@ def test_current_orders_upsert(spark, workdir):
     for rows in parts:
         land(spark, landing, rows)
         S.stream_current_orders(S.landing_stream(spark, landing), table,
-                                os.path.join(workdir, "current-ckpt"))
+                                os.path.join(workdir, "current-ckpt"), compact_every=2)
     # Replaying every record again changes nothing.
     land(spark, landing, [r for rows in parts for r in rows])
     S.stream_current_orders(S.landing_stream(spark, landing), table,
-                            os.path.join(workdir, "current-ckpt"))
+                            os.path.join(workdir, "current-ckpt"), compact_every=2)
     everything = spark.createDataFrame([r for rows in parts for r in rows], LANDED_SCHEMA)
-    got = S.read_current(spark, table).collect()
+    assert os.path.isdir(os.path.join(table, S.BASE))
+    got = S.read_current_orders(spark, table).collect()
     assert sorted(got, key=str) == sorted(
         quality.latest_order_versions(everything).collect(), key=str)
 
