@@ -226,12 +226,14 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
                       checkpoint_dir: str, available_now: bool = True):
     """Parse CSV lines as they arrive; hold lines whose file header has not arrived yet.
 
-    Per micro-batch: header lines in the batch extend the layout table; the
+    Per micro-batch: the layouts of header lines in the batch are appended to
+    the layout table (a file's header arrives once, so it only grows); the
     batch's lines plus the held lines are split into those whose file has a
     layout (parsed, then appended as good rows or quarantined) and those still
-    waiting (the new held set). Outputs of batch ``b`` are written under
-    ``batch=b`` and the side tables as version ``b``, so a replayed batch
-    rewrites exactly what it wrote before.
+    waiting (the new held set, usually small). Outputs of batch ``b`` are
+    written under ``batch=b`` and the held set as version ``b``, so a replayed
+    batch rewrites exactly what it wrote before, and no batch rewrites what
+    earlier batches appended.
     """
     spark = lines.sparkSession
     root = out_dir.rstrip("/")
@@ -240,14 +242,10 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
         done = f"{root}/{QUARANTINE}/batch={batch_id:08d}"
         if is_committed(spark, done):
             return
-        layouts_prev = _committed_before(spark, f"{root}/{LAYOUTS}", batch_id)
         pending_prev = _committed_before(spark, f"{root}/{PENDING}", batch_id)
-        new_layouts = csv_lines.file_layouts(batch, column_map)
-        layouts = new_layouts if layouts_prev is None else \
-            spark.read.parquet(layouts_prev).unionByName(new_layouts)
-        layouts = layouts.dropDuplicates(["file_name"])
-        write_table(layouts, _version_path(f"{root}/{LAYOUTS}", batch_id))
-        layouts = spark.read.parquet(_version_path(f"{root}/{LAYOUTS}", batch_id))
+        write_table(csv_lines.file_layouts(batch, column_map),
+                    f"{root}/{LAYOUTS}/batch={batch_id:08d}")
+        layouts = spark.read.parquet(*_batch_paths(spark, f"{root}/{LAYOUTS}", batch_id))
         waiting = batch.select("file_name", "line_no", "line")
         if pending_prev is not None:
             waiting = waiting.unionByName(spark.read.parquet(pending_prev))
@@ -264,11 +262,17 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
     return _run(lines.writeStream.foreachBatch(ingest_batch), checkpoint_dir, available_now)
 
 
+def _batch_paths(spark: SparkSession, table_dir: str, up_to: int | None = None) -> list[str]:
+    """Committed ``batch=`` folders of an appended output, up to batch ``up_to``."""
+    names = sorted(d for d in list_dirs(spark, table_dir) if d.startswith("batch="))
+    return [f"{table_dir.rstrip('/')}/{n}" for n in names
+            if (up_to is None or int(n.split("=", 1)[1]) <= up_to)
+            and is_committed(spark, f"{table_dir.rstrip('/')}/{n}")]
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """Union of the committed ``batch=`` folders of an appended output."""
-    names = sorted(d for d in list_dirs(spark, table_dir) if d.startswith("batch="))
-    paths = [f"{table_dir.rstrip('/')}/{n}" for n in names
-             if is_committed(spark, f"{table_dir.rstrip('/')}/{n}")]
+    paths = _batch_paths(spark, table_dir)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
