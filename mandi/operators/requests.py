@@ -147,30 +147,32 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
 
 
 def prefix_sums(cells: DataFrame, keys: DataFrame, key_cols: Sequence[str],
-                measures: Sequence[str], bounds: tuple[int, int]) -> DataFrame:
-    """Running totals of ``measures`` along a dense day grid for every key id.
-
-    The grid runs from the first to the last order day plus one extra day
-    holding orders without a date. Cell rows and one seed row per key are
-    hash-partitioned by key id once; each seed row then expands into its
-    grid days inside its own task, and the running-sum window reuses that
-    partitioning. A key's window holds one row per grid day and cell, a
-    number bounded by the calendar span, and sorts only on numbers.
+                measures: Sequence[str], bounds: tuple[int, int],
+                days: Column | None = None) -> DataFrame:
+    """Running totals of ``measures`` at the lookup days of every key id.
+
+    ``days`` is an array of the days that lookups ask for (a scalar
+    subquery); without it every day from the first to the last order day is
+    used. Either way the extra day after the last one carries orders without
+    a date. Cell rows and one seed row per key are hash-partitioned by key id
+    once; each seed row then expands into its lookup days inside its own
+    task, and the running-sum window reuses that partitioning. A key's window
+    holds its cells and its lookup days, both bounded by the calendar span,
+    and sorts only on numbers.
     """
     lo, hi = bounds
     null_day = hi + 1
+    wanted = F.sequence(F.lit(lo), F.lit(null_day)) if days is None else days
     parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = _null_safe_join(cells, keys, key_cols).select(
-        "_key", F.coalesce(F.col("_day"), F.lit(null_day)).alias("_day"),
+        "_key", F.array(F.coalesce(F.col("_day"), F.lit(null_day))).alias("_days"),
         F.lit(False).alias("_grid"), *measures)
-    seeds = keys.select("_key", F.lit(None).cast("int").alias("_day"), F.lit(True).alias("_grid"),
+    seeds = keys.select("_key", wanted.alias("_days"), F.lit(True).alias("_grid"),
                         *[F.lit(None).cast("bigint").alias(m) for m in measures])
     rows = keyed.unionByName(seeds).repartition(parts, "_key")
-    days = F.when(F.col("_grid"), F.sequence(F.lit(lo), F.lit(null_day))).otherwise(
-        F.array(F.col("_day")))
-    expanded = rows.select("_key", F.explode(days).alias("_day"), "_grid", *measures)
-    # A range frame takes every cell of the same day, so each grid row carries
-    # the total of all cells up to and including its day.
+    expanded = rows.select("_key", F.explode("_days").alias("_day"), "_grid", *measures)
+    # A range frame takes every cell of the same day, so each lookup row
+    # carries the total of all cells up to and including its day.
     running = Window.partitionBy("_key").orderBy("_day").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     return expanded.select(
@@ -210,13 +212,16 @@ def _range_days(bounds: tuple[int, int]) -> tuple[Column, Column]:
     return first, last
 
 
-def _lookup(combos: DataFrame, keys: DataFrame, sums: DataFrame, view_keys: Sequence[str],
-            measures: Sequence[str], group: Sequence[str]) -> DataFrame:
+def _lookup(combos: DataFrame, cells: DataFrame, keys: DataFrame, key_cols: Sequence[str],
+            bounds: tuple[int, int], view_keys: Sequence[str], measures: Sequence[str],
+            group: Sequence[str]) -> DataFrame:
     """Sum ``measures`` over each combination's day range [_first, _last], per ``group`` keys.
 
     Each combination finds its key ids (one per view-key value) in the small
-    key dictionary, then two signed lookups per key id meet the prefix sums
-    in an equi-join on (key id, day).
+    key dictionary and becomes two signed lookups per key id. The running
+    totals are built only at the distinct days those lookups ask for (at
+    most the calendar span, far fewer when there are few requests) and meet
+    the lookups in an equi-join on (key id, day).
     """
     filter_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS)
     ranged = combos.where(F.col("_last") >= F.col("_first")).select(
@@ -229,13 +234,17 @@ def _lookup(combos: DataFrame, keys: DataFrame, sums: DataFrame, view_keys: Sequ
             F.struct((F.col("_first") - 1).alias("_day"), F.lit(-1).alias("_sign")),
         )).alias("_pt"),
     ).select(*group, *view_keys, "_key", "_pt._day", "_pt._sign")
+    # Lookup days are clamped to the grid, so this set is bounded by the calendar.
+    days = ranged.select(F.explode(F.array(F.col("_last"), F.col("_first") - 1)).alias("d")) \
+        .agg(F.sort_array(F.collect_set("d"))).scalar()
+    sums = prefix_sums(cells, keys, key_cols, measures, bounds, days)
     joined = points.join(sums, ["_key", "_day"], "inner")
     return joined.groupBy(*group, *view_keys).agg(
         *[F.sum(F.col("_sign") * F.col(f"_cum_{m}")).alias(m) for m in measures])
 
 
 class Prepared:
-    """Materialised rolled-up cells, their key dictionary and prefix sums, with the day bounds."""
+    """Materialised rolled-up cells and their key dictionary, with the day bounds."""
 
     def __init__(self, base: DataFrame, view_keys: Sequence[str], measures: Sequence[str]):
         self.view_keys = list(view_keys)
@@ -244,9 +253,9 @@ class Prepared:
         b = self.cells.where(F.col("_day").isNotNull()).agg(F.min("_day"), F.max("_day")).first()
         # With no dated order only requests without a date rule match, on the extra day.
         self.bounds = (0, -1) if b is None or b[0] is None else (int(b[0]), int(b[1]))
-        key_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS) + self.view_keys
-        self.keys = key_dictionary(self.cells, key_cols)
-        self.sums = prefix_sums(self.cells, self.keys, key_cols, self.measures, self.bounds)
+        self.key_cols = [_all_flag(c) for c in FILTER_COLUMNS] + list(FILTER_COLUMNS) \
+            + self.view_keys
+        self.keys = key_dictionary(self.cells, self.key_cols)
 
     def table_total(self, measure: str) -> Column:
         """Scalar subquery: ``measure`` summed over every order (the fully rolled-up cells)."""
@@ -276,7 +285,8 @@ class Prepared:
                 .withColumn("Month", F.date_format("_month", "yyyy-MM"))
             )
             group = ["request_id", "Month"]
-        result = _lookup(combos, self.keys, self.sums, self.view_keys, self.measures, group)
+        result = _lookup(combos, self.cells, self.keys, self.key_cols, self.bounds,
+                         self.view_keys, self.measures, group)
         return result.where(F.col("n") > 0)
 
 
