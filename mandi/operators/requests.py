@@ -12,17 +12,19 @@ Instead the work is split into two bounded sides that meet in one equi-join:
    customer costs nothing extra. The cell count depends on the value domains
    and the calendar, not on the number of orders.
 2. **Prefix sums.** The cells are rolled up over every subset of the three
-   filter columns (a rolled-up column stands for "no list given"), laid on a
-   dense day grid and summed cumulatively along the days of each key. Any
-   date range is then two lookups: the running total at its last day minus the
-   running total before its first day. Orders without a date sit on one extra
-   day after the grid, reached only by requests without a date rule.
+   filter columns (a rolled-up column stands for "no list given") and summed
+   cumulatively along the days of each key. Any date range is then two
+   lookups: the running total at its last day minus the running total before
+   its first day. Running totals are built only at the distinct days that
+   lookups ask for, so their number per key is bounded both by the calendar
+   span and by the requests. Orders without a date sit on one extra day after
+   the last order day, reached only by requests without a date rule.
 3. **Requests.** Each request expands into its chosen value combinations (a
    missing list is one wildcard), and each combination into two signed day
-   lookups. The lookups join the prefix-sum table on (key, day): one match per
-   lookup and view-key value, never a pairing of requests with orders. AQE
-   turns this join into a broadcast when the prefix-sum table is small at run
-   time and splits hot lookup keys otherwise.
+   lookups. The lookups join the running totals on (key id, day): one match
+   per lookup and view-key value, never a pairing of requests with orders. AQE
+   turns this join into a broadcast when the totals are small at run time and
+   splits hot lookup keys otherwise.
 
 The request rules: a date rule applies only when both ends are given (a
 reversed range keeps nothing, NULL dates fail); a NULL list imposes nothing;
