@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 from decimal import Decimal
 
@@ -67,8 +69,9 @@ def test_report_failure_is_contained(spark, workdir, data_root):
 def test_csv_export_round_trip(spark, workdir):
     odd = record("Q,1", dt.datetime(2024, 1, 1), city='Say "hi" ')
     plain = record("Q2", dt.datetime(2024, 1, 1), city="")
+    broken = record("Q4", dt.datetime(2024, 1, 1), city="two\nlines")
     undated = ("Q3", None) + record("Q3", dt.datetime(2024, 1, 1))[2:]
-    df = spark.createDataFrame([odd, plain, undated], LANDED_SCHEMA)
+    df = spark.createDataFrame([odd, plain, undated, broken], LANDED_SCHEMA)
     folder = os.path.join(workdir, "export")
     write_orders_csv(df, folder)
     back = read_orders_csv(spark, folder)
@@ -76,7 +79,15 @@ def test_csv_export_round_trip(spark, workdir):
     assert sorted(back.collect(), key=str) == sorted(df.select(*ORDER_COLUMNS).collect(), key=str)
     text = "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder))
                    if f.endswith(".csv"))
-    assert '"Q,1"' in text and '"Say ""hi"" "' in text
+    assert '"Q,1"' in text and '"Say ""hi"" "' in text and '"two\nlines"' in text
+    dates = []
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".csv"):
+            rows = list(csv.reader(io.StringIO(open(os.path.join(folder, name)).read())))
+            assert rows[0] == ORDER_COLUMNS
+            dates += [r[1] for r in rows[1:]]
+    dated = [d for d in dates if d]
+    assert dated == sorted(dated) and dates[len(dated):] == [""] * (len(dates) - len(dated))
 
 
 
