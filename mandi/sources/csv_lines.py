@@ -37,13 +37,26 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
+def split_raw(line: Column) -> Column:
+    """Fields of a CSV line, split at commas outside double quotes, still quoted.
+
+    Lines without any quote (nearly all) take a plain split; only quoted
+    lines pay for the look-ahead that skips commas inside quotes.
+    """
+    return F.when(line.contains('"'), F.split(line, _SPLIT, -1)).otherwise(
+        F.split(line, ",", -1))
+
+
+def unquote(field: Column) -> Column:
+    """A field's text: surrounding quotes removed and each doubled quote made one."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2),
+                                           '""', '"')).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: split at commas outside quotes, quotes removed, "" made one quote."""
-    raw = F.split(line, _SPLIT, -1)
-    return F.transform(raw, lambda x: F.when(
-        x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-        F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), '""', '"'),
-    ).otherwise(x))
+    return F.transform(split_raw(line), unquote)
 
 
 def quotes_balanced(line: Column) -> Column:
@@ -132,12 +145,13 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     text = clean_line(F.col("line"))
     joined = lines.join(layouts, "file_name", "left")
-    fields = split_fields(text)
-    # First pick each column's raw text once; the typed values and checks
-    # below then read these columns instead of repeating the split and lookup.
+    fields = split_raw(text)
+    # First pick each column's text once (unquoting only the fields used);
+    # the typed values and checks below then read these columns instead of
+    # repeating the split and lookup.
     staged = joined.select(
         "file_name", "line_no", "line", "usable", "n_fields",
-        *[F.try_element_at(fields, F.element_at(F.col("positions"), F.lit(name)))
+        *[unquote(F.try_element_at(fields, F.element_at(F.col("positions"), F.lit(name))))
           .alias(f"_raw_{name}") for name, _ in ORDER_FIELDS],
         F.size(fields).alias("_n"),
         (text == "").alias("_blank"),
