@@ -67,7 +67,7 @@ def money(c: Column) -> Column:
     return c.cast("decimal(38,2)")
 
 
-# DuckDB forms of the same arithmetic, for reference SQL used in tests.
+# DuckDB forms of the same arithmetic, for the SQL statements the tests compare against.
 
 
 def sql_ratio(num: str, den: str, dp: int, num_scale: int = 0, den_scale: int = 0,

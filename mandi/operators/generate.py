@@ -9,7 +9,7 @@ transform on two uniform draws.
 The category and city lookups come from the catalog and city tables. Each is
 folded into one sorted array of cumulative weights by a scalar subquery, so
 choosing a value is a search in a short array inside the row's expression;
-no lookup table passes through the driver and no join is planned.
+no lookup table passes through the Spark driver and no join is planned.
 """
 
 from __future__ import annotations
