@@ -91,18 +91,19 @@ def latest_order_versions(records: DataFrame) -> DataFrame:
 
     Exact repeats are removed first: partial aggregation collapses them inside
     each task, so even a batch landed many times over sends one copy per task
-    through the shuffle. The window then sees only the distinct versions of
-    one order per partition key. Applying the function to its own output, or
-    to its output plus any older or repeated records, gives the same rows,
-    so it serves as an idempotent upsert.
+    through the shuffle. Each order's latest landing time is then a grouped
+    maximum (again partial per task), and the versions are kept by a
+    semi-join on (Order_ID, ingested_at). That join spreads the versions of
+    one order over many tasks, so an order with a great many versions does
+    not land in a single task, as it would in a window per Order_ID. Applying
+    the function to its own output, or to its output plus any older or
+    repeated records, gives the same rows, so it serves as an idempotent upsert.
     """
-    latest = F.max("ingested_at").over(Window.partitionBy("Order_ID"))
-    return (
-        records.dropDuplicates()
-        .withColumn("_latest", latest)
-        .where(F.col("ingested_at") == F.col("_latest"))
-        .drop("_latest")
-    )
+    distinct = records.dropDuplicates()
+    latest = distinct.groupBy("Order_ID").agg(F.max("ingested_at").alias("_latest"))
+    keep = (distinct["Order_ID"] == latest["Order_ID"]) & (
+        distinct["ingested_at"] == latest["_latest"])
+    return distinct.join(latest, keep, "left_semi")
 
 
 LATEST_ORDER_VERSIONS_SQL = """
