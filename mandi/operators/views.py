@@ -121,20 +121,31 @@ def filter_coverage(df: DataFrame, date_range=None, categories=None, tiers=None,
     ).withColumn("is_empty", F.col("matched_orders") == 0)
 
 
-def _kpi_parts(df: DataFrame) -> DataFrame:
-    return df.agg(
+def view_measures() -> list[Column]:
+    """The aggregates every dashboard view is finished from, under fixed names.
+
+    A view is these measures grouped by its key (or over the whole slice),
+    then finished by one of the ``*_from`` functions. Aggregates a view does
+    not use are pruned by Catalyst, so the scan still reads only its columns.
+    """
+    return [
         F.count(F.lit(1)).alias("n"),
         F.sum("Sales_Amount").alias("rev"),
         F.sum("Profit").alias("pr"),
         F.count("Sales_Amount").alias("n_sales"),
         F.sum("Returned").alias("ret"),
         F.count("Returned").alias("n_ret"),
-    )
+        F.sum("Rating").alias("rt"),
+        F.count("Rating").alias("n_rt"),
+        F.sum(F.when(F.col("Returned") == 1, F.col("Sales_Amount")).otherwise(F.lit(0)))
+        .alias("lost"),
+        F.count("Order_ID").alias("ids"),
+    ]
 
 
-def kpi_summary(df: DataFrame) -> DataFrame:
-    """Revenue, profit, margin (0 on zero revenue), mean order value, return rate; no row if empty."""
-    return _kpi_parts(df).where(F.col("n") > 0).select(
+def kpis_from(totals: DataFrame) -> DataFrame:
+    """The five KPIs from whole-slice measures; no row when the slice is empty."""
+    return totals.where(F.col("n") > 0).select(
         money(F.col("rev")).alias("total_revenue"),
         money(F.col("pr")).alias("total_profit"),
         F.coalesce(exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100),
@@ -144,6 +155,11 @@ def kpi_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def kpi_summary(df: DataFrame) -> DataFrame:
+    """Revenue, profit, margin (0 on zero revenue), mean order value, return rate; no row if empty."""
+    return kpis_from(df.agg(*view_measures()))
+
+
 KPI_SUMMARY_SQL = f"""
 SELECT sum(Sales_Amount)::DECIMAL(38,2) AS total_revenue, sum(Profit)::DECIMAL(38,2) AS total_profit,
        coalesce({sql_ratio('sum(Profit)', 'sum(Sales_Amount)', 2, 2, 2, 100)}, 0) AS margin_pct,
@@ -158,10 +174,10 @@ def _grouped_number(c: Column, dp: int) -> Column:
     return F.format_number(c, dp)
 
 
-def kpi_labels(df: DataFrame) -> DataFrame:
-    """The KPI tiles' text: crore revenue and profit, percents at 1 dp, order value in rupees."""
+def labels_from(totals: DataFrame) -> DataFrame:
+    """The KPI tiles' text from whole-slice measures."""
     crore = 10_000_000
-    parts = _kpi_parts(df).where(F.col("n") > 0)
+    parts = totals.where(F.col("n") > 0)
     rev_cr = exact_ratio(F.col("rev"), F.lit(crore), 2, 2, 0)
     pr_cr = exact_ratio(F.col("pr"), F.lit(crore), 2, 2, 0)
     margin = F.coalesce(exact_ratio(F.col("pr"), F.col("rev"), 1, 2, 2, 100),
@@ -178,14 +194,21 @@ def kpi_labels(df: DataFrame) -> DataFrame:
     )
 
 
+def kpi_labels(df: DataFrame) -> DataFrame:
+    """The KPI tiles' text: crore revenue and profit, percents at 1 dp, order value in rupees."""
+    return labels_from(df.agg(*view_measures()))
+
+
+def monthly_from(grouped: DataFrame) -> DataFrame:
+    """Revenue per month ('Month' key) with a date, ascending."""
+    return grouped.where(F.col("Month").isNotNull()).select(
+        "Month", money(F.col("rev")).alias("Sales_Amount")).orderBy("Month")
+
+
 def slice_monthly_revenue(df: DataFrame) -> DataFrame:
     """Revenue per month with a date, ascending."""
-    return (
-        df.where(F.col("Order_Date").isNotNull())
-        .groupBy(month_key(F.col("Order_Date")).alias("Month"))
-        .agg(money(F.sum("Sales_Amount")).alias("Sales_Amount"))
-        .orderBy("Month")
-    )
+    return monthly_from(df.groupBy(month_key(F.col("Order_Date")).alias("Month"))
+                        .agg(*view_measures()))
 
 
 SLICE_MONTHLY_REVENUE_SQL = """
@@ -194,10 +217,15 @@ FROM shop_orders WHERE Order_Date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
+def tier_from(grouped: DataFrame) -> DataFrame:
+    """Revenue per non-NULL city tier."""
+    return grouped.where(F.col("City_Tier").isNotNull()).select(
+        "City_Tier", money(F.col("rev")).alias("Sales_Amount"))
+
+
 def slice_tier_revenue(df: DataFrame) -> DataFrame:
     """Revenue per non-NULL city tier."""
-    return df.where(F.col("City_Tier").isNotNull()).groupBy("City_Tier").agg(
-        money(F.sum("Sales_Amount")).alias("Sales_Amount"))
+    return tier_from(df.groupBy("City_Tier").agg(*view_measures()))
 
 
 SLICE_TIER_REVENUE_SQL = """
@@ -206,11 +234,10 @@ WHERE City_Tier IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
-def slice_category_margin(df: DataFrame) -> DataFrame:
+def category_margin_from(grouped: DataFrame) -> DataFrame:
     """Revenue, profit and margin per non-NULL category; revenue ascending."""
     return (
-        df.where(F.col("Category").isNotNull()).groupBy("Category")
-        .agg(F.sum("Sales_Amount").alias("rev"), F.sum("Profit").alias("pr"))
+        grouped.where(F.col("Category").isNotNull())
         .select("Category", money(F.col("rev")).alias("Revenue"),
                 money(F.col("pr")).alias("Profit"),
                 exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100).alias("Margin_Pct"))
@@ -218,6 +245,11 @@ def slice_category_margin(df: DataFrame) -> DataFrame:
     )
 
 
+def slice_category_margin(df: DataFrame) -> DataFrame:
+    """Revenue, profit and margin per non-NULL category; revenue ascending."""
+    return category_margin_from(df.groupBy("Category").agg(*view_measures()))
+
+
 SLICE_CATEGORY_MARGIN_SQL = f"""
 SELECT Category, sum(Sales_Amount)::DECIMAL(38,2) AS Revenue, sum(Profit)::DECIMAL(38,2) AS Profit,
        {sql_ratio('sum(Profit)', 'sum(Sales_Amount)', 2, 2, 2, 100)} AS Margin_Pct
@@ -257,32 +289,41 @@ WHERE (SELECT count(*) FROM k) > 0
 """
 
 
-def slice_delivery_rating(df: DataFrame, max_days: int = MAX_DELIVERY_DAYS) -> DataFrame:
+def delivery_from(grouped: DataFrame, max_days: int = MAX_DELIVERY_DAYS) -> DataFrame:
     """Mean rating per delivery time up to ``max_days`` inclusive, 4 dp."""
     return (
-        df.where(F.col("Delivery_Days") <= max_days).groupBy("Delivery_Days")
-        .agg(F.sum("Rating").alias("rt"), F.count("Rating").alias("n"))
-        .select("Delivery_Days", exact_mean(F.col("rt"), F.col("n"), 4, 1).alias("Rating"))
+        grouped.where(F.col("Delivery_Days") <= max_days)
+        .select("Delivery_Days", exact_mean(F.col("rt"), F.col("n_rt"), 4, 1).alias("Rating"))
         .orderBy("Delivery_Days")
     )
 
 
+def slice_delivery_rating(df: DataFrame, max_days: int = MAX_DELIVERY_DAYS) -> DataFrame:
+    """Mean rating per delivery time up to ``max_days`` inclusive, 4 dp."""
+    return delivery_from(df.groupBy("Delivery_Days").agg(*view_measures()), max_days)
+
+
 SLICE_DELIVERY_RATING_SQL = f"""
 SELECT Delivery_Days, {sql_mean('sum(Rating)', 'count(Rating)', 4, 1)} AS Rating
 FROM shop_orders WHERE Delivery_Days <= 10 GROUP BY 1 ORDER BY 1
 """
 
 
-def slice_top_cities(df: DataFrame, k: int = TOP_CITIES) -> DataFrame:
+def top_cities_from(grouped: DataFrame, k: int = TOP_CITIES) -> DataFrame:
     """The ``k`` non-NULL cities with the greatest revenue, listed smallest first."""
     top = (
-        df.where(F.col("City").isNotNull()).groupBy("City")
-        .agg(money(F.sum("Sales_Amount")).alias("Sales_Amount"))
+        grouped.where(F.col("City").isNotNull())
+        .select("City", money(F.col("rev")).alias("Sales_Amount"))
         .orderBy(F.col("Sales_Amount").desc(), F.col("City")).limit(k)
     )
     return top.orderBy(F.col("Sales_Amount").asc(), F.col("City").desc())
 
 
+def slice_top_cities(df: DataFrame, k: int = TOP_CITIES) -> DataFrame:
+    """The ``k`` non-NULL cities with the greatest revenue, listed smallest first."""
+    return top_cities_from(df.groupBy("City").agg(*view_measures()), k)
+
+
 SLICE_TOP_CITIES_SQL = """
 SELECT * FROM (SELECT City, sum(Sales_Amount)::DECIMAL(38,2) AS Sales_Amount FROM shop_orders
                WHERE City IS NOT NULL GROUP BY 1 ORDER BY Sales_Amount DESC, City LIMIT 10)
@@ -290,15 +331,17 @@ ORDER BY Sales_Amount, City DESC
 """
 
 
+def segment_mix_from(grouped: DataFrame) -> DataFrame:
+    """Revenue, mean order value and orders per non-NULL customer segment."""
+    return grouped.where(F.col("Customer_Segment").isNotNull()).select(
+        "Customer_Segment", money(F.col("rev")).alias("Revenue"),
+        exact_mean(F.col("rev"), F.col("n_sales"), 2, 2).alias("AOV"),
+        F.col("ids").alias("Orders"))
+
+
 def slice_segment_mix(df: DataFrame) -> DataFrame:
     """Revenue, mean order value and orders per non-NULL customer segment."""
-    return (
-        df.where(F.col("Customer_Segment").isNotNull()).groupBy("Customer_Segment")
-        .agg(F.sum("Sales_Amount").alias("rev"), F.count("Sales_Amount").alias("n"),
-             F.count("Order_ID").alias("Orders"))
-        .select("Customer_Segment", money(F.col("rev")).alias("Revenue"),
-                exact_mean(F.col("rev"), F.col("n"), 2, 2).alias("AOV"), "Orders")
-    )
+    return segment_mix_from(df.groupBy("Customer_Segment").agg(*view_measures()))
 
 
 SLICE_SEGMENT_MIX_SQL = f"""
@@ -309,22 +352,23 @@ FROM shop_orders WHERE Customer_Segment IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
-def slice_returns(df: DataFrame) -> DataFrame:
+def returns_from(grouped: DataFrame) -> DataFrame:
     """Orders, returns, return rate and revenue lost to returns per non-NULL category."""
-    lost = F.sum(F.when(F.col("Returned") == 1, F.col("Sales_Amount")).otherwise(F.lit(0)))
+    returned = F.coalesce(F.col("ret"), F.lit(0)).cast("bigint")
     return (
-        df.where(F.col("Category").isNotNull()).groupBy("Category")
-        .agg(F.count("Order_ID").alias("Orders"),
-             F.coalesce(F.sum("Returned"), F.lit(0)).cast("bigint").alias("Returned"),
-             lost.alias("lost"))
-        .select("Category", "Orders", "Returned",
-                exact_ratio(F.col("Returned"), F.col("Orders"), 2, 0, 0, 100).alias(
-                    "Return_Rate_Pct"),
+        grouped.where(F.col("Category").isNotNull())
+        .select("Category", F.col("ids").alias("Orders"), returned.alias("Returned"),
+                exact_ratio(returned, F.col("ids"), 2, 0, 0, 100).alias("Return_Rate_Pct"),
                 money(F.coalesce(F.col("lost"), F.lit(0))).alias("Revenue_Lost"))
         .orderBy(F.col("Return_Rate_Pct").desc(), F.col("Category"))
     )
 
 
+def slice_returns(df: DataFrame) -> DataFrame:
+    """Orders, returns, return rate and revenue lost to returns per non-NULL category."""
+    return returns_from(df.groupBy("Category").agg(*view_measures()))
+
+
 SLICE_RETURNS_SQL = f"""
 SELECT Category, count(Order_ID)::BIGINT AS Orders, coalesce(sum(Returned), 0)::BIGINT AS Returned,
        {sql_ratio('coalesce(sum(Returned), 0)', 'count(Order_ID)', 2, 0, 0, 100)} AS Return_Rate_Pct,

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mandi.operators import customers, explore, sales, views
-from mandi.session import delete_path
+from mandi.functions.dates import month_key
+from mandi.session import delete_path, materialize
 from mandi.sources.files import is_committed, write_table
 
 Report = Callable[[DataFrame], DataFrame]
@@ -110,49 +112,116 @@ def write_exploratory_report(orders: DataFrame, out_dir: str) -> str:
     return path
 
 
-DASHBOARD_VIEWS: dict[str, Report] = {
-    "kpi_summary": views.kpi_summary,
-    "kpi_labels": views.kpi_labels,
-    "slice_monthly_revenue": views.slice_monthly_revenue,
-    "slice_tier_revenue": views.slice_tier_revenue,
-    "slice_category_margin": views.slice_category_margin,
-    "margin_extremes": views.margin_extremes,
-    "slice_delivery_rating": views.slice_delivery_rating,
-    "slice_top_cities": views.slice_top_cities,
-    "slice_segment_mix": views.slice_segment_mix,
-    "slice_returns": views.slice_returns,
-}
+# The grouping keys of the dashboard's views; one grouping set each, plus the whole table.
+VIEW_KEYS = ("Month", "City_Tier", "Category", "Delivery_Days", "City", "Customer_Segment")
+
+
+def dashboard_cube(orders: DataFrame) -> DataFrame:
+    """Every view's measures from one scan: one grouping set per view key, plus the whole table.
+
+    Spark expands each row once per grouping set and aggregates partially
+    inside each task, so ten views cost one scan and one small shuffle. The
+    result holds one row per distinct key value per set (and one total row),
+    and is checkpointed so each view reads it without rescanning the orders.
+    ``_set`` names the key a row groups by ('' for the total row).
+    """
+    keyed = orders.withColumn("Month", month_key(F.col("Order_Date")))
+    sets = [[k] for k in VIEW_KEYS] + [[]]
+    cube = keyed.groupingSets(sets, *VIEW_KEYS).agg(
+        *views.view_measures(),
+        F.min("Order_Date").alias("lo"),
+        F.max("Order_Date").alias("hi"),
+        *[F.grouping(k).alias(f"_g_{k}") for k in VIEW_KEYS],
+    )
+    label = F.lit("")
+    for k in VIEW_KEYS:
+        label = F.when(F.col(f"_g_{k}") == 0, F.lit(k)).otherwise(label)
+    return materialize(cube.withColumn("_set", label))
+
+
+def _by(cube: DataFrame, key: str) -> DataFrame:
+    return cube.where(F.col("_set") == key)
+
+
+def _options_from(cube: DataFrame) -> DataFrame:
+    """Filter options from the cube: date bounds and each dimension's sorted values."""
+    total = _by(cube, "")
+    bounds = total.select(F.explode(F.array(
+        F.struct(F.lit("date_min").alias("dimension"), F.date_format("lo", "yyyy-MM-dd")
+                 .alias("value")),
+        F.struct(F.lit("date_max").alias("dimension"), F.date_format("hi", "yyyy-MM-dd")
+                 .alias("value")),
+    )).alias("p")).select("p.dimension", F.lit(1).cast("int").alias("value_rank"), "p.value")
+    values = None
+    for dim in views.FILTER_DIMENSIONS:
+        part = _by(cube, dim).select(F.lit(dim).alias("dimension"), F.col(dim).alias("value"))
+        values = part if values is None else values.unionByName(part)
+    ranked = values.where(F.col("value").isNotNull()).select(
+        "dimension",
+        F.row_number().over(Window.partitionBy("dimension").orderBy("value")).cast("int")
+        .alias("value_rank"),
+        "value",
+    )
+    return bounds.where(F.col("value").isNotNull()).unionByName(ranked) \
+        .orderBy("dimension", "value_rank")
+
+
+def dashboard_views(orders: DataFrame) -> dict[str, DataFrame]:
+    """The unfiltered dashboard's outputs, all finished from one :func:`dashboard_cube`."""
+    cube = dashboard_cube(orders)
+    total = _by(cube, "")
+    categories = views.category_margin_from(_by(cube, "Category"))
+    return {
+        "filter_options": _options_from(cube),
+        # A global aggregate keeps one row even when the table is empty.
+        "filter_coverage": total.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
+            F.col("n").alias("matched_orders"), F.col("n").alias("total_orders"),
+            (F.col("n") == 0).alias("is_empty")),
+        "kpi_summary": views.kpis_from(total),
+        "kpi_labels": views.labels_from(total),
+        "slice_monthly_revenue": views.monthly_from(_by(cube, "Month")),
+        "slice_tier_revenue": views.tier_from(_by(cube, "City_Tier")),
+        "slice_category_margin": categories,
+        "margin_extremes": views.margin_extremes_of(categories),
+        "slice_delivery_rating": views.delivery_from(_by(cube, "Delivery_Days")),
+        "slice_top_cities": views.top_cities_from(_by(cube, "City")),
+        "slice_segment_mix": views.segment_mix_from(_by(cube, "Customer_Segment")),
+        "slice_returns": views.returns_from(_by(cube, "Category")),
+    }
 
 
 def write_dashboard_snapshot(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the unfiltered dashboard: options, coverage, then (if any order) KPIs and views.
 
+    All outputs come from one scan of the orders (:func:`dashboard_cube`).
     Returns one row per written output with its row count. As on the
     dashboard, nothing after the coverage is produced when no order matches.
     """
     spark = orders.sparkSession
+    outputs = dashboard_views(orders)
     written = []
 
-    def put(name: str, df: DataFrame) -> int:
+    def put(name: str) -> None:
         path = f"{out_dir.rstrip('/')}/{name}"
         if not is_committed(spark, path):
-            write_table(df, path)
-        n = _written_rows(spark, path)
-        written.append((name, n))
-        return n
+            write_table(outputs[name], path)
+        written.append((name, _written_rows(spark, path)))
 
-    put("filter_options", views.filter_options(orders))
-    put("filter_coverage", views.filter_coverage(orders))
+    put("filter_options")
+    put("filter_coverage")
     coverage = spark.read.parquet(f"{out_dir.rstrip('/')}/filter_coverage").first()
     if coverage is not None and not coverage["is_empty"]:
-        for name, view in DASHBOARD_VIEWS.items():
-            put(name, view(orders))
+        for name in outputs:
+            if name not in ("filter_options", "filter_coverage"):
+                put(name)
     return spark.createDataFrame(written, VIEW_SCHEMA)
 
 
 __all__ = [
     "CUSTOMER_REPORTS",
-    "DASHBOARD_VIEWS",
+    "VIEW_KEYS",
+    "dashboard_cube",
+    "dashboard_views",
     "EXPLORATORY_TABLES",
     "SALES_REPORTS",
     "write_customer_reports",

@@ -138,3 +138,31 @@ def test_report_sets_write_every_row(spark, workdir, data_root, which):
     for name, report in todo.items():
         assert status[name].status == "ok" and status[name].error is None
         assert status[name].row_count == report(orders).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_dashboard_equals_each_view(spark, data_root, folder):
+    from mandi.operators import views
+    orders = spark.read.parquet(os.path.join(data_root, folder, "shop_orders.parquet"))
+    outputs = reports.dashboard_views(orders)
+    single = {
+        "filter_options": views.filter_options(orders),
+        "filter_coverage": views.filter_coverage(orders),
+        "kpi_summary": views.kpi_summary(orders),
+        "kpi_labels": views.kpi_labels(orders),
+        "slice_monthly_revenue": views.slice_monthly_revenue(orders),
+        "slice_tier_revenue": views.slice_tier_revenue(orders),
+        "slice_category_margin": views.slice_category_margin(orders),
+        "margin_extremes": views.margin_extremes(orders),
+        "slice_delivery_rating": views.slice_delivery_rating(orders),
+        "slice_top_cities": views.slice_top_cities(orders),
+        "slice_segment_mix": views.slice_segment_mix(orders),
+        "slice_returns": views.slice_returns(orders),
+    }
+    assert set(outputs) == set(single)
+    for name, df in single.items():
+        assert outputs[name].columns == df.columns, name
+        got, want = outputs[name].collect(), df.collect()
+        if name in ("slice_tier_revenue", "slice_segment_mix"):
+            got, want = sorted(got, key=str), sorted(want, key=str)
+        assert got == want, name
