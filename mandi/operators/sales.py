@@ -9,7 +9,7 @@ from zero with :func:`mandi.functions.exact.exact_ratio`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandi.functions.dates import month_key
@@ -26,23 +26,52 @@ def _profit():
     return F.sum("Profit")
 
 
-def business_snapshot(df: DataFrame) -> DataFrame:
-    """One row: order count, revenue, profit, overall margin and mean order value."""
-    agg = df.agg(
-        F.count(F.lit(1)).alias("total_orders"),
+def report_measures() -> list[Column]:
+    """The aggregates every sales report is finished from, under fixed names.
+
+    A report is these measures grouped by its key (or over the whole table),
+    then finished by one of the ``*_from`` functions. Aggregates a report
+    does not use are pruned by Catalyst, so its scan reads only its columns.
+    """
+    return [
+        F.count(F.lit(1)).alias("n"),
         _rev().alias("rev"),
-        _profit().alias("profit"),
+        _profit().alias("pr"),
         F.count("Sales_Amount").alias("n_sales"),
-    )
-    return agg.select(
-        "total_orders",
+        F.sum("Discount_Percent").alias("disc"),
+        F.count("Discount_Percent").alias("n_disc"),
+        F.sum("Delivery_Days").alias("dd"),
+        F.count("Delivery_Days").alias("n_dd"),
+        F.sum("Rating").alias("rt"),
+        F.count("Rating").alias("n_rt"),
+        F.sum("Returned").alias("ret"),
+        F.sum(F.when(F.col("Returned") == 1, F.col("Sales_Amount")).otherwise(F.lit(0)))
+        .alias("lost"),
+        F.min("State").alias("state"),
+    ]
+
+
+def festive_period(months: tuple[int, ...] = FESTIVE_MONTHS) -> Column:
+    """'Festive (Oct-Nov)' for orders in the festive months, else 'Regular' (NULL dates too)."""
+    return F.when(is_festive(months), F.lit(FESTIVE_LABEL)).otherwise(F.lit(REGULAR_LABEL))
+
+
+def snapshot_from(totals: DataFrame) -> DataFrame:
+    """Order count, revenue, profit, overall margin and mean order value from table totals."""
+    return totals.select(
+        F.col("n").alias("total_orders"),
         money(F.col("rev")).alias("total_revenue"),
-        money(F.col("profit")).alias("total_profit"),
-        exact_ratio(F.col("profit"), F.col("rev"), 2, 2, 2, 100).alias("overall_margin_pct"),
+        money(F.col("pr")).alias("total_profit"),
+        exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100).alias("overall_margin_pct"),
         exact_mean(F.col("rev"), F.col("n_sales"), 2, 2).alias("avg_order_value"),
     )
 
 
+def business_snapshot(df: DataFrame) -> DataFrame:
+    """One row: order count, revenue, profit, overall margin and mean order value."""
+    return snapshot_from(df.agg(*report_measures()))
+
+
 BUSINESS_SNAPSHOT_SQL = f"""
 SELECT count(*)::BIGINT AS total_orders,
        sum(Sales_Amount)::DECIMAL(38,2) AS total_revenue,
@@ -53,13 +82,16 @@ FROM shop_orders
 """
 
 
+def monthly_from(grouped: DataFrame) -> DataFrame:
+    """Revenue and order count per 'month' key, NULL month first."""
+    return grouped.select("month", money(F.col("rev")).alias("revenue"),
+                          F.col("n").alias("orders")).orderBy(F.col("month").asc_nulls_first())
+
+
 def monthly_revenue(df: DataFrame) -> DataFrame:
     """Revenue and order count per calendar month ('yyyy-MM'), NULL month first."""
-    return (
-        df.groupBy(month_key(F.col("Order_Date")).alias("month"))
-        .agg(money(_rev()).alias("revenue"), F.count(F.lit(1)).alias("orders"))
-        .orderBy(F.col("month").asc_nulls_first())
-    )
+    return monthly_from(df.groupBy(month_key(F.col("Order_Date")).alias("month"))
+                        .agg(*report_measures()))
 
 
 MONTHLY_REVENUE_SQL = """
@@ -70,20 +102,20 @@ FROM shop_orders GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
+def category_margin_from(grouped: DataFrame) -> DataFrame:
+    """Orders, revenue, profit and margin per Category group; revenue descending."""
+    return grouped.select(
+        "Category",
+        F.col("n").alias("orders"),
+        money(F.col("rev")).alias("revenue"),
+        money(F.col("pr")).alias("profit"),
+        exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100).alias("margin_pct"),
+    ).orderBy(F.col("revenue").desc(), F.col("Category").asc_nulls_first())
+
+
 def category_margin(df: DataFrame) -> DataFrame:
     """Orders, revenue, profit and margin (ratio of sums) per category; revenue descending."""
-    return (
-        df.groupBy("Category")
-        .agg(F.count(F.lit(1)).alias("orders"), _rev().alias("rev"), _profit().alias("pr"))
-        .select(
-            "Category",
-            "orders",
-            money(F.col("rev")).alias("revenue"),
-            money(F.col("pr")).alias("profit"),
-            exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100).alias("margin_pct"),
-        )
-        .orderBy(F.col("revenue").desc(), F.col("Category").asc_nulls_first())
-    )
+    return category_margin_from(df.groupBy("Category").agg(*report_measures()))
 
 
 CATEGORY_MARGIN_SQL = f"""
@@ -95,22 +127,26 @@ FROM shop_orders GROUP BY Category ORDER BY revenue DESC, Category NULLS FIRST
 """
 
 
-def tier_contribution(df: DataFrame) -> DataFrame:
-    """Orders, revenue and share of all revenue per city tier; revenue descending.
+def tier_contribution_from(grouped: DataFrame) -> DataFrame:
+    """Orders, revenue and share of all revenue per City_Tier group; revenue descending.
 
     The grand total is a window over the grouped rows (a handful), not a
     second scan of the table.
     """
-    grouped = df.groupBy("City_Tier").agg(F.count(F.lit(1)).alias("orders"), _rev().alias("rev"))
     total = F.sum("rev").over(Window.partitionBy())
     return grouped.select(
         "City_Tier",
-        "orders",
+        F.col("n").alias("orders"),
         money(F.col("rev")).alias("revenue"),
         exact_ratio(F.col("rev"), total, 2, 2, 2, 100).alias("pct_of_total_revenue"),
     ).orderBy(F.col("revenue").desc(), F.col("City_Tier").asc_nulls_first())
 
 
+def tier_contribution(df: DataFrame) -> DataFrame:
+    """Orders, revenue and share of all revenue per city tier; revenue descending."""
+    return tier_contribution_from(df.groupBy("City_Tier").agg(*report_measures()))
+
+
 TIER_CONTRIBUTION_SQL = f"""
 WITH g AS (SELECT City_Tier, count(*) AS orders, sum(Sales_Amount) AS rev
            FROM shop_orders GROUP BY City_Tier)
@@ -120,15 +156,17 @@ FROM g ORDER BY revenue DESC, City_Tier NULLS FIRST
 """
 
 
+def top_cities_from(grouped: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` City groups with the greatest revenue, each with one of its states."""
+    return grouped.select(
+        "City", F.col("state").alias("State"), money(F.col("rev")).alias("revenue"),
+        F.col("n").alias("orders"),
+    ).orderBy(F.col("revenue").desc(), F.col("City").asc_nulls_first()).limit(k)
+
+
 def top_cities(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` cities with the greatest revenue, grouped by City alone, with one of its states."""
-    return (
-        df.groupBy("City")
-        .agg(F.min("State").alias("State"), money(_rev()).alias("revenue"),
-             F.count(F.lit(1)).alias("orders"))
-        .orderBy(F.col("revenue").desc(), F.col("City").asc_nulls_first())
-        .limit(k)
-    )
+    return top_cities_from(df.groupBy("City").agg(*report_measures()), k)
 
 
 TOP_CITIES_SQL = """
@@ -138,26 +176,20 @@ FROM shop_orders GROUP BY City ORDER BY revenue DESC, City NULLS FIRST LIMIT 10
 """
 
 
+def segment_behavior_from(grouped: DataFrame) -> DataFrame:
+    """Orders, mean order value, revenue and mean discount per Customer_Segment group."""
+    return grouped.select(
+        "Customer_Segment",
+        F.col("n").alias("orders"),
+        exact_mean(F.col("rev"), F.col("n_sales"), 2, 2).alias("avg_order_value"),
+        money(F.col("rev")).alias("total_revenue"),
+        exact_mean(F.col("disc"), F.col("n_disc"), 2, 1).alias("avg_discount_pct"),
+    ).orderBy(F.col("total_revenue").desc(), F.col("Customer_Segment").asc_nulls_first())
+
+
 def segment_behavior(df: DataFrame) -> DataFrame:
     """Orders, mean order value, revenue and unweighted mean discount per segment."""
-    return (
-        df.groupBy("Customer_Segment")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            _rev().alias("rev"),
-            F.count("Sales_Amount").alias("n_sales"),
-            F.sum("Discount_Percent").alias("disc"),
-            F.count("Discount_Percent").alias("n_disc"),
-        )
-        .select(
-            "Customer_Segment",
-            "orders",
-            exact_mean(F.col("rev"), F.col("n_sales"), 2, 2).alias("avg_order_value"),
-            money(F.col("rev")).alias("total_revenue"),
-            exact_mean(F.col("disc"), F.col("n_disc"), 2, 1).alias("avg_discount_pct"),
-        )
-        .orderBy(F.col("total_revenue").desc(), F.col("Customer_Segment").asc_nulls_first())
-    )
+    return segment_behavior_from(df.groupBy("Customer_Segment").agg(*report_measures()))
 
 
 SEGMENT_BEHAVIOR_SQL = f"""
@@ -170,27 +202,20 @@ ORDER BY total_revenue DESC, Customer_Segment NULLS FIRST
 """
 
 
+def payment_mode_from(grouped: DataFrame) -> DataFrame:
+    """Orders, mean delivery days, mean rating and return rate per Payment_Mode group."""
+    return grouped.select(
+        "Payment_Mode",
+        F.col("n").alias("orders"),
+        exact_mean(F.col("dd"), F.col("n_dd"), 2, 0).alias("avg_delivery_days"),
+        exact_mean(F.col("rt"), F.col("n_rt"), 2, 1).alias("avg_rating"),
+        exact_ratio(F.col("ret"), F.col("n"), 2, 0, 0, 100).alias("return_rate_pct"),
+    ).orderBy(F.col("orders").desc(), F.col("Payment_Mode").asc_nulls_first())
+
+
 def payment_mode_profile(df: DataFrame) -> DataFrame:
     """Per payment mode: orders, mean delivery days, mean rating, return rate; orders descending."""
-    return (
-        df.groupBy("Payment_Mode")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("Delivery_Days").alias("dd"),
-            F.count("Delivery_Days").alias("n_dd"),
-            F.sum("Rating").alias("rt"),
-            F.count("Rating").alias("n_rt"),
-            F.sum("Returned").alias("ret"),
-        )
-        .select(
-            "Payment_Mode",
-            "orders",
-            exact_mean(F.col("dd"), F.col("n_dd"), 2, 0).alias("avg_delivery_days"),
-            exact_mean(F.col("rt"), F.col("n_rt"), 2, 1).alias("avg_rating"),
-            exact_ratio(F.col("ret"), F.col("orders"), 2, 0, 0, 100).alias("return_rate_pct"),
-        )
-        .orderBy(F.col("orders").desc(), F.col("Payment_Mode").asc_nulls_first())
-    )
+    return payment_mode_from(df.groupBy("Payment_Mode").agg(*report_measures()))
 
 
 PAYMENT_MODE_PROFILE_SQL = f"""
@@ -202,16 +227,17 @@ FROM shop_orders GROUP BY Payment_Mode ORDER BY orders DESC, Payment_Mode NULLS
 """
 
 
+def delivery_rating_from(grouped: DataFrame) -> DataFrame:
+    """Orders and mean rating per Delivery_Days group, days ascending with NULL first."""
+    return grouped.select(
+        "Delivery_Days", F.col("n").alias("orders"),
+        exact_mean(F.col("rt"), F.col("n_rt"), 2, 1).alias("avg_rating"),
+    ).orderBy(F.col("Delivery_Days").asc_nulls_first())
+
+
 def delivery_rating(df: DataFrame) -> DataFrame:
     """Orders and mean rating per delivery time in days, uncapped; days ascending, NULL first."""
-    return (
-        df.groupBy("Delivery_Days")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("Rating").alias("rt"),
-             F.count("Rating").alias("n_rt"))
-        .select("Delivery_Days", "orders",
-                exact_mean(F.col("rt"), F.col("n_rt"), 2, 1).alias("avg_rating"))
-        .orderBy(F.col("Delivery_Days").asc_nulls_first())
-    )
+    return delivery_rating_from(df.groupBy("Delivery_Days").agg(*report_measures()))
 
 
 DELIVERY_RATING_SQL = f"""
@@ -221,24 +247,21 @@ FROM shop_orders GROUP BY Delivery_Days ORDER BY Delivery_Days NULLS FIRST
 """
 
 
+def category_returns_from(grouped: DataFrame) -> DataFrame:
+    """Returned orders, return rate and revenue lost to returns per Category group."""
+    returned = F.coalesce(F.col("ret"), F.lit(0)).cast("bigint")
+    return grouped.select(
+        "Category",
+        F.col("n").alias("orders"),
+        returned.alias("returned_orders"),
+        exact_ratio(returned, F.col("n"), 2, 0, 0, 100).alias("return_rate_pct"),
+        money(F.coalesce(F.col("lost"), F.lit(0))).alias("revenue_lost_to_returns"),
+    ).orderBy(F.col("return_rate_pct").desc(), F.col("Category").asc_nulls_first())
+
+
 def category_returns(df: DataFrame) -> DataFrame:
     """Returned orders, return rate and revenue lost to returns per category; rate descending."""
-    lost = F.sum(F.when(F.col("Returned") == 1, F.col("Sales_Amount")).otherwise(F.lit(0)))
-    return (
-        df.groupBy("Category")
-        .agg(F.count(F.lit(1)).alias("orders"),
-             F.coalesce(F.sum("Returned"), F.lit(0)).cast("bigint").alias("returned_orders"),
-             lost.alias("lost"))
-        .select(
-            "Category",
-            "orders",
-            "returned_orders",
-            exact_ratio(F.col("returned_orders"), F.col("orders"), 2, 0, 0, 100).alias(
-                "return_rate_pct"),
-            money(F.coalesce(F.col("lost"), F.lit(0))).alias("revenue_lost_to_returns"),
-        )
-        .orderBy(F.col("return_rate_pct").desc(), F.col("Category").asc_nulls_first())
-    )
+    return category_returns_from(df.groupBy("Category").agg(*report_measures()))
 
 
 CATEGORY_RETURNS_SQL = f"""
@@ -251,22 +274,22 @@ FROM shop_orders GROUP BY Category ORDER BY return_rate_pct DESC, Category NULLS
 """
 
 
+def top_subcategories_from(grouped: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` (Category, Sub_Category) groups with the greatest profit."""
+    return grouped.select(
+        "Category",
+        "Sub_Category",
+        money(F.col("pr")).alias("total_profit"),
+        money(F.col("rev")).alias("total_revenue"),
+        exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100).alias("margin_pct"),
+    ).orderBy(F.col("total_profit").desc(), F.col("Category").asc_nulls_first(),
+              F.col("Sub_Category").asc_nulls_first()).limit(k)
+
+
 def top_subcategories(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` (Category, Sub_Category) pairs with the greatest profit overall."""
-    return (
-        df.groupBy("Category", "Sub_Category")
-        .agg(_profit().alias("pr"), _rev().alias("rev"))
-        .select(
-            "Category",
-            "Sub_Category",
-            money(F.col("pr")).alias("total_profit"),
-            money(F.col("rev")).alias("total_revenue"),
-            exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100).alias("margin_pct"),
-        )
-        .orderBy(F.col("total_profit").desc(), F.col("Category").asc_nulls_first(),
-                 F.col("Sub_Category").asc_nulls_first())
-        .limit(k)
-    )
+    return top_subcategories_from(df.groupBy("Category", "Sub_Category").agg(*report_measures()),
+                                  k)
 
 
 TOP_SUBCATEGORIES_SQL = f"""
@@ -313,16 +336,17 @@ FROM c GROUP BY 1 ORDER BY 1
 """
 
 
+def festive_lift_from(grouped: DataFrame) -> DataFrame:
+    """Orders, revenue and mean discount per 'period' group."""
+    return grouped.select(
+        "period", F.col("n").alias("orders"), money(F.col("rev")).alias("revenue"),
+        exact_mean(F.col("disc"), F.col("n_disc"), 2, 1).alias("avg_discount_pct"))
+
+
 def festive_lift(df: DataFrame, months: tuple[int, ...] = FESTIVE_MONTHS) -> DataFrame:
     """Orders, revenue and mean discount of festive months against the rest, years pooled."""
-    period = F.when(is_festive(months), F.lit(FESTIVE_LABEL)).otherwise(F.lit(REGULAR_LABEL))
-    return (
-        df.groupBy(period.alias("period"))
-        .agg(F.count(F.lit(1)).alias("orders"), _rev().alias("rev"),
-             F.sum("Discount_Percent").alias("disc"), F.count("Discount_Percent").alias("n_disc"))
-        .select("period", "orders", money(F.col("rev")).alias("revenue"),
-                exact_mean(F.col("disc"), F.col("n_disc"), 2, 1).alias("avg_discount_pct"))
-    )
+    return festive_lift_from(df.groupBy(festive_period(months).alias("period"))
+                             .agg(*report_measures()))
 
 
 FESTIVE_LIFT_SQL = f"""

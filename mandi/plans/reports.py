@@ -81,9 +81,73 @@ def write_reports(orders: DataFrame, reports: dict[str, Report], out_dir: str) -
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+# Grouping sets of the sales reports that share one scan, named by their keys.
+SALES_SETS = ("", "month", "Category", "City_Tier", "City", "Customer_Segment", "Payment_Mode",
+              "Delivery_Days", "Category,Sub_Category", "period")
+_SALES_KEYS = ("month", "Category", "City_Tier", "City", "Customer_Segment", "Payment_Mode",
+               "Delivery_Days", "Sub_Category", "period")
+
+
+def sales_cube(orders: DataFrame) -> DataFrame:
+    """The measures of eleven sales reports from one scan, one grouping set per report key.
+
+    ``_set`` names the keys a row groups by (comma-separated, '' for the
+    whole table). NULL key values stay their own groups within a set, as the
+    reports keep them. The result has one row per distinct key value per set
+    and is checkpointed so every report reads it without rescanning.
+    """
+    keyed = orders.withColumn("month", month_key(F.col("Order_Date"))) \
+        .withColumn("period", sales.festive_period())
+    sets = [[k for k in name.split(",") if k] for name in SALES_SETS]
+    cube = keyed.groupingSets(sets, *_SALES_KEYS).agg(
+        *sales.report_measures(), *[F.grouping(k).alias(f"_g_{k}") for k in _SALES_KEYS])
+    label = F.concat_ws(",", *[F.when(F.col(f"_g_{k}") == 0, F.lit(k)) for k in _SALES_KEYS])
+    return materialize(cube.withColumn("_set", label))
+
+
+def sales_reports(orders: DataFrame) -> dict[str, Report]:
+    """The twelve sales reports; eleven are finished from one shared :func:`sales_cube`.
+
+    The cube is built when the first report needs it, so a failure there is
+    reported by that report. Repeat-customer value groups by customer and
+    reads the orders itself.
+    """
+    shared: dict[str, DataFrame] = {}
+
+    def cube() -> DataFrame:
+        if "cube" not in shared:
+            shared["cube"] = sales_cube(orders)
+        return shared["cube"]
+
+    def by(name: str) -> DataFrame:
+        return cube().where(F.col("_set") == name)
+
+    def snapshot(_: DataFrame) -> DataFrame:
+        # A global aggregate over the (at most one) total row keeps one row on an empty table.
+        totals = by("").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("rev").alias("rev"),
+            F.sum("pr").alias("pr"), F.coalesce(F.sum("n_sales"), F.lit(0)).alias("n_sales"))
+        return sales.snapshot_from(totals)
+
+    return {
+        "business_snapshot": snapshot,
+        "monthly_revenue": lambda _: sales.monthly_from(by("month")),
+        "category_margin": lambda _: sales.category_margin_from(by("Category")),
+        "tier_contribution": lambda _: sales.tier_contribution_from(by("City_Tier")),
+        "top_cities": lambda _: sales.top_cities_from(by("City")),
+        "segment_behavior": lambda _: sales.segment_behavior_from(by("Customer_Segment")),
+        "payment_mode_profile": lambda _: sales.payment_mode_from(by("Payment_Mode")),
+        "delivery_rating": lambda _: sales.delivery_rating_from(by("Delivery_Days")),
+        "category_returns": lambda _: sales.category_returns_from(by("Category")),
+        "top_subcategories": lambda _: sales.top_subcategories_from(by("Category,Sub_Category")),
+        "repeat_customer_value": sales.repeat_customer_value,
+        "festive_lift": lambda _: sales.festive_lift_from(by("period")),
+    }
+
+
 def write_sales_reports(orders: DataFrame, out_dir: str) -> DataFrame:
-    """The twelve sales reports, each written in full."""
-    return write_reports(orders, SALES_REPORTS, out_dir)
+    """The twelve sales reports, each written in full, from two scans of the orders."""
+    return write_reports(orders, sales_reports(orders), out_dir)
 
 
 def write_customer_reports(orders: DataFrame, out_dir: str) -> DataFrame:
@@ -229,4 +293,6 @@ __all__ = [
     "write_exploratory_report",
     "write_reports",
     "write_sales_reports",
+    "sales_cube",
+    "sales_reports",
 ]

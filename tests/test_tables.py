@@ -166,3 +166,25 @@ def test_one_pass_dashboard_equals_each_view(spark, data_root, folder):
         if name in ("slice_tier_revenue", "slice_segment_mix"):
             got, want = sorted(got, key=str), sorted(want, key=str)
         assert got == want, name
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_sales_reports_equal_each_report(spark, data_root, folder):
+    orders = spark.read.parquet(os.path.join(data_root, folder, "shop_orders.parquet"))
+    shared = reports.sales_reports(orders)
+    assert set(shared) == set(reports.SALES_REPORTS)
+    for name, report in reports.SALES_REPORTS.items():
+        got, want = shared[name](orders), report(orders)
+        assert got.columns == want.columns, name
+        rows_got, rows_want = got.collect(), want.collect()
+        if name in ("repeat_customer_value", "festive_lift"):
+            rows_got, rows_want = sorted(rows_got, key=str), sorted(rows_want, key=str)
+        assert rows_got == rows_want, name
+
+
+def test_one_pass_sales_reports_on_empty_table(spark):
+    empty = spark.createDataFrame([], LANDED_SCHEMA)
+    shared = reports.sales_reports(empty)
+    snap = shared["business_snapshot"](empty).collect()
+    assert len(snap) == 1 and snap[0].total_orders == 0
+    assert shared["monthly_revenue"](empty).count() == 0
