@@ -150,9 +150,32 @@ def write_sales_reports(orders: DataFrame, out_dir: str) -> DataFrame:
     return write_reports(orders, sales_reports(orders), out_dir)
 
 
+def customer_reports(orders: DataFrame) -> dict[str, Report]:
+    """The six customer analyses; churn by RFM segment reuses the RFM scores of the set.
+
+    The scores are ranked once (their rankings are the costly part) and
+    checkpointed; the churn table is then a grouping of those rows.
+    """
+    shared: dict[str, DataFrame] = {}
+
+    def rfm(_: DataFrame) -> DataFrame:
+        if "rfm" not in shared:
+            shared["rfm"] = materialize(customers.rfm_segments(orders))
+        return shared["rfm"]
+
+    return {
+        "cohort_retention": customers.cohort_retention,
+        "rfm_segments": rfm,
+        "mom_growth": customers.mom_growth,
+        "churn_by_rfm_segment": lambda df: customers.churn_by_rfm_segment(df, rfm=rfm(df)),
+        "spend_pareto": customers.spend_pareto,
+        "churn_by_customer_segment": customers.churn_by_customer_segment,
+    }
+
+
 def write_customer_reports(orders: DataFrame, out_dir: str) -> DataFrame:
     """The six customer analyses, each written in full."""
-    return write_reports(orders, CUSTOMER_REPORTS, out_dir)
+    return write_reports(orders, customer_reports(orders), out_dir)
 
 
 EXPLORATORY_TABLES: dict[str, Report] = {
@@ -295,4 +318,5 @@ __all__ = [
     "write_sales_reports",
     "sales_cube",
     "sales_reports",
+    "customer_reports",
 ]

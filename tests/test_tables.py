@@ -188,3 +188,12 @@ def test_one_pass_sales_reports_on_empty_table(spark):
     snap = shared["business_snapshot"](empty).collect()
     assert len(snap) == 1 and snap[0].total_orders == 0
     assert shared["monthly_revenue"](empty).count() == 0
+
+
+def test_customer_set_churn_equals_stand_alone(spark, data_root):
+    from mandi.operators import customers
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.01", "shop_orders.parquet"))
+    shared = reports.customer_reports(orders)
+    got = shared["churn_by_rfm_segment"](orders).collect()
+    assert got == customers.churn_by_rfm_segment(orders).collect()
+    assert shared["rfm_segments"](orders).count() == customers.rfm_segments(orders).count()
