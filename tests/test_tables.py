@@ -202,6 +202,7 @@ def test_customer_set_churn_equals_stand_alone(spark, data_root):
 def test_size_shuffles_bounds(spark, data_root):
     from mandi.session import input_bytes, size_shuffles
     before = spark.conf.get("spark.sql.shuffle.partitions")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         small = input_bytes(spark, os.path.join(data_root, "sf0.01", "shop_orders.parquet"))
         slots = spark.sparkContext.defaultParallelism
@@ -212,3 +213,4 @@ def test_size_shuffles_bounds(spark, data_root):
         assert mid % slots == 0 and mid * 512 * 2**20 >= 1.5 * 2**40
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
