@@ -375,9 +375,11 @@ def approx_rfm_scores(df: DataFrame, as_of=None, accuracy: int = QUANTILE_ACCURA
     """RFM scores from one set of approximate quintile cut points per measure.
 
     The three cut lists come from one aggregate over the customer table,
-    attached as a scalar subquery; equal values always get equal tiles.
+    attached as a scalar subquery; equal values always get equal tiles. The
+    customer table is checkpointed first, so the orders are scanned once for
+    both the cut points and the scored rows.
     """
-    base = rfm_measures(df, as_of)
+    base = materialize(rfm_measures(df, as_of))
     qs = [0.2, 0.4, 0.6, 0.8]
     cuts = base.agg(
         F.struct(
