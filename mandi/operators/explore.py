@@ -110,22 +110,31 @@ FROM shop_orders
 """
 
 
-def category_share_margin(df: DataFrame) -> DataFrame:
-    """Per non-NULL category: revenue, profit, orders, margin and share of revenue."""
-    grouped = df.where(F.col("Category").isNotNull()).groupBy("Category").agg(
-        F.sum("Sales_Amount").alias("rev"), F.sum("Profit").alias("pr"),
-        F.count(F.lit(1)).alias("Orders"))
+def share_measures() -> list:
+    """Revenue, profit and row count under the names the share tables are finished from."""
+    return [F.sum("Sales_Amount").alias("rev"), F.sum("Profit").alias("pr"),
+            F.count(F.lit(1)).alias("n")]
+
+
+def category_share_from(grouped: DataFrame) -> DataFrame:
+    """Category shares from :func:`share_measures` per Category; NULL categories left out."""
+    kept = grouped.where(F.col("Category").isNotNull())
     total = F.sum("rev").over(Window.partitionBy())
-    return grouped.select(
+    return kept.select(
         "Category",
         money(F.col("rev")).alias("Revenue"),
         money(F.col("pr")).alias("Profit"),
-        "Orders",
+        F.col("n").alias("Orders"),
         exact_ratio(F.col("pr"), F.col("rev"), 2, 2, 2, 100).alias("Margin_Pct"),
         exact_ratio(F.col("rev"), total, 2, 2, 2, 100).alias("Revenue_Share_Pct"),
     ).orderBy(F.col("Revenue").desc(), F.col("Category"))
 
 
+def category_share_margin(df: DataFrame) -> DataFrame:
+    """Per non-NULL category: revenue, profit, orders, margin and share of revenue."""
+    return category_share_from(df.groupBy("Category").agg(*share_measures()))
+
+
 CATEGORY_SHARE_MARGIN_SQL = f"""
 WITH g AS (SELECT Category, sum(Sales_Amount) AS rev, sum(Profit) AS pr, count(*) AS n
            FROM shop_orders WHERE Category IS NOT NULL GROUP BY Category)
@@ -136,16 +145,20 @@ FROM g ORDER BY Revenue DESC, Category
 """
 
 
-def tier_share(df: DataFrame) -> DataFrame:
-    """Each non-NULL city tier's share of revenue; tier ascending."""
-    grouped = df.where(F.col("City_Tier").isNotNull()).groupBy("City_Tier").agg(
-        F.sum("Sales_Amount").alias("rev"))
+def tier_share_from(grouped: DataFrame) -> DataFrame:
+    """Tier shares from :func:`share_measures` per City_Tier; NULL tiers left out."""
+    kept = grouped.where(F.col("City_Tier").isNotNull())
     total = F.sum("rev").over(Window.partitionBy())
-    return grouped.select(
+    return kept.select(
         "City_Tier", exact_ratio(F.col("rev"), total, 2, 2, 2, 100).alias("share_pct")
     ).orderBy("City_Tier")
 
 
+def tier_share(df: DataFrame) -> DataFrame:
+    """Each non-NULL city tier's share of revenue; tier ascending."""
+    return tier_share_from(df.groupBy("City_Tier").agg(*share_measures()))
+
+
 TIER_SHARE_SQL = f"""
 WITH g AS (SELECT City_Tier, sum(Sales_Amount) AS rev FROM shop_orders
            WHERE City_Tier IS NOT NULL GROUP BY City_Tier)

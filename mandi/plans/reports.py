@@ -186,13 +186,25 @@ EXPLORATORY_TABLES: dict[str, Report] = {
 EXPLORATORY_SUMMARY = "exploratory_summary"
 
 
+def exploratory_tables(orders: DataFrame) -> dict[str, DataFrame]:
+    """The exploratory report's three tables; the two share tables come from one scan."""
+    shares = orders.groupingSets([["Category"], ["City_Tier"]], "Category", "City_Tier").agg(
+        *explore.share_measures(), F.grouping("Category").alias("_g_cat"))
+    shares = materialize(shares)
+    return {
+        "category_share_margin": explore.category_share_from(shares.where("_g_cat = 0")),
+        "tier_share": explore.tier_share_from(shares.where("_g_cat = 1")),
+        "customer_type_ltv": explore.customer_type_ltv(orders),
+    }
+
+
 def write_exploratory_report(orders: DataFrame, out_dir: str) -> str:
     """Write the one-row exploratory summary and its three tables; return the summary's path."""
     spark = orders.sparkSession
-    for name, report in EXPLORATORY_TABLES.items():
+    for name, table in exploratory_tables(orders).items():
         path = f"{out_dir}/{name}"
         if not is_committed(spark, path):
-            write_table(report(orders), path)
+            write_table(table, path)
     path = f"{out_dir}/{EXPLORATORY_SUMMARY}"
     if not is_committed(spark, path):
         write_table(explore.exploratory_summary(orders), path)
@@ -319,4 +331,5 @@ __all__ = [
     "sales_cube",
     "sales_reports",
     "customer_reports",
+    "exploratory_tables",
 ]

@@ -214,3 +214,14 @@ def test_size_shuffles_bounds(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_exploratory_tables_equal_stand_alone(spark, data_root):
+    orders = spark.read.parquet(os.path.join(data_root, "odd", "shop_orders.parquet"))
+    shared = reports.exploratory_tables(orders)
+    assert set(shared) == set(reports.EXPLORATORY_TABLES)
+    for name, report in reports.EXPLORATORY_TABLES.items():
+        got, want = shared[name].collect(), report(orders).collect()
+        if name == "customer_type_ltv":
+            got, want = sorted(got, key=str), sorted(want, key=str)
+        assert got == want, name
