@@ -320,3 +320,15 @@ def exploratory_summary(df: DataFrame) -> DataFrame:
         repeat.getField("repeat_pct").alias("repeat_pct"),
         repeat.getField("ltv_multiple").alias("ltv_multiple"),
     )
+
+
+EXPLORATORY_SUMMARY_SQL = f"""
+WITH r AS ({RATING_AT_DELIVERY_DAYS_SQL})
+SELECT o.n_rows, o.n_columns, o.first_date, o.last_date, m.missing_cells, d.duplicates,
+       f.festive_share_pct, f.festive_avg_discount, f.regular_avg_discount, c.correlation,
+       (SELECT avg_rating FROM r WHERE Delivery_Days = 1) AS rating_1_day,
+       (SELECT avg_rating FROM r WHERE Delivery_Days = 8) AS rating_8_days,
+       b.repeat_pct, b.ltv_multiple
+FROM ({DATASET_OVERVIEW_SQL}) o, ({MISSING_VALUES_SQL}) m, ({DUPLICATE_KEYS_SQL}) d,
+     ({FESTIVE_SHARE_SQL}) f, ({DELIVERY_RATING_CORR_SQL}) c, ({REPEAT_BUYER_SUMMARY_SQL}) b
+"""

@@ -37,6 +37,7 @@ CASES = [
     (jobs.rating_at_delivery_days, explore.RATING_AT_DELIVERY_DAYS_SQL),
     (jobs.customer_type_ltv, explore.CUSTOMER_TYPE_LTV_SQL),
     (jobs.repeat_buyer_summary, explore.REPEAT_BUYER_SUMMARY_SQL),
+    (jobs.exploratory_report, explore.EXPLORATORY_SUMMARY_SQL),
     (jobs.filter_options, views.FILTER_OPTIONS_SQL),
     (jobs.filter_orders, jobs.FILTER_ORDERS_SQL),
     (jobs.filter_coverage, jobs.FILTER_COVERAGE_SQL),
