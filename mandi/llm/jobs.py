@@ -8,8 +8,10 @@ input row (or per piece or neighbour), which is small enough to compare runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mandi.llm import near_duplicates as near
+from mandi.llm import substring_duplicates as substrings
 from mandi.sources.tables import read_table
 
 
@@ -17,3 +19,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose 3-word shingle sets are 85% alike or more."""
     found = near.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def substring_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut passages of 20 words or more that occur earlier in the corpus."""
+    cut = substrings.cut_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -65,7 +65,7 @@ class Words:
 
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows of about ``most_bytes`` text, so memory stays bounded."""
-    sizes = np.diff(_buffers(batch.column(column))[0])
+    sizes = np.diff(buffers(batch.column(column))[0])
     total = np.cumsum(sizes)
     at = 0
     while at < batch.num_rows:
@@ -75,7 +75,7 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000)
         at = to
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of a string array; nulls are empty."""
     if texts.null_count:
         texts = texts.fill_null("")
@@ -91,14 +91,18 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Find the words of each text; ``lower`` turns A-Z into a-z first."""
-    offsets, data = _buffers(texts)
-    if lower:
-        data = _LOWER[data]
+    offsets, data = buffers(texts)
+    return find_words(_LOWER[data] if lower else data, offsets)
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Find the words of texts given as bytes and text boundaries; boundaries also end a word."""
     inside = np.zeros(len(data) + 1, dtype=bool)
     np.logical_not(_SPACE[data], out=inside[:-1])
     cut = np.zeros(len(data) + 1, dtype=bool)  # a text ends here, and with it any word
     cut[offsets] = True
-    start = np.flatnonzero(inside[:-1] & (cut[:-1] | ~np.concatenate(([False], inside[:-2]))[: len(data)]))
+    before = np.concatenate(([False], inside[:-1]))
+    start = np.flatnonzero(inside[:-1] & (cut[:-1] | ~before[:-1]))
     end = np.flatnonzero(inside[:-1] & (cut[1:] | ~inside[1:])) + 1
     return Words(data, start, end, np.searchsorted(start, offsets))
 
@@ -150,3 +154,16 @@ def whole_windows(words: Words, length: int) -> np.ndarray:
     n = max(0, len(words.start) - length + 1)
     owner = words.text_of()
     return owner[:n] == owner[length - 1: length - 1 + n]
+
+
+def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The bytes of several spans, one after another."""
+    size = end - start
+    shift = start - (np.cumsum(size) - size)
+    return data[np.arange(size.sum()) + np.repeat(shift, size)]
+
+
+def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and one-past-last index of each run of true values."""
+    edge = np.flatnonzero(np.diff(np.concatenate(([False], marked, [False])).astype(np.int8)))
+    return edge[::2], edge[1::2]
