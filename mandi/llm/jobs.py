@@ -7,9 +7,12 @@ input row (or per piece or neighbour), which is small enough to compare runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandi.llm import byte_bpe, packing
 from mandi.llm import near_duplicates as near
 from mandi.llm import substring_duplicates as substrings
 from mandi.sources.tables import read_table
@@ -25,3 +28,22 @@ def substring_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier in the corpus."""
     cut = substrings.cut_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack every document into sequences of 2048 tokens; needs TOKENIZER_DIR."""
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with the multilingual ranks and decode it again; needs TOKENIZER_DIR."""
+    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))
