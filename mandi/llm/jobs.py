@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from mandi.llm import byte_bpe, packing
 from mandi.llm import near_duplicates as near
 from mandi.llm import substring_duplicates as substrings
+from mandi.llm import personal_data as pii
+from mandi.llm import web_archives as archives
+from mandi.session import new_output_dir
 from mandi.sources.tables import read_table
 
 
@@ -47,3 +50,18 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and locate personal data in every document."""
+    found = pii.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    spans = F.col("personal_data")
+    base = pii.of_kind(spans, *pii.BASE_KINDS)
+    count = [F.size(pii.of_kind(spans, k)).cast("bigint").alias(f"n_{k}") for k in pii.BASE_KINDS]
+    return found.select("doc_id", *count, F.sha2(pii.listed(base), 256).alias("base_sha256"), pii.listed(spans).alias("spans"))
+
+
+def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to ZIP-packaged WARC archives in the shared folder and read them back."""
+    paths = archives.write_archives(read_table(spark, tables_dir, "pages"), new_output_dir(spark, "web-archives"))
+    return archives.read_archives(paths).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
