@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from mandi.llm import byte_bpe, packing
 from mandi.llm import near_duplicates as near
+from mandi.llm import near_vectors as linked
+from mandi.llm import nearest_vectors as nearest
 from mandi.llm import substring_duplicates as substrings
 from mandi.llm import personal_data as pii
 from mandi.llm import web_archives as archives
@@ -65,3 +67,13 @@ def web_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to ZIP-packaged WARC archives in the shared folder and read them back."""
     paths = archives.write_archives(read_table(spark, tables_dir, "pages"), new_output_dir(spark, "web-archives"))
     return archives.read_archives(paths).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of one label with a cosine of 0.98 or more."""
+    return linked.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
