@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandi.llm import byte_bpe, packing
+from mandi.llm import byte_bpe, language_id, packing
 from mandi.llm import near_duplicates as near
 from mandi.llm import near_vectors as linked
 from mandi.llm import nearest_vectors as nearest
@@ -77,3 +77,16 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold: its id as text, hashed."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is held out. Needs TOKENIZER_DIR."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.fit(docs, _tokenizer_file("byte_bpe_multi_50k.tiktoken"), F.coalesce(_fold(3) != 1, F.lit(False)))
+    found = language_id.identify(docs.select("doc_id", "text", (_fold(3) == 1).alias("held_out")), model, with_text=False)
+    return found.select("row.doc_id", "row.held_out", "lang_pred", "score")
