@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandi.llm import byte_bpe, language_id, packing
+from mandi.llm import byte_bpe, language_id, language_model, packing
 from mandi.llm import near_duplicates as near
 from mandi.llm import near_vectors as linked
 from mandi.llm import nearest_vectors as nearest
@@ -90,3 +90,11 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.fit(docs, _tokenizer_file("byte_bpe_multi_50k.tiktoken"), F.coalesce(_fold(3) != 1, F.lit(False)))
     found = language_id.identify(docs.select("doc_id", "text", (_fold(3) == 1).alias("held_out")), model, with_text=False)
     return found.select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a language model; a fifth of the documents is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    scored = language_model.score_texts(docs, docs.where(~held_out), new_output_dir(spark, "language-model"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
