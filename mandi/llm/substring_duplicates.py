@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 from mandi.llm.words import find_words, gather, hash_windows, mix, runs, split_words, text_slices, whole_windows
 
 WINDOW = 20
-MER = 5
+MER = 3
 BUCKET_BYTES = 6_000_000
 _SECOND = 0x9FB21C651E98DF25
 _NO_ID = 2**63 - 1
-_PACKED = "bucket bigint, packed binary, doc_id array<bigint>, text_hash array<bigint>, start array<bigint>, known array<bigint>"
+_PACKED = "bucket bigint, packed binary, doc_id binary, text_hash binary, start binary, known binary"
 _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 
 
@@ -99,25 +99,27 @@ def pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
             stops = np.cumsum(lengths)
             text[stops - 1] = 10
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.array([0])
-            squeeze = zstandard.ZstdCompressor(level=1)
+            squeeze = zstandard.ZstdCompressor(level=3)
             offsets = np.concatenate(([0], stops))[cuts]
             packed = [squeeze.compress(text[s:e].tobytes()) for s, e in zip(offsets[:-1], offsets[1:], strict=True)] or [squeeze.compress(b"")]
-            lists = pa.array(cuts if len(cuts) > 1 else [0, 0], pa.int32())
+            where = (ids[owner[a]].astype("<i8"), hashes[owner[a]].astype("<i4"), (a - found.first[owner[a]]).astype("<i4"))
             yield pa.record_batch([
                 pa.array(bucket[cuts[:-1]] if len(cuts) > 1 else [0], pa.int64()), pa.array(packed, pa.binary()),
-                *(pa.ListArray.from_arrays(lists, pa.array(x, pa.int64()))
-                  for x in (ids[owner[a]], hashes[owner[a]], a - found.first[owner[a]])),
-                pa.ListArray.from_arrays(pa.array([0] + [len(known)] * len(packed), pa.int32()), pa.array(known, pa.int64())),
+                *(pa.array([squeeze.compress(x[s:e].tobytes()) for s, e in zip(cuts[:-1], cuts[1:], strict=True)] or [squeeze.compress(b"")],
+                           pa.binary()) for x in where),
+                pa.array([squeeze.compress(known.tobytes())] + [squeeze.compress(b"")] * (len(packed) - 1), pa.binary()),
             ], names=["bucket", "packed", "doc_id", "text_hash", "start", "known"])
 
 
 def settle(table: pa.Table) -> pa.Table:
     """Sort the windows of one bucket and return the word spans that occur earlier elsewhere."""
-    table = table.combine_chunks()
     expand = zstandard.ZstdDecompressor()
-    data = np.frombuffer(b"".join(expand.decompress(x) for x in table["packed"].to_pylist()), dtype=np.uint8)
-    ids, hashes, starts = (table[x].combine_chunks().flatten().to_numpy() for x in ("doc_id", "text_hash", "start"))
-    known = table["known"].combine_chunks().flatten().to_numpy().reshape(-1, 4)
+
+    def joined(column: str, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(expand.decompress(x) for x in table[column].to_pylist()), dtype=kind)
+
+    data, ids, hashes, starts = joined("packed", "u1"), joined("doc_id", "<i8"), joined("text_hash", "<i4"), joined("start", "<i4")
+    known = joined("known", "<i8").reshape(-1, 4)
     found = find_words(data, np.concatenate(([0], np.flatnonzero(data == 10) + 1)))
     valid = whole_windows(found, WINDOW)
     order = np.lexsort((hashes, ids))
@@ -138,7 +140,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     One row per span, keyed by doc_id (the largest bigint for null) and the
     text's hash; spans of one document may overlap.
     """
-    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").cast("bigint").alias("text_hash"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(3 * total // BUCKET_BYTES) + 1
     packed = keyed.mapInArrow(lambda batches: pack(batches, buckets), _PACKED)
@@ -161,7 +163,7 @@ def cut_repeats(docs: DataFrame, tidy: bool = True) -> DataFrame:
     spans = repeated_spans(docs).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    keyed = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("text").alias("text_hash"),
+    keyed = docs.select(F.struct(*others).alias("row"), "text", F.hash("text").cast("bigint").alias("text_hash"),
                         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"))
     joined = keyed.join(spans, ["doc_id", "text_hash"], "left").select("row", "text", "spans.start", "spans.end")
 
