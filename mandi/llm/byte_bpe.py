@@ -27,20 +27,20 @@ from mandi.llm.words import text_slices
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SLICE_BYTES = 8_000_000
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 100_000
 
+# ``best`` packs the least rank, its leftmost place and the next place into one number.
 MERGE_SQL = """
 WITH RECURSIVE state(step, word, place, id) AS (
   SELECT 0, word, place, id FROM symbols
   UNION ALL
-  SELECT step + 1, word, place, CASE WHEN place = spot THEN merged ELSE id END
-  FROM (SELECT *, lag(place) OVER (PARTITION BY word ORDER BY place) IS NOT DISTINCT FROM spot AS absorbed
-        FROM (SELECT *, min(CASE WHEN merged = least THEN place END) OVER (PARTITION BY word) AS spot
-              FROM (SELECT pairs.*, merges.merged, min(merges.merged) OVER (PARTITION BY pairs.word) AS least
-                    FROM (SELECT *, lead(id) OVER (PARTITION BY word ORDER BY place) AS next FROM state) AS pairs
-                    LEFT JOIN merges ON merges.a = pairs.id AND merges.b = pairs.next)
-              WHERE least IS NOT NULL))
-  WHERE NOT absorbed
+  SELECT step + 1, word, place, CASE WHEN place = (best >> 23) & 8388607 THEN best >> 46 ELSE id END
+  FROM (SELECT step, word, place, id,
+               min((merges.merged << 46) | (place << 23) | next_place) OVER (PARTITION BY word) AS best
+        FROM (SELECT *, lead(id) OVER follows AS next, lead(place) OVER follows AS next_place
+              FROM state WINDOW follows AS (PARTITION BY word ORDER BY place)) AS pairs
+        LEFT JOIN merges ON merges.a = pairs.id AND merges.b = pairs.next)
+  WHERE best IS NOT NULL AND place <> best & 8388607
 )
 SELECT word, list(id ORDER BY place) AS ids FROM state
 WHERE (word, step) IN (SELECT (word, max(step)) FROM state GROUP BY word)
@@ -58,11 +58,11 @@ class ByteBPE:
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.single = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.int32)
+        self.single = np.array([ranks[bytes([i])] for i in range(256)])
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._table("merge_rows", dict(zip(("a", "b", "merged"), np.array(merges, dtype=np.int32).T, strict=True)))
+        self._table("merge_rows", dict(zip(("a", "b", "merged"), np.array(merges).T, strict=True)))
         self.db.execute("CREATE TABLE merges AS FROM merge_rows")
         # One character for each byte, since tokens may end inside a character.
         self.db.register("vocabulary_rows", pa.table({"id": pa.array(ranks.values(), pa.int32()),
@@ -75,28 +75,27 @@ class ByteBPE:
     def _table(self, name: str, columns: dict[str, np.ndarray]) -> None:
         self.db.register(name, pa.table(columns))
 
-    def _merge(self, words: list[str]) -> list[list[int]]:
+    def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of split words, by the recursive query."""
-        out = []
+        out = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
         for i in range(0, len(words), WORDS_AT_ONCE):
             raw = [w.encode() for w in words[i: i + WORDS_AT_ONCE]]
             size = np.fromiter(map(len, raw), np.int64, len(raw))
             self._table("symbols", {
                 "word": np.repeat(np.arange(len(raw), dtype=np.int32), size),
-                "place": (np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)).astype(np.int32),
+                "place": np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size),
                 "id": self.single[np.frombuffer(b"".join(raw), dtype=np.uint8)]})
             ids = self.db.sql(MERGE_SQL).to_arrow_table()["ids"].combine_chunks()
-            flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())
-            out += np.split(flat, ends[:-1])
-        return out
+            out.append((ids.flatten().to_numpy(), ids.value_lengths().to_numpy()))
+        return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
-    def _encode_parts(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of strings that the split pattern may cut into several words."""
         words = [self.split.findall(t) for t in texts]
         count = np.fromiter(map(len, words), np.int64, len(words))
         ids, start, size = self.words.find(pa.array([w for ws in words for w in ws], pa.large_string()))
         ends = np.concatenate(([0], np.cumsum(size)))[np.cumsum(count)]
-        return np.split(gather_runs(ids, start, size), ends[:-1])
+        return gather_runs(ids, start, size), np.diff(ends, prepend=0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's begin."""

@@ -19,9 +19,12 @@ _CONTINUES = r"^(?:$|[\x09-\x0d\x1c-\x20\x{85}\p{Z}])"
 
 
 class KnownPieces:
-    """The ids of distinct strings, encoded on first sight; starts anew when ``most`` are held."""
+    """The ids of distinct strings, encoded on first sight; starts anew when ``most`` are held.
 
-    def __init__(self, encode: Callable[[list[str]], list], most: int = 1_000_000) -> None:
+    ``encode`` returns the ids of all given strings in a row, and how many each has.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000) -> None:
         self.encode, self.most = encode, most
         self._clear()
 
@@ -37,19 +40,14 @@ class KnownPieces:
         at = pc.index_in(strings, value_set=self.strings)
         new = strings.filter(pc.is_null(at)).unique()
         if len(new):
-            found = self.encode(new.to_pylist())
-            self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, found), np.int64, len(found))))
-            self.ids = np.concatenate((self.ids, *(np.asarray(x, dtype=np.uint32) for x in _joined(found))))
+            ids, sizes = self.encode(new.to_pylist())
+            self.ids, self.sizes = np.concatenate((self.ids, ids.astype(np.uint32))), np.concatenate((self.sizes, sizes))
             self.strings = pa.concat_arrays([self.strings, new])
             at = pc.index_in(strings, value_set=self.strings)
         at = at.to_numpy(zero_copy_only=False)
         return self.ids, (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]
 
 
-def _joined(lists: list) -> list[list[int]]:
-    return [[x for one in lists for x in one]]
-
-
 def gather_runs(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Several runs of ``values``, one after another."""
     shift = start - (np.cumsum(size) - size)
