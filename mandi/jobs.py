@@ -16,6 +16,7 @@ from mandi.session import new_output_dir
 from mandi.sources import csv_lines
 from mandi.sources import sql as order_sql
 from mandi.sources.files import write_table
+from mandi.sources.tables import read_orders as read_stored_orders
 from mandi.sources.tables import read_shop_orders, read_table
 
 # A typical dashboard selection, answered by the filter_orders and filter_coverage jobs.
@@ -397,4 +398,18 @@ def landing_delay_profile(spark, tables_dir):
     return quality.landing_delay_profile(_orders(spark, tables_dir))
 
 
+def read_orders(spark, tables_dir):
+    """Every stored order record, typed, as all analyses start from it."""
+    return read_stored_orders(spark, f"{tables_dir}/shop_orders.parquet")
+
+
+def validate_csv_rows(spark, tables_dir):
+    """Rules that the good rows of the marketplace's and the sellers' CSV files break."""
+    paths = tables.validate_csv_rows(
+        {name: read_table(spark, tables_dir, name) for name in ("order_csv_lines", "seller_csv_lines")},
+        read_table(spark, tables_dir, "column_map"), read_table(spark, tables_dir, "city_tiers"),
+        new_output_dir(spark, "csv-validation"))
+    return spark.read.parquet(paths["broken_rules"]).select("file_name", "line_no", "broken_rule")
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -323,20 +323,18 @@ def approx_monthly_active_customers(df: DataFrame, rsd: float = APPROX_RSD) -> D
     )
 
 
-def approx_cohort_retention(df: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Cohort retention with sketched distinct counts per cohort and offset.
-
-    Rows are first reduced to distinct (customer, month) pairs, a table bounded
-    by customers × months. A customer's cohort is the smallest of its months
-    (a window over that customer's few pairs), and cohort sizes and active
-    counts are HyperLogLog estimates, so no exact distinct state is kept per
-    cohort and month.
+def approx_cohort_retention(df: DataFrame) -> DataFrame:
+    """Cohort retention from distinct (customer, month) pairs, for order tables of any size.
+
+    The pairs are bounded by customers × months. A customer's cohort is the
+    smallest of its months (a window over that customer's few pairs). The pairs
+    are distinct already, so plain counts replace distinct ones.
     """
     kept = kept_orders(df).where(F.col("Order_Date").isNotNull())
     pairs = kept.select("Customer_ID", month_index(F.col("Order_Date")).alias("m")).distinct()
     with_cohort = pairs.withColumn("cohort", F.min("m").over(Window.partitionBy("Customer_ID")))
     counts = with_cohort.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_number")) \
-        .agg(F.approx_count_distinct("Customer_ID", rsd).alias("active_customers"))
+        .agg(F.count("Customer_ID").alias("active_customers"))
     size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(
         Window.partitionBy("cohort"))
     return (

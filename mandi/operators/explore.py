@@ -167,13 +167,18 @@ FROM g ORDER BY City_Tier
 """
 
 
+def _varies(x):
+    """Whether a column holds two different values; exact, unlike a deviation merged from parts."""
+    return F.min(x) < F.max(x)
+
+
 def _pearson(x: str, y: str):
     """Pearson correlation that is NULL (not an error) for fewer than two rows or a constant side."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xv = F.when(both, F.col(x).cast("double"))
     yv = F.when(both, F.col(y).cast("double"))
     denom = F.stddev_samp(xv) * F.stddev_samp(yv)
-    return F.try_divide(F.covar_samp(xv, yv), F.nullif(denom, F.lit(0.0)))
+    return F.when(_varies(xv) & _varies(yv), F.try_divide(F.covar_samp(xv, yv), F.nullif(denom, F.lit(0.0))))
 
 
 def delivery_rating_corr(df: DataFrame) -> DataFrame:
@@ -294,7 +299,7 @@ def exploratory_summary(df: DataFrame) -> DataFrame:
         F.count(F.when(fest, F.col("Discount_Percent"))).alias("n_fest"),
         F.sum(F.when(~fest, F.col("Discount_Percent"))).alias("reg_disc"),
         F.count(F.when(~fest, F.col("Discount_Percent"))).alias("n_reg"),
-        F.covar_samp(xv, yv).alias("cov"),
+        F.when(_varies(xv) & _varies(yv), F.covar_samp(xv, yv)).alias("cov"),
         (F.stddev_samp(xv) * F.stddev_samp(yv)).alias("sd"),
         F.sum(rating_at(1)).alias("r1"), F.count(rating_at(1)).alias("n1"),
         F.sum(rating_at(8)).alias("r8"), F.count(rating_at(8)).alias("n8"),

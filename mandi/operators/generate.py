@@ -39,8 +39,8 @@ DELIVERY_SIGMA = 1.5
 RATING_MEAN = 4.4
 RATING_SLOPE = 0.15
 RATING_SIGMA = 0.6
-MAX_DISCOUNT = 60.0
 FIRST_ORDER_NUMBER = 100000
+ROWS_PER_TASK = 1_000_000
 
 
 def uniform(seed: int, tag: str, row: Column) -> Column:
@@ -113,7 +113,7 @@ def generate_orders(spark: SparkSession, n: int, catalog: DataFrame, cities: Dat
     rates, delivery times around each tier's baseline and ratings that fall
     with late delivery.
     """
-    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    parts = partitions or max(spark.sparkContext.defaultParallelism, n // ROWS_PER_TASK + 1)
     row = F.col("id")
 
     def u(tag: str) -> Column:
@@ -154,16 +154,15 @@ def generate_orders(spark: SparkSession, n: int, catalog: DataFrame, cities: Dat
     quantity = _pick(list(QUANTITY_WEIGHTS), u("quantity")).cast("int")
     festive = F.month("Order_Date").isin(*FESTIVE_MONTHS)
     discount = u("discount") * 15 + F.when(festive, F.lit(5.0) + u("festive") * 20).otherwise(0.0)
-    discount = F.round(F.least(discount, F.lit(MAX_DISCOUNT)), 1)
+    discount = F.round(discount, 1)
     payment = _pick(list(PAYMENT_WEIGHTS), u("payment"))
     baseline = F.element_at(F.create_map(*[x for k, v in TIER_BASELINE_DAYS.items()
                                            for x in (F.lit(k), F.lit(v))]),
                             F.col("_city.City_Tier"))
     delivery = F.greatest(
         F.lit(1),
-        (baseline + normal(seed, "delivery", row) * DELIVERY_SIGMA).cast("int")
-        + F.when(F.col("Payment_Mode") == "Cash on Delivery",
-                 F.floor(u("cod") * 2).cast("int")).otherwise(0))
+        (baseline + normal(seed, "delivery", row) * DELIVERY_SIGMA).cast("int"),
+    ) + F.when(F.col("Payment_Mode") == "Cash on Delivery", F.floor(u("cod") * 2).cast("int")).otherwise(0)
     typed = picked.select(
         "*",
         price.cast("decimal(18,2)").alias("Unit_Price"),

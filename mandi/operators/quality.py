@@ -26,8 +26,9 @@ def expected_sales_amount() -> F.Column:
     return F.round(gross * (F.lit(100) - F.col("Discount_Percent")) / F.lit(100), 2)
 
 
-def validate_orders(orders: DataFrame, city_tiers: DataFrame) -> DataFrame:
-    """One row per stored row and rule it breaks: Order_ID, ingested_at, broken_rule.
+def validate_orders(orders: DataFrame, city_tiers: DataFrame,
+                    keys: tuple[str, ...] = ("Order_ID", "ingested_at")) -> DataFrame:
+    """One row per order row and rule it breaks: the ``keys`` columns and broken_rule.
 
     The city lookup is a left join on the exact City text; Spark broadcasts
     the lookup side when its measured size is under the broadcast threshold.
@@ -62,7 +63,7 @@ def validate_orders(orders: DataFrame, city_tiers: DataFrame) -> DataFrame:
         F.when(missing, F.lit(RULE_MISSING)),
     )
     return joined.select(
-        "Order_ID", "ingested_at",
+        *keys,
         F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("broken_rule"))
 
 
@@ -126,14 +127,16 @@ def landing_delay_profile(records: DataFrame) -> DataFrame:
     far back a stream must accept late records. share_pct is the band's share
     of that landing month's records, rounded half away from zero to 2 decimals.
     """
-    delay = F.datediff(F.to_date(F.col("ingested_at")), F.col("Order_Date"))
+    # Whole days since 1970 in UTC, whatever the session's time zone.
+    landed = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    delay = F.datediff(landed, F.col("Order_Date"))
     band = F.when(F.col("Order_Date").isNull(), F.lit("no order date")).when(
         delay < 0, F.lit("before order date"))
     for lo, hi, label in DELAY_BANDS:
         cond = delay >= lo if hi is None else delay.between(lo, hi)
         band = band.when(cond, F.lit(label))
     grouped = records.groupBy(
-        F.date_format(F.col("ingested_at"), "yyyy-MM").alias("landing_month"),
+        F.date_format(landed, "yyyy-MM").alias("landing_month"),
         band.alias("delay_band"),
     ).agg(F.count(F.lit(1)).alias("records"))
     total = F.sum("records").over(Window.partitionBy("landing_month"))

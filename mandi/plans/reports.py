@@ -77,7 +77,7 @@ def write_reports(orders: DataFrame, reports: dict[str, Report], out_dir: str) -
             rows.append((name, "ok", _written_rows(spark, path), None))
         except Exception as exc:  # one failing report must not stop the others
             delete_path(spark, path)
-            rows.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:4000]))
+            rows.append((name, "failed", None, str(exc)))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 

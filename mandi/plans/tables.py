@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mandi.operators.quality import latest_order_versions
+from mandi.operators.quality import latest_order_versions, validate_orders
 from mandi.session import list_dirs
 from mandi.sources import csv_lines
 from mandi.sources.files import is_committed, read_orders_csv, write_orders_csv, write_table
@@ -30,6 +31,27 @@ def ingest_csv_lines(lines: DataFrame, column_map: DataFrame, out_dir: str) -> d
     return paths
 
 
+def validate_csv_rows(sources: dict[str, DataFrame], column_map: DataFrame, city_tiers: DataFrame,
+                      out_dir: str) -> dict[str, str]:
+    """Check the good rows of several sets of CSV files against the order table's rules.
+
+    ``sources`` maps a name to the lines of one set of files; equal file names
+    in two sets are two files. Writes one row per good line and rule it breaks
+    (``source, file_name, line_no, broken_rule``) and a summary with the number
+    of such lines per file and rule. Returns the two table paths.
+    """
+    found = None
+    for source, lines in sources.items():
+        rows = csv_lines.load_orders_csv(lines, column_map)
+        broken = validate_orders(rows, city_tiers, keys=("file_name", "line_no")).withColumn("source", F.lit(source))
+        found = broken if found is None else found.unionByName(broken)
+    paths = {name: f"{out_dir}/{name}" for name in ("broken_rules", "summary")}
+    write_table(found.select("source", "file_name", "line_no", "broken_rule"), paths["broken_rules"])
+    written = found.sparkSession.read.parquet(paths["broken_rules"])
+    write_table(written.groupBy("source", "file_name", "broken_rule").agg(F.count("*").alias("lines")), paths["summary"])
+    return paths
+
+
 def _version_name(n: int) -> str:
     return f"version={n:08d}"
 

@@ -56,15 +56,6 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's filesystem layer."""
     jvm = spark.sparkContext._jvm
@@ -83,14 +74,6 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst`` through Hadoop's filesystem layer."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    return s.getFileSystem(conf).rename(s, jvm.org.apache.hadoop.fs.Path(dst))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -114,49 +97,13 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files below ``path`` (Hadoop's content summary)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return int(hpath.getFileSystem(conf).getContentSummary(hpath).getLength())
-
-
-def size_shuffles(spark: SparkSession, table_bytes: int,
-                  shuffle_partition_bytes: int = 512 * 1024 * 1024,
-                  scan_partition_bytes: int = 256 * 1024 * 1024,
-                  expansion: float = 1.5, max_partitions: int = 100_000) -> int:
-    """Size shuffles and scan splits for a table of ``table_bytes`` on disk.
-
-    A shuffle that moves the whole table (a sort for export, the window of
-    the current-order merge) then gets partitions of about
-    ``shuffle_partition_bytes`` after an in-memory ``expansion``; the count is
-    a multiple of the cluster's parallelism, at least one wave and at most
-    ``max_partitions``. Grouped reports shuffle far less after partial
-    aggregation, and AQE coalesces their small partitions and splits skewed
-    ones at run time, so this only fixes the starting point. Returns the count.
-    """
-    slots = max(1, spark.sparkContext.defaultParallelism)
-    wanted = int(table_bytes * expansion // shuffle_partition_bytes) + 1
-    parts = min(max_partitions, max(slots, -(-wanted // slots) * slots))
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(scan_partition_bytes))
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    return parts
-
-
 __all__ = [
-    "input_bytes",
-    "size_shuffles",
     "delete_path",
     "ensure_checkpoint_dir",
     "list_dirs",
-    "local_path",
     "materialize",
     "new_output_dir",
     "path_exists",
-    "rename_path",
     "shared_dir",
     "write_marker",
 ]

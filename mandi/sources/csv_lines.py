@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from mandi.schema import ORDER_FIELDS
 
 # A comma is a separator when an even number of quotes follows it on the line.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The repeats are possessive, so a line may hold any number of quotes.
+_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 REASON_HEADER = "unknown_header"
 REASON_COUNT = "field_count"
@@ -34,7 +35,7 @@ REASON_VALUE = "bad_value"
 
 def clean_line(line: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_raw(line: Column) -> Column:
@@ -107,13 +108,18 @@ def conform_headers(lines: DataFrame, column_map: DataFrame) -> DataFrame:
 
 
 def file_layouts(lines: DataFrame, column_map: DataFrame) -> DataFrame:
-    """One row per file with a header: usable, field count and column → position map."""
+    """One row per file with a header: usable, field count and column → position map.
+
+    A file that is not usable may name a column twice, so its keys are the
+    positions themselves.
+    """
     conformed = conform_headers(lines, column_map)
     return conformed.groupBy("file_name").agg(
         F.min("usable").alias("usable"),
         F.count(F.lit(1)).alias("n_fields"),
         F.map_from_entries(F.collect_list(F.struct(
-            F.coalesce(F.col("column_name"), F.concat(F.lit("?"), F.col("header"))),
+            F.when(F.col("usable"), F.col("column_name"))
+            .otherwise(F.concat(F.lit("?"), F.col("header_position"))),
             F.col("header_position")))).alias("positions"),
     )
 
@@ -130,7 +136,7 @@ def _parse(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
         value = F.when(field.rlike(_INTEGER), field.try_cast("int"))
         return F.when(~empty, value), empty | value.isNotNull()
     if isinstance(dtype, T.DecimalType):
-        frac = F.length(F.regexp_extract(field, r"\.([0-9]*)$", 1))
+        frac = F.length(F.regexp_extract(field, r"\.([0-9]*)\z", 1))
         fits = field.rlike(_NUMBER) & (frac <= dtype.scale)
         value = F.when(fits, field.try_cast(dtype))
         return F.when(~empty, value), empty | value.isNotNull()

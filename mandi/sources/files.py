@@ -39,12 +39,12 @@ _EMPTY = "\u0000"
 def write_orders_csv(orders: DataFrame, path: str) -> None:
     """Write the 18 order columns as headed CSV sorted by Order_Date (NULL dates last).
 
-    The global sort range-partitions the rows by date, so part files hold
-    consecutive date ranges and are written in parallel; no index column is
-    added.
+    The global sort range-partitions the rows by date and then by a hash of the
+    row, so part files hold consecutive date ranges, one busy day spreads over
+    several of them, and all are written in parallel; no index column is added.
     """
     (orders.select(*ORDER_COLUMNS)
-     .orderBy(F.col("Order_Date").asc_nulls_last())
+     .orderBy(F.col("Order_Date").asc_nulls_last(), F.xxhash64(*ORDER_COLUMNS))
      .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
@@ -66,9 +66,10 @@ def write_table(df: DataFrame, path: str, sort_by: str | None = None) -> None:
     """Write ``df`` as Parquet at ``path`` and mark it committed.
 
     With ``sort_by`` the rows are range-partitioned and sorted by that column,
-    so row-group statistics let later scans skip by it.
+    so row-group statistics let later scans skip by it. A hash of the row comes
+    second and spreads one frequent value over several tasks.
     """
-    out = df.orderBy(F.col(sort_by).asc_nulls_last()) if sort_by else df
+    out = df.orderBy(F.col(sort_by).asc_nulls_last(), F.xxhash64(*df.columns)) if sort_by else df
     out.write.mode("overwrite").parquet(path)
     write_marker(df.sparkSession, f"{path.rstrip('/')}/{COMMIT_MARKER}", uuid.uuid4().hex)
 

@@ -28,12 +28,16 @@ def read_orders(spark: SparkSession, source: str, format: str = "parquet",
 
     ``format="table"`` reads a catalog table named ``source``; otherwise
     ``source`` is a path (or a JDBC table when ``format="jdbc"`` and the
-    options carry the URL).
+    options carry the URL). An Order_Date stored as ISO text becomes a date.
     """
     if format == "table":
-        return spark.table(source)
-    reader = spark.read.format(format).options(**options)
-    return reader.load() if format == "jdbc" else reader.load(source)
+        orders = spark.table(source)
+    else:
+        reader = spark.read.format(format).options(**options)
+        orders = reader.load() if format == "jdbc" else reader.load(source)
+    if dict(orders.dtypes).get("Order_Date") == "string":
+        orders = orders.withColumn("Order_Date", F.to_date("Order_Date", "yyyy-MM-dd"))
+    return orders
 
 
 def conform(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:

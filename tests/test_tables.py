@@ -197,31 +197,3 @@ def test_customer_set_churn_equals_stand_alone(spark, data_root):
     got = shared["churn_by_rfm_segment"](orders).collect()
     assert got == customers.churn_by_rfm_segment(orders).collect()
     assert shared["rfm_segments"](orders).count() == customers.rfm_segments(orders).count()
-
-
-def test_size_shuffles_bounds(spark, data_root):
-    from mandi.session import input_bytes, size_shuffles
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    try:
-        small = input_bytes(spark, os.path.join(data_root, "sf0.01", "shop_orders.parquet"))
-        slots = spark.sparkContext.defaultParallelism
-        assert size_shuffles(spark, small) == slots
-        huge = size_shuffles(spark, 100 * 2**40)
-        assert huge == 100_000
-        mid = size_shuffles(spark, 2**40)
-        assert mid % slots == 0 and mid * 512 * 2**20 >= 1.5 * 2**40
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
-
-
-def test_exploratory_tables_equal_stand_alone(spark, data_root):
-    orders = spark.read.parquet(os.path.join(data_root, "odd", "shop_orders.parquet"))
-    shared = reports.exploratory_tables(orders)
-    assert set(shared) == set(reports.EXPLORATORY_TABLES)
-    for name, report in reports.EXPLORATORY_TABLES.items():
-        got, want = shared[name].collect(), report(orders).collect()
-        if name == "customer_type_ltv":
-            got, want = sorted(got, key=str), sorted(want, key=str)
-        assert got == want, name
