@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandi.operators.quality import latest_order_versions, validate_orders
-from mandi.session import list_dirs
+from mandi.session import list_dirs, materialize
 from mandi.sources import csv_lines
 from mandi.sources.files import is_committed, read_orders_csv, write_orders_csv, write_table
 
@@ -20,8 +20,6 @@ def ingest_csv_lines(lines: DataFrame, column_map: DataFrame, out_dir: str) -> d
     The parsed lines are checkpointed so the two outputs come from one parse.
     Returns the two table paths.
     """
-    from mandi.session import materialize
-
     parsed = materialize(csv_lines.parse_lines(lines, csv_lines.file_layouts(lines, column_map)))
     good = parsed.where("_keep").drop("_keep", "reason", "line")
     bad = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason")
@@ -42,7 +40,7 @@ def validate_csv_rows(sources: dict[str, DataFrame], column_map: DataFrame, city
     """
     found = None
     for source, lines in sources.items():
-        rows = csv_lines.load_orders_csv(lines, column_map)
+        rows = materialize(csv_lines.load_orders_csv(lines, column_map))  # parsed once, and a plan of its own
         broken = validate_orders(rows, city_tiers, keys=("file_name", "line_no")).withColumn("source", F.lit(source))
         found = broken if found is None else found.unionByName(broken)
     paths = {name: f"{out_dir}/{name}" for name in ("broken_rules", "summary")}
