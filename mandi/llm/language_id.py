@@ -28,7 +28,7 @@ CUT = 32  # longer words are scored in parts of this many bytes
 SAMPLE_DOCS = 400  # labelled documents per language, at most
 SAMPLE_WORDS = 20_000  # their most frequent words per language, at most
 ROUNDS = 4
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 
 
@@ -96,9 +96,9 @@ class Model:
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """Natural log probability of each word in each language; words have at most ``CUT`` bytes."""
         out = np.zeros((len(words), len(self.languages)))
-        for at in range(0, len(words), 20_000):
-            lattice = Lattice.of(words.slice(at, 20_000), self.keys)
-            out[at: at + 20_000] = np.log(lattice.forward(self.chance)[np.arange(len(lattice.size)), lattice.size])
+        for at in range(0, len(words), 10_000):
+            lattice = Lattice.of(words.slice(at, 10_000), self.keys)
+            out[at: at + 10_000] = np.log(lattice.forward(self.chance)[np.arange(len(lattice.size)), lattice.size])
         return out
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -164,6 +164,8 @@ def identify(docs: DataFrame, model: Model, with_text: bool = True) -> DataFrame
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if with_text:  # it travels once, inside the row
+                batch = pa.record_batch([batch["row"], pc.struct_field(batch["row"], "text")], names=["row", "text"])
             for part in text_slices(batch, "text", SLICE_BYTES):
                 names, scores = (model.predict(part["text"]) if model.languages
                                  else ([UNKNOWN] * part.num_rows, np.zeros(part.num_rows)))
@@ -171,6 +173,6 @@ def identify(docs: DataFrame, model: Model, with_text: bool = True) -> DataFrame
                                       names=["row", "lang_pred", "score"])
 
     kept = [c for c in docs.columns if c != "text" or with_text]
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), "text")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), *([] if with_text else ["text"]))
     return rows.mapInArrow(label, T.StructType([
         rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))

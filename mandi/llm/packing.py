@@ -25,7 +25,7 @@ from mandi.llm.words import text_slices
 
 WINDOW = 2048
 END = 1
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
            "sequence_id bigint, offset bigint")
 
@@ -107,7 +107,9 @@ def _tokenizer(path: str) -> tuple:
     tokenizer.encode_special_tokens = True
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A few at a time: the library's result objects are far larger than the ids.
+        ids = [x.ids for at in range(0, len(texts), 10_000)
+               for x in tokenizer.encode_batch_fast(texts[at: at + 10_000], add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     return tokenizer, KnownPieces(encode)

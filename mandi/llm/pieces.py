@@ -24,7 +24,7 @@ class KnownPieces:
     ``encode`` returns the ids of all given strings in a row, and how many each has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 600_000) -> None:
         self.encode, self.most = encode, most
         self._clear()
 
