@@ -93,7 +93,9 @@ def pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
             size = found.end - found.start
             place = np.cumsum(size + 1) - size - 1
             tidy = np.full(size.sum() + len(size), 32, dtype=np.uint8)
-            tidy[np.arange(size.sum()) + np.repeat(np.arange(len(size)), size)] = gather(found.data, found.start, found.end)
+            inside = np.ones(len(tidy), dtype=bool)
+            inside[place + size] = False
+            tidy[inside] = gather(found.data, found.start, found.end)
             lengths = place[z] + size[z] + 1 - place[a]
             text = gather(tidy, place[a], place[a] + lengths)
             stops = np.cumsum(lengths)

@@ -157,10 +157,17 @@ def whole_windows(words: Words, length: int) -> np.ndarray:
 
 
 def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The bytes of several spans, one after another."""
+    """The bytes of several spans, one after another; built in parts, as the index is larger than the bytes."""
     size = end - start
-    shift = start - (np.cumsum(size) - size)
-    return data[np.arange(size.sum()) + np.repeat(shift, size)]
+    place = np.concatenate(([0], np.cumsum(size)))
+    out, at = np.empty(place[-1], dtype=np.uint8), 0
+    while at < len(size):
+        to = max(at + 1, int(np.searchsorted(place, place[at] + 1_000_000, side="right")) - 1)
+        shift = np.repeat(start[at:to] - place[at:to], size[at:to])
+        shift += np.arange(place[at], place[to])
+        out[place[at]: place[to]] = data[shift]
+        at = to
+    return out
 
 
 def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
