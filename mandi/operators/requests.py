@@ -273,15 +273,13 @@ class Prepared:
         combos = combos.withColumn("_first", first).withColumn("_last", last)
         group = ["request_id"]
         if by_month:
-            lo, hi = self.bounds
-            epoch = F.lit(EPOCH).cast("date")
+            hi = self.bounds[1]
             last_dated = F.least(F.col("_last"), F.lit(hi))
-            start = F.trunc(F.date_add(epoch, F.col("_first")), "month")
-            stop = F.trunc(F.date_add(epoch, last_dated), "month")
-            months = F.when(last_dated >= F.col("_first"),
-                            F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
+            # Only months with orders: one stray date must not add the months up to it.
+            month = F.trunc(F.date_add(F.lit(EPOCH).cast("date"), F.col("_day")), "month")
+            present = self.cells.where(F.col("_day").isNotNull()).agg(F.collect_set(month)).scalar()
             combos = (
-                combos.withColumn("_month", F.explode(months))
+                combos.withColumn("_months", present).withColumn("_month", F.explode("_months"))
                 .withColumn("_first", F.greatest(F.col("_first"), _day_index(F.col("_month"))))
                 .withColumn("_last", F.least(last_dated, _day_index(F.last_day(F.col("_month")))))
                 .withColumn("Month", F.date_format("_month", "yyyy-MM"))

@@ -34,7 +34,7 @@ from mandi.operators import requests as requests_ops
 from mandi.operators.quality import latest_order_versions
 from mandi.plans.tables import current_version
 from mandi.schema import CSV_LINES_SCHEMA, LANDED_SCHEMA, ORDER_COLUMNS
-from mandi.session import list_dirs
+from mandi.session import delete_path, list_dirs
 from mandi.sources import csv_lines
 from mandi.sources.files import is_committed, write_table
 
@@ -52,6 +52,25 @@ def _version_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/version={batch_id:08d}"
 
 
+class Versions:
+    """Writes table versions and removes those of this run that newer ones replace.
+
+    The newest ``keep`` stay, so a reader that has just picked one can finish.
+    Versions that an earlier run left are never touched.
+    """
+
+    def __init__(self, table_dir: str, keep: int = 3) -> None:
+        self.table_dir, self.keep = table_dir, keep
+        self.written: list[str] = []
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        path = _version_path(self.table_dir, batch_id)
+        write_table(rows, path)
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            delete_path(rows.sparkSession, self.written.pop(0))
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest committed version of a table kept by these jobs, or None."""
     path = current_version(spark, table_dir)
@@ -73,9 +92,10 @@ def run_aggregate(stream: DataFrame, keys: list[Column], measures: list[Column],
     """Keep ``finish(aggregate)`` current in ``table_dir`` as records stream in."""
     grouped = stream.groupBy(*keys) if keys else stream.groupBy()
     aggregated = grouped.agg(*measures)
+    versions = Versions(table_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(finish(batch), _version_path(table_dir, batch_id))
+        versions.write(finish(batch), batch_id)
 
     return _run(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch),
                 checkpoint_dir, available_now)
@@ -134,10 +154,10 @@ def stream_request_kpis(stream: DataFrame, requests: DataFrame, table_dir: str,
     :mod:`mandi.operators.requests` and writes them as a new table version.
     """
     cells = requests_ops.base_cells(stream, [], requests_ops.kpi_measures())
+    versions = Versions(table_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(requests_ops.kpis_from_cells(batch, requests),
-                    _version_path(table_dir, batch_id))
+        versions.write(requests_ops.kpis_from_cells(batch, requests), batch_id)
 
     return _run(cells.writeStream.outputMode("complete").foreachBatch(write_batch),
                 checkpoint_dir, available_now)
@@ -158,19 +178,26 @@ def stream_current_orders(stream: DataFrame, table_dir: str, checkpoint_dir: str
     and the deltas since are merged by :func:`latest_order_versions` into a
     new base. Readers use :func:`read_current_orders`, which applies the
     deltas newer than the base; since the merge is idempotent, a replayed
-    batch or a late older record changes nothing.
+    batch or a late older record changes nothing. After each merge, the
+    folders of this run that the base before it already covers are removed.
     """
     spark = stream.sparkSession
     root = table_dir.rstrip("/")
+    current: list[str] = []  # written since the last merge
+    covered: list[str] = []  # held by the last merge's base, maybe still being read
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         delta = f"{root}/{DELTA}/batch={batch_id:08d}"
         if not is_committed(spark, delta):
             write_table(batch.dropDuplicates(), delta)
+            current.append(delta)
         if (batch_id + 1) % compact_every == 0:
             base = f"{root}/{BASE}/version={batch_id:08d}"
             if not is_committed(spark, base):
                 write_table(read_current_orders(spark, root, up_to=batch_id), base)
+                for path in covered:
+                    delete_path(spark, path)
+                covered[:], current[:] = current, [base]
 
     return _run(stream.writeStream.foreachBatch(merge_batch), checkpoint_dir, available_now)
 
@@ -237,6 +264,7 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
     """
     spark = lines.sparkSession
     root = out_dir.rstrip("/")
+    pending = Versions(f"{root}/{PENDING}")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         done = f"{root}/{QUARANTINE}/batch={batch_id:08d}"
@@ -252,12 +280,15 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
         known = layouts.select("file_name")
         ready = waiting.join(known, "file_name", "left_semi")
         held = waiting.join(known, "file_name", "left_anti")
-        write_table(held, _version_path(f"{root}/{PENDING}", batch_id))
-        parsed = csv_lines.parse_lines(ready, layouts)
-        write_table(parsed.where("_keep").select(*ORDER_COLUMNS, "file_name", "line_no"),
-                    f"{root}/{GOOD_ROWS}/batch={batch_id:08d}")
-        write_table(parsed.where("reason IS NOT NULL")
-                    .select("file_name", "line_no", "line", "reason"), done)
+        pending.write(held, batch_id)
+        parsed = csv_lines.parse_lines(ready, layouts).persist()
+        try:
+            write_table(parsed.where("_keep").select(*ORDER_COLUMNS, "file_name", "line_no"),
+                        f"{root}/{GOOD_ROWS}/batch={batch_id:08d}")
+            write_table(parsed.where("reason IS NOT NULL")
+                        .select("file_name", "line_no", "line", "reason"), done)
+        finally:
+            parsed.unpersist()
 
     return _run(lines.writeStream.foreachBatch(ingest_batch), checkpoint_dir, available_now)
 

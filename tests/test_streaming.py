@@ -126,3 +126,16 @@ def test_request_kpis_follow_the_stream(spark, workdir):
     got = S.read_current(spark, table).collect()
     want = requests_ops.filtered_kpis_per_request(everything, reqs).collect()
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_many_batches_leave_few_folders(spark, workdir):
+    landing, rows = os.path.join(workdir, "landing-many"), [r for part in batches(spark) for r in part]
+    for _ in range(8):
+        land(spark, landing, rows)
+    S.stream_monthly_revenue(S.landing_stream(spark, landing), os.path.join(workdir, "many"), os.path.join(workdir, "many-ckpt"))
+    assert len([d for d in os.listdir(os.path.join(workdir, "many")) if d.startswith("version=")]) == 3
+    table = os.path.join(workdir, "many-current")
+    S.stream_current_orders(S.landing_stream(spark, landing), table, os.path.join(workdir, "many-current-ckpt"), compact_every=2)
+    assert [len(os.listdir(os.path.join(table, kind))) for kind in (S.BASE, S.DELTA)] == [2, 2]
+    want = quality.latest_order_versions(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()
+    assert sorted(S.read_current_orders(spark, table).collect(), key=str) == sorted(want, key=str)
