@@ -27,20 +27,23 @@ from mandi.llm.words import text_slices
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SLICE_BYTES = 8_000_000
-WORDS_AT_ONCE = 100_000
+WORDS_AT_ONCE = 50_000
 
-# ``best`` packs the least rank, its leftmost place and the next place into one number.
+# Places count through all words, so one sort finds every neighbour. ``best`` packs the least
+# rank and its leftmost place into one number; ``gone`` is the place that this merge removes.
 MERGE_SQL = """
 WITH RECURSIVE state(step, word, place, id) AS (
   SELECT 0, word, place, id FROM symbols
   UNION ALL
-  SELECT step + 1, word, place, CASE WHEN place = (best >> 23) & 8388607 THEN best >> 46 ELSE id END
-  FROM (SELECT step, word, place, id,
-               min((merges.merged << 46) | (place << 23) | next_place) OVER (PARTITION BY word) AS best
-        FROM (SELECT *, lead(id) OVER follows AS next, lead(place) OVER follows AS next_place
-              FROM state WINDOW follows AS (PARTITION BY word ORDER BY place)) AS pairs
-        LEFT JOIN merges ON merges.a = pairs.id AND merges.b = pairs.next)
-  WHERE best IS NOT NULL AND place <> best & 8388607
+  SELECT step + 1, state.word, place, CASE WHEN place = best & 4294967295 THEN best >> 32 ELSE id END
+  FROM state JOIN (
+    SELECT word, min((merged << 32) | place) AS best, arg_min(next_place, (merged << 32) | place) AS gone
+    FROM (SELECT word, place, (id << 32) | lead(id) OVER follows AS pair,
+                 lead(place) OVER follows AS next_place, lead(word) OVER follows AS next_word
+          FROM state WINDOW follows AS (ORDER BY place)) AS pairs
+    JOIN merges USING (pair) WHERE word = next_word GROUP BY word
+  ) AS chosen ON chosen.word = state.word
+  WHERE place <> gone
 )
 SELECT word, list(id ORDER BY place) AS ids FROM state
 WHERE (word, step) IN (SELECT (word, max(step)) FROM state GROUP BY word)
@@ -63,7 +66,7 @@ class ByteBPE:
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._table("merge_rows", dict(zip(("a", "b", "merged"), np.array(merges).T, strict=True)))
-        self.db.execute("CREATE TABLE merges AS FROM merge_rows")
+        self.db.execute("CREATE TABLE merges AS SELECT (a << 32) | b AS pair, merged FROM merge_rows")
         # One character for each byte, since tokens may end inside a character.
         self.db.register("vocabulary_rows", pa.table({"id": pa.array(ranks.values(), pa.int32()),
                                                       "bytes": [t.decode("latin-1") for t in ranks]}))
@@ -83,7 +86,7 @@ class ByteBPE:
             size = np.fromiter(map(len, raw), np.int64, len(raw))
             self._table("symbols", {
                 "word": np.repeat(np.arange(len(raw), dtype=np.int32), size),
-                "place": np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size),
+                "place": np.arange(size.sum()),
                 "id": self.single[np.frombuffer(b"".join(raw), dtype=np.uint8)]})
             ids = self.db.sql(MERGE_SQL).to_arrow_table()["ids"].combine_chunks()
             out.append((ids.flatten().to_numpy(), ids.value_lengths().to_numpy()))
