@@ -26,8 +26,8 @@ from mandi.llm.words import text_slices
 # The published split pattern of the rank files, with white space as Unicode defines it.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-SLICE_BYTES = 8_000_000
-WORDS_AT_ONCE = 50_000
+SLICE_BYTES = 2_000_000
+WORDS_AT_ONCE = 20_000
 
 # Places count through all words, so one sort finds every neighbour. ``best`` packs the least
 # rank and its leftmost place into one number; ``gone`` is the place that this merge removes.
@@ -122,29 +122,39 @@ def _codec(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, "text", SLICE_BYTES):
+            ids, first = _codec(ranks).encode(part["text"])
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.record_batch([part["doc_id"], lists], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            yield pa.record_batch([part["doc_id"], part["ids"], pa.array(_codec(ranks).decode(part["ids"]), pa.binary())],
+                                  names=["doc_id", "ids", "bytes"])
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every whole text, by the rank file at ``ranks``.
 
     The file must lie where every executor can open it. Null and empty texts
     have no ids. Rows keep their doc_id, null or repeated; other columns are ignored.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text", SLICE_BYTES):
-                ids, first = _codec(ranks).encode(part["text"])
-                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.record_batch([part["doc_id"], lists], names=["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: _encoded(batches, ranks), "doc_id bigint, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``bytes``, the decoded bytes of ``ids``, to ``doc_id`` and ``ids``; no ids give no bytes."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                yield pa.record_batch([part["doc_id"], part["ids"], pa.array(_codec(ranks).decode(part["ids"]), pa.binary())],
-                                      names=["doc_id", "ids", "bytes"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, bytes binary")
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, ranks), "doc_id bigint, ids array<int>, bytes binary")
+
+
+def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents`` in the same tasks, which hold one codec instead of two."""
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, ranks), ranks), "doc_id bigint, ids array<int>, bytes binary")

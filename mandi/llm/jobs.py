@@ -47,8 +47,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the multilingual ranks and decode it again; needs TOKENIZER_DIR."""
-    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.round_trip(read_table(spark, tables_dir, "documents"), _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -218,8 +218,10 @@ def test_byte_bpe(docs, texts, spark):
     odd = ["".join(RANDOM.choices(" \n\t\x1c\x85　ab'sé1!", k=12)) for _ in range(200)]
     more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id bigint, text string")
     want = texts | {1000 + i: t for i, t in enumerate(odd)}
-    coded = byte_bpe.encode_documents(docs.select("doc_id", "text").union(more), path)
-    for row in byte_bpe.decode_documents(coded, path).collect():
+    both = docs.select("doc_id", "text").union(more)
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(both, path), path).collect()
+    assert sorted(decoded, key=str) == sorted(byte_bpe.round_trip(both, path).collect(), key=str)
+    for row in decoded:
         assert row.ids == library.encode_ordinary(want[row.doc_id] or "")
         assert bytes(row.bytes) == (want[row.doc_id] or "").encode()
 
