@@ -28,8 +28,13 @@ def _as_before(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no learned language is recognised: those without text or letters."""
+    """Drop documents without text or letters, for which no language can be recognised.
+
+    If no document has a ``lang`` to learn from, all others stay all the same.
+    """
     model = language_id.fit(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mandi.llm import (
     byte_bpe,
     language_id,
@@ -159,6 +160,13 @@ def test_language_id(spark):
     assert {r.lang_pred for r in none} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "Ünï 12", None), (3, "12 ?!", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_segmentations_are_summed():
     keys = np.sort(np.array([int.from_bytes(p, "little") for p in (b"a", b"b", b"ab")], dtype=np.uint64))
     model = language_id.Model(["x"], keys, np.array([[0.5], [0.2], [0.3]]))  # a, b, ab
