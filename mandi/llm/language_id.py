@@ -124,17 +124,33 @@ class Model:
                 np.where(any_letter, share, 0.0))
 
 
+def _sample(docs: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of the ``SAMPLE_DOCS`` different texts of least hash in each language.
+
+    A hash's level is the number of bits in its distance from the least one,
+    so each level has about twice the texts of the one before. Only the lowest
+    levels that hold enough texts are ranked: about twice the sample at most,
+    however many documents there are.
+    """
+    texts = docs.select("lang", "text", F.xxhash64("text").alias("at"))
+    level = F.length(F.bin(F.col("at").bitwiseXOR(F.lit(-2**63))))
+    different = texts.select("lang", "at").distinct().withColumn("level", level)
+    below = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+    levels = different.groupBy("lang", "level").count().withColumn("below", below).where(F.col("below") < SAMPLE_DOCS)
+    pick = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
+    picked = (different.join(F.broadcast(levels.select("lang", "level")), ["lang", "level"])
+              .withColumn("pick", pick).where(F.col("pick") <= SAMPLE_DOCS).select("lang", "at"))
+    return texts.join(F.broadcast(picked), ["lang", "at"]).groupBy("lang", "at").agg(F.min("text").alias("text"))
+
+
 def fit(docs: DataFrame, ranks: str, learn: Column) -> Model:
     """Fit piece probabilities to the ``text`` and ``lang`` of documents where ``learn`` holds.
 
-    Learns from at most ``SAMPLE_DOCS`` documents per language, picked by a
-    hash of the text, and their ``SAMPLE_WORDS`` most frequent words.
+    Learns from at most ``SAMPLE_DOCS`` different texts per language, those of
+    least hash, and their ``SAMPLE_WORDS`` most frequent words.
     ``ranks`` is the rank file whose tokens are the pieces.
     """
-    pick = F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))
-    sample = (docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-              .select("lang", "text", F.xxhash64("text").alias("at")).withColumn("pick", pick)
-              .where(F.col("pick") <= SAMPLE_DOCS))
+    sample = _sample(docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()))
     words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
     often = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counted = (sample.select("lang", F.explode(words).alias("word"))

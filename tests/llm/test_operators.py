@@ -160,6 +160,21 @@ def test_language_id(spark):
     assert {r.lang_pred for r in none} == {"und"}
 
 
+def test_language_sample_has_no_copies(spark, monkeypatch):
+    """Many copies of each text count once, and the least hashes are taken."""
+    monkeypatch.setattr(language_id, "SAMPLE_DOCS", 20)
+    rows = [(lang, f"{lang} {i}") for lang in ("aa", "bb") for i in range(100)] + [("cc", "few")]
+    docs = spark.createDataFrame(rows * 30, "lang string, text string")
+    hashed = docs.distinct().select("lang", "text", F.xxhash64("text").alias("at")).collect()
+    want = [(r.lang, r.text) for lang in ("aa", "bb", "cc")
+            for r in sorted((r for r in hashed if r.lang == lang), key=lambda r: r.at)[:20]]
+    got = [(r.lang, r.text) for r in language_id._sample(docs).select("lang", "text").collect()]
+    assert sorted(got) == sorted(want)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    copied, single = (language_id.fit(d, ranks, F.lit(True)).chance for d in (docs, docs.distinct()))
+    assert np.array_equal(copied, single)
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "plain words", None), (2, "Ünï 12", None), (3, "12 ?!", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
