@@ -196,6 +196,9 @@ def test_personal_data(spark):
         "card 4111 1111 1111 1111 not 4111 1111 1111 1112": "card:5:24",
         "é +1 (984) 555-5227 and +12": "phone:2:19",
         "IBAN GB82 WEST 1234 5698 7654 32": "iban:5:32",
+        "DE89370400440532013000 EUR 500": "iban:0:22",
+        "GB82 WEST 1234 5698 7654 32 BIC WESTGB2L": "iban:0:27",
+        "NO93 8601 1117 947 100 or BE68539007547034 NOW": "iban:0:18,iban:26:42",
         "a@b.co_x@c.de": "email:0:6,email:6:13",
         "": "", None: "", "x" * 50_000 + "@" + "a." * 20_000: "",
     }
@@ -203,10 +206,11 @@ def test_personal_data(spark):
         {k: F.lit(v) for k, v in CLASHING.items()})
     found = personal_data.find_personal_data(docs).select("doc_id", personal_data.listed(F.col("personal_data"))).collect()
     want = dict(enumerate(cases.values()))
-    want[8] = "email:0:90000"
+    want[11] = "email:0:90000"
     assert dict(map(tuple, found)) == want
     clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
-    assert clean[0] == "mail [EMAIL] or [EMAIL]." and clean[2].startswith("card [CARD] not 4111") and clean[7] is None
+    assert clean[0] == "mail [EMAIL] or [EMAIL]." and clean[2].startswith("card [CARD] not 4111") and clean[10] is None
+    assert clean[5] == "[IBAN] EUR 500"
 
 
 def test_packing(docs, texts):
