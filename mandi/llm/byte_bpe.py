@@ -3,7 +3,9 @@
 Spark spreads the texts; each task holds the merge table in an embedded
 DuckDB. Distinct words become rows of (word, position, token). A recursive
 query joins neighbouring tokens with the merge table and contracts each word's
-leftmost pair of least rank until nothing merges. Decoding joins ids with the
+leftmost pair of least rank until nothing merges. The query keeps the rows of
+all steps, so words beyond ``LONG_WORD`` bytes take the same merges from a heap,
+in about linear time and memory. Decoding joins ids with the
 vocabulary and concatenates them in order.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import duckdb
 import numpy as np
@@ -28,6 +31,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 SLICE_BYTES = 2_000_000
 WORDS_AT_ONCE = 20_000
+LONG_WORD = 64
+# Most squared bytes of the words in one query: about twice the rows that its steps can make.
+SQUARES_AT_ONCE = 6_000_000
 
 # Places count through all words, so one sort finds every neighbour. ``best`` packs the least
 # rank and its leftmost place into one number; ``gone`` is the place that this merge removes.
@@ -64,9 +70,13 @@ class ByteBPE:
         self.single = np.array([ranks[bytes([i])] for i in range(256)])
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        table = np.array(merges).T
+        pairs = table[0] << 32 | table[1]
+        order = np.argsort(pairs)
+        self.pairs, self.merged = pairs[order], table[2][order]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._table("merge_rows", dict(zip(("a", "b", "merged"), np.array(merges).T, strict=True)))
-        self.db.execute("CREATE TABLE merges AS SELECT (a << 32) | b AS pair, merged FROM merge_rows")
+        self._table("merge_rows", {"pair": pairs, "merged": table[2]})
+        self.db.execute("CREATE TABLE merges AS FROM merge_rows")
         # One character for each byte, since tokens may end inside a character.
         self.db.register("vocabulary_rows", pa.table({"id": pa.array(ranks.values(), pa.int32()),
                                                       "bytes": [t.decode("latin-1") for t in ranks]}))
@@ -79,18 +89,65 @@ class ByteBPE:
         self.db.register(name, pa.table(columns))
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of split words, by the recursive query."""
+        """The ids of split words: short ones by the recursive query, long ones by a heap."""
+        raw = [w.encode() for w in words]
+        size = np.fromiter(map(len, raw), np.int64, len(raw))
+        short, long = np.flatnonzero(size <= LONG_WORD), np.flatnonzero(size > LONG_WORD)
         out = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            raw = [w.encode() for w in words[i: i + WORDS_AT_ONCE]]
-            size = np.fromiter(map(len, raw), np.int64, len(raw))
-            self._table("symbols", {
-                "word": np.repeat(np.arange(len(raw), dtype=np.int32), size),
-                "place": np.arange(size.sum()),
-                "id": self.single[np.frombuffer(b"".join(raw), dtype=np.uint8)]})
-            ids = self.db.sql(MERGE_SQL).to_arrow_table()["ids"].combine_chunks()
-            out.append((ids.flatten().to_numpy(), ids.value_lengths().to_numpy()))
-        return tuple(np.concatenate(x) for x in zip(*out, strict=True))
+        squares, at = np.concatenate(([0], np.cumsum(size[short] ** 2))), 0
+        while at < len(short):
+            to = min(at + WORDS_AT_ONCE, int(np.searchsorted(squares, squares[at] + SQUARES_AT_ONCE, side="right")) - 1)
+            out.append(self._merge_short([raw[i] for i in short[at:to]], size[short[at:to]]))
+            at = to
+        for i in long:
+            ids = self._merge_long(raw[i])
+            out.append((ids, np.array([len(ids)])))
+        ids, count = (np.concatenate(x) for x in zip(*out, strict=True))
+        if not len(long):
+            return ids, count
+        back = np.argsort(np.concatenate((short, long)))
+        return gather_runs(ids, (np.cumsum(count) - count)[back], count[back]), count[back]
+
+    def _merge_short(self, raw: list[bytes], size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self._table("symbols", {
+            "word": np.repeat(np.arange(len(raw), dtype=np.int32), size),
+            "place": np.arange(size.sum()),
+            "id": self.single[np.frombuffer(b"".join(raw), dtype=np.uint8)]})
+        ids = self.db.sql(MERGE_SQL).to_arrow_table()["ids"].combine_chunks()
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+    def _ranks(self, pairs: np.ndarray) -> np.ndarray:
+        """What each pair merges to, or -1."""
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.merged[at], -1)
+
+    def _merge_long(self, raw: bytes) -> np.ndarray:
+        """The ids of one word. The heap holds rank and place of each pair in one number."""
+        start = self.single[np.frombuffer(raw, dtype=np.uint8)]
+        ranks = self._ranks(start[:-1] << 32 | start[1:])
+        open_ = np.flatnonzero(ranks >= 0)
+        heap = np.sort(ranks[open_] << 32 | open_).tolist()
+        ids, merged, end = start.tolist(), [*ranks.tolist(), -1], len(start)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        known: dict[int, int] = {}
+        while heap:
+            rank, place = divmod(heappop(heap), 1 << 32)
+            if merged[place] != rank:  # one of the two has merged otherwise since
+                continue
+            gone = after[place]
+            ids[place], ids[gone], merged[place], merged[gone] = rank, -1, -1, -1
+            after[place] = after[gone]
+            if after[place] < end:
+                before[after[place]] = place
+            for left in (before[place], place):
+                if left >= 0 and after[left] < end:
+                    pair = ids[left] << 32 | ids[after[left]]
+                    if pair not in known:
+                        known[pair] = int(self._ranks(np.array([pair]))[0])
+                    merged[left] = known[pair]
+                    if merged[left] >= 0:
+                        heappush(heap, merged[left] << 32 | left)
+        return np.array([i for i in ids if i >= 0], dtype=np.int64)
 
     def _encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of strings that the split pattern may cut into several words."""

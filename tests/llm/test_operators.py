@@ -243,6 +243,9 @@ def test_byte_bpe(docs, texts, spark):
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     library = tiktoken.Encoding("made-up", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     odd = ["".join(RANDOM.choices(" \n\t\x1c\x85　ab'sé1!", k=12)) for _ in range(200)]
+    # Made-up runs without a break, far longer than any real word.
+    odd += ["".join(RANDOM.choices("abcdeinorst", k=100_000)), "-" * 100_000, "a" + " " * 100_000 + "b", "语言" * 500]
+    odd += ["".join(RANDOM.choices("aehnst", k=k)) for k in range(55, 75)]
     more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id bigint, text string")
     want = texts | {1000 + i: t for i, t in enumerate(odd)}
     both = docs.select("doc_id", "text").union(more)
