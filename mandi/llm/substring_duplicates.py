@@ -6,6 +6,10 @@ equal minimisers. Consecutive windows that share one travel together as one
 packed string to the minimiser's bucket, where sorting finds each window's
 first occurrence.
 
+Very many different windows may share a minimiser, such as those around a
+frequent phrase. So buckets are measured first, and the windows of a heavy one
+are dealt out one by one, by their own fingerprints.
+
 Repeats inside one slice of a task are settled before anything is sent. A
 passage that very many documents share therefore reaches its bucket once per
 slice, not once per document.
@@ -14,6 +18,7 @@ slice, not once per document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mandi.llm.words import find_words, gather, hash_windows, mix, runs, split_words, text_slices, whole_windows
+from mandi.llm.words import Words, find_words, gather, hash_windows, mix, runs, split_words, text_slices, whole_windows
 
 WINDOW = 20
 MER = 3
 BUCKET_BYTES = 6_000_000
+HEAVY = 3  # a bucket of more than so many times its bytes is split
+ALONE = 10  # windows sent one by one take up to so many times the bytes of a run
 _SECOND = 0x9FB21C651E98DF25
 _NO_ID = 2**63 - 1
 _PACKED = "bucket bigint, packed binary, doc_id binary, text_hash binary, start binary, known binary"
@@ -61,8 +68,30 @@ def _least_mers(words: np.ndarray) -> np.ndarray:
     return least
 
 
-def pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Settle repeats within each slice and pack the other windows by bucket."""
+@dataclass
+class Slice:
+    """The different documents of a slice, their words, and for every window its minimiser and whether it is settled."""
+
+    ids: np.ndarray
+    hashes: np.ndarray
+    found: Words
+    words: np.ndarray
+    owner: np.ndarray
+    repeated: np.ndarray
+    open_: np.ndarray
+    key: np.ndarray
+
+    def runs(self, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last word of each run of open windows with one minimiser and one bucket."""
+        key, owner, open_ = self.key, self.owner, self.open_
+        begins = open_ & np.concatenate(([True], ~open_[:-1] | (key[1:] != key[:-1]) | (home[1:] != home[:-1])
+                                         | (owner[1:len(key)] != owner[:len(key) - 1])))
+        ends = open_ & np.concatenate((begins[1:] | ~open_[1:], [True]))
+        return np.flatnonzero(begins), np.flatnonzero(ends) + WINDOW - 1
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
+    """Settle repeats within each slice; slices without a whole window are left out."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             ids = part["doc_id"].fill_null(_NO_ID).to_numpy()
@@ -70,47 +99,71 @@ def pack(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
             order = np.lexsort((hashes, ids))
             ids, hashes = ids[order], hashes[order]
             new = np.concatenate(([True], (np.diff(ids) != 0) | (np.diff(hashes) != 0)))
-            ids, hashes = ids[new], hashes[new]
             found = split_words(part["text"].take(pa.array(order[new])))
             words, valid = found.hashes(), whole_windows(found, WINDOW)
-            if not valid.any():
-                continue
-            owner = found.text_of()
-            repeated = not_first(words, np.arange(len(valid)), valid)
-            a, z = runs(repeated)  # runs stay within a text, whose last words start no whole window
-            known = np.stack((ids[owner[a]], hashes[owner[a]], a - found.first[owner[a]],
-                              z - found.first[owner[a]] + WINDOW - 1), axis=1).ravel()
-            # Windows still open, cut wherever the minimiser changes.
-            key = _least_mers(words)
-            open_ = valid & ~repeated
-            begins = open_ & np.concatenate(([True], ~open_[:-1] | (key[1:] != key[:-1]) | (owner[1:len(key)] != owner[:len(key) - 1])))
-            ends = open_ & np.concatenate((begins[1:] | ~open_[1:], [True]))
-            a, z = np.flatnonzero(begins), np.flatnonzero(ends) + WINDOW - 1
-            bucket = (mix(key[a]) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            a, z, bucket = a[order], z[order], bucket[order]
-            # Words joined by one space, a line feed after each packed run.
-            size = found.end - found.start
-            place = np.cumsum(size + 1) - size - 1
-            tidy = np.full(size.sum() + len(size), 32, dtype=np.uint8)
-            inside = np.ones(len(tidy), dtype=bool)
-            inside[place + size] = False
-            tidy[inside] = gather(found.data, found.start, found.end)
-            lengths = place[z] + size[z] + 1 - place[a]
-            text = gather(tidy, place[a], place[a] + lengths)
-            stops = np.cumsum(lengths)
-            text[stops - 1] = 10
-            cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.array([0])
-            squeeze = zstandard.ZstdCompressor(level=3)
-            offsets = np.concatenate(([0], stops))[cuts]
-            packed = [squeeze.compress(text[s:e].tobytes()) for s, e in zip(offsets[:-1], offsets[1:], strict=True)] or [squeeze.compress(b"")]
-            where = (ids[owner[a]].astype("<i8"), hashes[owner[a]].astype("<i4"), (a - found.first[owner[a]]).astype("<i4"))
-            yield pa.record_batch([
-                pa.array(bucket[cuts[:-1]] if len(cuts) > 1 else [0], pa.int64()), pa.array(packed, pa.binary()),
-                *(pa.array([squeeze.compress(x[s:e].tobytes()) for s, e in zip(cuts[:-1], cuts[1:], strict=True)] or [squeeze.compress(b"")],
-                           pa.binary()) for x in where),
-                pa.array([squeeze.compress(known.tobytes())] + [squeeze.compress(b"")] * (len(packed) - 1), pa.binary()),
-            ], names=["bucket", "packed", "doc_id", "text_hash", "start", "known"])
+            if valid.any():
+                repeated = not_first(words, np.arange(len(valid)), valid)
+                yield Slice(ids[new], hashes[new], found, words, found.text_of(), repeated, valid & ~repeated, _least_mers(words))
+
+
+def _home(key: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(key) % np.uint64(buckets)).astype(np.int64)
+
+
+def measure(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The bytes that each slice would send to each bucket."""
+    for part in _slices(batches):
+        home = _home(part.key, buckets)
+        a, z = part.runs(home)
+        to, at = np.unique(home[a], return_inverse=True)
+        size = np.bincount(at, part.found.end[z] - part.found.start[a] + 1, len(to))
+        yield pa.record_batch([pa.array(to), pa.array(size.astype(np.int64))], names=["bucket", "size"])
+
+
+def pack(batches: Iterator[pa.RecordBatch], buckets: int, heavy: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pack the windows that their slice leaves open by bucket.
+
+    ``heavy`` has a row for each bucket to split, in order: its number, the
+    first of the buckets that replace it and how many they are.
+    """
+    for part in _slices(batches):
+        ids, hashes, found, owner = part.ids, part.hashes, part.found, part.owner
+        a, z = runs(part.repeated)  # runs stay within a text, whose last words start no whole window
+        known = np.stack((ids[owner[a]], hashes[owner[a]], a - found.first[owner[a]],
+                          z - found.first[owner[a]] + WINDOW - 1), axis=1).ravel()
+        home = _home(part.key, buckets)
+        if len(heavy):
+            at = np.minimum(np.searchsorted(heavy[:, 0], home), len(heavy) - 1)
+            split = np.flatnonzero(heavy[at, 0] == home)
+            _, first, count = heavy[at[split]].T
+            own = hash_windows(part.words, WINDOW)[split]
+            home[split] = first + (own % count.astype(np.uint64)).astype(np.int64)
+        a, z = part.runs(home)
+        bucket = home[a]
+        order = np.argsort(bucket, kind="stable")
+        a, z, bucket = a[order], z[order], bucket[order]
+        # Words joined by one space, a line feed after each packed run.
+        size = found.end - found.start
+        place = np.cumsum(size + 1) - size - 1
+        tidy = np.full(size.sum() + len(size), 32, dtype=np.uint8)
+        inside = np.ones(len(tidy), dtype=bool)
+        inside[place + size] = False
+        tidy[inside] = gather(found.data, found.start, found.end)
+        lengths = place[z] + size[z] + 1 - place[a]
+        text = gather(tidy, place[a], place[a] + lengths)
+        stops = np.cumsum(lengths)
+        text[stops - 1] = 10
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.array([0])
+        squeeze = zstandard.ZstdCompressor(level=3)
+        offsets = np.concatenate(([0], stops))[cuts]
+        packed = [squeeze.compress(text[s:e].tobytes()) for s, e in zip(offsets[:-1], offsets[1:], strict=True)] or [squeeze.compress(b"")]
+        where = (ids[owner[a]].astype("<i8"), hashes[owner[a]].astype("<i4"), (a - found.first[owner[a]]).astype("<i4"))
+        yield pa.record_batch([
+            pa.array(bucket[cuts[:-1]] if len(cuts) > 1 else [0], pa.int64()), pa.array(packed, pa.binary()),
+            *(pa.array([squeeze.compress(x[s:e].tobytes()) for s, e in zip(cuts[:-1], cuts[1:], strict=True)] or [squeeze.compress(b"")],
+                       pa.binary()) for x in where),
+            pa.array([squeeze.compress(known.tobytes())] + [squeeze.compress(b"")] * (len(packed) - 1), pa.binary()),
+        ], names=["bucket", "packed", "doc_id", "text_hash", "start", "known"])
 
 
 def settle(table: pa.Table) -> pa.Table:
@@ -136,17 +189,26 @@ def settle(table: pa.Table) -> pa.Table:
     return pa.table({x: pa.array(spans[:, i], pa.int64()) for i, x in enumerate(("doc_id", "text_hash", "start", "end"))})
 
 
+def packed_windows(docs: DataFrame) -> DataFrame:
+    """The windows of all documents, packed by buckets of bounded size."""
+    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").cast("bigint").alias("text_hash"), "text")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = int(3 * total // BUCKET_BYTES) + 1
+    sizes = keyed.mapInArrow(lambda batches: measure(batches, buckets), "bucket bigint, size bigint")
+    large = sizes.groupBy("bucket").agg(F.sum("size").alias("size")).where(F.col("size") > HEAVY * BUCKET_BYTES)
+    found = np.array(large.orderBy("bucket").collect(), dtype=np.int64).reshape(-1, 2)
+    count = found[:, 1] * ALONE // BUCKET_BYTES + 1
+    heavy = np.stack((found[:, 0], buckets + np.cumsum(count) - count, count), axis=1)
+    return keyed.mapInArrow(lambda batches: pack(batches, buckets, heavy), _PACKED)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Word spans ``start`` to ``end`` (exclusive) that earlier windows of the corpus cover.
 
     One row per span, keyed by doc_id (the largest bigint for null) and the
     text's hash; spans of one document may overlap.
     """
-    keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").cast("bigint").alias("text_hash"), "text")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(3 * total // BUCKET_BYTES) + 1
-    packed = keyed.mapInArrow(lambda batches: pack(batches, buckets), _PACKED)
-    return packed.groupBy("bucket").applyInArrow(settle, _SPANS)
+    return packed_windows(docs).groupBy("bucket").applyInArrow(settle, _SPANS)
 
 
 def cut_repeats(docs: DataFrame, tidy: bool = True) -> DataFrame:

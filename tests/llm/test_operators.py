@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -32,6 +33,7 @@ from mandi.llm import (
     web_archives,
 )
 from mandi.llm.elias_fano import Increasing
+from mandi.llm.words import hash_windows, split_words
 
 RANDOM = random.Random(7)
 VOCABULARY = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(1, 9))) for _ in range(400)]
@@ -100,7 +102,9 @@ def test_near_duplicates_in_blocks(docs, texts, monkeypatch):
     assert sorted(map(str, whole)) == sorted(map(str, near_duplicates.near_duplicates(docs, 3, 85).collect()))
 
 
-def test_cut_repeats(docs, texts):
+@pytest.mark.parametrize("heavy", [3, 0])
+def test_cut_repeats(docs, texts, heavy, monkeypatch):
+    monkeypatch.setattr(substring_duplicates, "HEAVY", heavy)  # with 0, every bucket is split
     seen, want = set(), {}
     for i, text in texts.items():
         w = split(text)
@@ -118,6 +122,20 @@ def test_cut_repeats(docs, texts):
     assert all(text == texts[i] for i, text in untouched.items())
 
 
+def test_frequent_phrase_fills_no_bucket(spark, monkeypatch):
+    """Different windows around the phrase that is the minimiser of them all."""
+    monkeypatch.setattr(substring_duplicates, "BUCKET_BYTES", 20_000)
+    phrases = [words(3) for _ in range(3000)]
+    found = split_words(pa.array([" ".join(p) for p in phrases])).hashes()
+    phrase = phrases[int(hash_windows(found, 3)[::3].argmin())]
+    rows = [(i, " ".join(words(18) + phrase + words(18))) for i in range(1000)]
+    packed = substring_duplicates.packed_windows(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    size = Counter()
+    for row in packed:
+        size[row.bucket] += len(zstandard.decompress(row.packed))
+    assert max(size.values()) < 3.5 * 20_000
+
+
 def test_language_model(docs, texts, spark, tmp_path):
     train = docs.where("doc_id % 2 = 0")
     counts = Counter(w for i, t in texts.items() if i % 2 == 0 for w in [*split(t, lower=True), None])
