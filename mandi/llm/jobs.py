@@ -19,6 +19,7 @@ from mandi.llm import nearest_vectors as nearest
 from mandi.llm import substring_duplicates as substrings
 from mandi.llm import personal_data as pii
 from mandi.llm import web_archives as archives
+from mandi.llm.token_counts import token_count
 from mandi.session import new_output_dir
 from mandi.sources.tables import read_table
 
@@ -97,3 +98,11 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(5) == 1, F.lit(False))
     scored = language_model.score_texts(docs, docs.where(~held_out), new_output_dir(spark, "language-model"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every document's tokens and mark those over 1024; needs TOKENIZER_DIR."""
+    size = token_count("text", _tokenizer_file("byte_bpe_50k.json"))
+    docs = read_table(spark, tables_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), size.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
