@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandi.llm import byte_bpe, language_id, language_model, packing
+from mandi.llm import byte_bpe, language_id, language_model, packing, phrases
 from mandi.llm import near_duplicates as near
 from mandi.llm import near_vectors as linked
 from mandi.llm import nearest_vectors as nearest
@@ -106,3 +106,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), size.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank each language's phrases of two to five words by how strongly their words attract each other."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
