@@ -28,6 +28,7 @@ from mandi.session import materialize
 
 SLICE_BYTES = 16_000_000
 BUCKET_BYTES = 16_000_000  # of text whose pairs one task adds up, about
+PARTS = 256
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _ENDS = np.zeros(256, dtype=bool)  # characters that end a piece: . , ; : ! ? and line ends
@@ -226,7 +227,10 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, most: int
     cut = cut.join(words.withColumnRenamed("words", "n"), "lang").withColumn("score", F.expr(
         "(1000 * cast(a as decimal(19, 0)) * cast(n as decimal(19, 0))) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"))
     least_cut = cut.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (least_cut.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    # A language's phrases are ranked in parts first, so one task sees no more than each part's best.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    best = (least_cut.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+            .withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= most))
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= most)
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
