@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandi.operators import customers, explore, generate, quality, requests, sales, views
+from mandi.operators import customers, explore, forecast, generate, quality, requests, sales, views
 from mandi.plans import reports, tables
 from mandi.session import new_output_dir
 from mandi.sources import csv_lines
@@ -412,4 +412,14 @@ def validate_csv_rows(spark, tables_dir):
     return spark.read.parquet(paths["broken_rules"]).select("file_name", "line_no", "broken_rule")
 
 
+def clean_orders(spark, tables_dir):
+    """Clean all landed records into a new order table and return it."""
+    return tables.write_clean_orders(_orders(spark, tables_dir), read_table(spark, tables_dir, "city_tiers"),
+                                     new_output_dir(spark, "clean-orders"))
+
+
+def forecast_revenue(spark, tables_dir):
+    return forecast.forecast_revenue(_orders(spark, tables_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

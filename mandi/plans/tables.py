@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandi.operators.cleaning import clean_orders
 from mandi.operators.quality import latest_order_versions, validate_orders
 from mandi.session import list_dirs, materialize
 from mandi.sources import csv_lines
@@ -84,6 +85,12 @@ def upsert_current_orders(spark: SparkSession, table_dir: str, records: DataFram
     return path
 
 
+def write_clean_orders(records: DataFrame, city_tiers: DataFrame, path: str) -> DataFrame:
+    """Write the cleaned order table, sorted by Order_Date, and return it as written."""
+    write_table(clean_orders(records, city_tiers), path, sort_by="Order_Date")
+    return records.sparkSession.read.parquet(path)
+
+
 def export_orders_csv(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the exchange CSV and return it read back with the order schema."""
     write_orders_csv(orders, out_dir)
