@@ -92,6 +92,10 @@ def rfm_segments(spark, tables_dir):
     return customers.rfm_segments(_orders(spark, tables_dir))
 
 
+def rfm_segment_moves(spark, tables_dir):
+    return customers.rfm_segment_moves(_orders(spark, tables_dir))
+
+
 def mom_growth(spark, tables_dir):
     return customers.mom_growth(_orders(spark, tables_dir))
 

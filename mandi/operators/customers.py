@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mandi.functions.dates import month_index, month_key, month_key_from_index
 from mandi.functions.exact import exact_ratio, money, sql_ratio
 from mandi.functions.measures import kept_orders
-from mandi.operators.ranking import global_ntile
+from mandi.operators.ranking import ascending_tile, global_ntile
 from mandi.session import materialize
 
 CHURN_DAYS = 90
@@ -98,23 +98,25 @@ def _rfm_finish(scored: DataFrame) -> DataFrame:
     )
 
 
+def rfm_scores(df: DataFrame, as_of=None) -> DataFrame:
+    """:func:`rfm_segments` in no particular order."""
+    base = materialize(rfm_measures(df, as_of))
+    recent = ascending_tile(base, ["recency_days", "frequency", "monetary", "Customer_ID"], 5)
+    return _rfm_finish(base.withColumns({
+        "r_score": F.lit(6) - recent,
+        "f_score": ascending_tile(base, ["frequency", "monetary", "Customer_ID"], 5),
+        "m_score": ascending_tile(base, ["monetary", "Customer_ID"], 5)}))
+
+
 def rfm_segments(df: DataFrame, as_of=None) -> DataFrame:
     """Recency, frequency and monetary quintile scores, their total and a named segment.
 
     Ties inside a measure are broken by the following measures and finally by
     Customer_ID, so every customer has one position under each ordering.
-    Materialises the per-customer table and the three rankings (eager).
+    Materialises the per-customer table (eager); the quintiles are found from
+    its key ranges, without a ranked copy.
     """
-    base = materialize(rfm_measures(df, as_of))
-    asc = lambda c: F.col(c).asc_nulls_first()
-    ranked = global_ntile(
-        base, [asc("recency_days"), asc("frequency"), asc("monetary"), asc("Customer_ID")],
-        5, "_r")
-    ranked = global_ntile(ranked, [asc("frequency"), asc("monetary"), asc("Customer_ID")],
-                          5, "f_score")
-    ranked = global_ntile(ranked, [asc("monetary"), asc("Customer_ID")], 5, "m_score")
-    ranked = ranked.withColumn("r_score", (F.lit(6) - F.col("_r")).cast("int"))
-    return _rfm_finish(ranked).orderBy(F.col("rfm_total").desc(), F.col("Customer_ID"))
+    return rfm_scores(df, as_of).orderBy(F.col("rfm_total").desc(), F.col("Customer_ID"))
 
 
 _RFM_BASE_SQL = """
@@ -139,6 +141,37 @@ rfm AS (SELECT Customer_ID, recency_days, frequency, monetary, r_score, f_score,
 RFM_SEGMENTS_SQL = _RFM_BASE_SQL + "SELECT * FROM rfm ORDER BY rfm_total DESC, Customer_ID"
 
 
+def rfm_segment_moves(df: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """How many customers moved from each RFM segment to each other one over the last ``days`` days.
+
+    Customers are scored over all orders, and over those placed at least
+    ``days`` days before the latest order date, each time as of that table's
+    own latest date. ``previous_segment`` is NULL for customers won since.
+    ``pct_of_previous`` is their share of all customers who were in that
+    segment before.
+    """
+    earlier = df.where(F.datediff(as_of_date(df), F.col("Order_Date")) >= days)
+    before = rfm_scores(earlier).select("Customer_ID", F.col("segment").alias("previous_segment"))
+    moves = (rfm_scores(df).join(before, "Customer_ID", "left")
+             .groupBy("previous_segment", "segment").agg(F.count("*").alias("customers")))
+    total = F.sum("customers").over(Window.partitionBy("previous_segment"))
+    return moves.withColumn("pct_of_previous", exact_ratio(F.col("customers"), total, 1, 0, 0, 100)).orderBy(
+        F.col("previous_segment").asc_nulls_first(), "segment")
+
+
+_EARLIER_SQL = """(SELECT * FROM shop_orders WHERE Order_Date <= (SELECT max(Order_Date) FROM shop_orders) - 90)"""
+RFM_SEGMENT_MOVES_SQL = f"""
+WITH m AS (
+  SELECT b.segment AS previous_segment, a.segment, count(*)::BIGINT AS customers
+  FROM ({_RFM_BASE_SQL} SELECT Customer_ID, segment FROM rfm) a
+  LEFT JOIN ({_RFM_BASE_SQL.replace("FROM shop_orders", f"FROM {_EARLIER_SQL} earlier")}
+             SELECT Customer_ID, segment FROM rfm) b USING (Customer_ID)
+  GROUP BY 1, 2)
+SELECT *, {sql_ratio('customers', 'sum(customers) OVER (PARTITION BY previous_segment)', 1, 0, 0, 100)} AS pct_of_previous
+FROM m
+"""
+
+
 def churn_by_rfm_segment(df: DataFrame, days: int = CHURN_DAYS, as_of=None,
                          rfm: DataFrame | None = None) -> DataFrame:
     """Churn rate (recency strictly over ``days``) within each RFM segment."""

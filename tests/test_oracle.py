@@ -23,6 +23,7 @@ CASES = [
     (jobs.festive_lift, sales.FESTIVE_LIFT_SQL),
     (jobs.cohort_retention, customers.COHORT_RETENTION_SQL),
     (jobs.rfm_segments, customers.RFM_SEGMENTS_SQL),
+    (jobs.rfm_segment_moves, customers.RFM_SEGMENT_MOVES_SQL),
     (jobs.mom_growth, customers.MOM_GROWTH_SQL),
     (jobs.churn_by_rfm_segment, customers.CHURN_BY_RFM_SEGMENT_SQL),
     (jobs.spend_pareto, customers.SPEND_PARETO_SQL),
