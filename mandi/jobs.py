@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mandi.operators import customers, explore, forecast, generate, quality, requests, sales, views
-from mandi.plans import reports, tables
+from mandi.plans import onboarding, reports, tables
 from mandi.session import new_output_dir
 from mandi.sources import csv_lines
 from mandi.sources import sql as order_sql
@@ -407,15 +407,27 @@ def read_orders(spark, tables_dir):
     return read_stored_orders(spark, f"{tables_dir}/shop_orders.parquet")
 
 
+def _csv_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The marketplace's own export files and those of single sellers."""
+    return {name: read_table(spark, tables_dir, name) for name in ("order_csv_lines", "seller_csv_lines")}
+
+
 def validate_csv_rows(spark, tables_dir):
     """Rules that the good rows of the marketplace's and the sellers' CSV files break."""
     paths = tables.validate_csv_rows(
-        {name: read_table(spark, tables_dir, name) for name in ("order_csv_lines", "seller_csv_lines")},
-        read_table(spark, tables_dir, "column_map"), read_table(spark, tables_dir, "city_tiers"),
+        _csv_sources(spark, tables_dir), _column_map(spark, tables_dir), read_table(spark, tables_dir, "city_tiers"),
         new_output_dir(spark, "csv-validation"))
     return spark.read.parquet(paths["broken_rules"]).select("file_name", "line_no", "broken_rule")
 
 
+def onboard_csv_exports(spark, tables_dir):
+    """Take all CSV files through ingest, checks and reports in a new folder; return the account of each file."""
+    files = onboarding.onboard_csv_exports(
+        _csv_sources(spark, tables_dir), _column_map(spark, tables_dir), read_table(spark, tables_dir, "city_tiers"),
+        new_output_dir(spark, "onboarding"))
+    return files.drop("source")
+
+
 def clean_orders(spark, tables_dir):
     """Clean all landed records into a new order table and return it."""
     return tables.write_clean_orders(_orders(spark, tables_dir), read_table(spark, tables_dir, "city_tiers"),

@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from mandi.schema import ORDER_FIELDS
 
-# A comma is a separator when an even number of quotes follows it on the line.
-# The repeats are possessive, so a line may hold any number of quotes.
-_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# A field and the comma before it: text and quoted parts in turn, then perhaps a quote that never closes.
+# The repeats are possessive, so each character is looked at once, whatever the line holds.
+_FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^",]*+)?)'
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -41,11 +41,11 @@ def clean_line(line: Column) -> Column:
 def split_raw(line: Column) -> Column:
     """Fields of a CSV line, split at commas outside double quotes, still quoted.
 
-    Lines without any quote (nearly all) take a plain split; only quoted
-    lines pay for the look-ahead that skips commas inside quotes.
+    Lines without any quote (nearly all) take a plain split. Others are read
+    from left to right, in time proportional to their length.
     """
-    return F.when(line.contains('"'), F.split(line, _SPLIT, -1)).otherwise(
-        F.split(line, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -150,8 +150,8 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     ``reason`` (NULL for good lines and for lines that appear nowhere).
     """
     text = clean_line(F.col("line"))
-    joined = lines.join(layouts, "file_name", "left")
-    fields = split_raw(text)
+    joined = lines.join(layouts, "file_name", "left").withColumn("_fields", split_raw(text))
+    fields = F.col("_fields")
     # First pick each column's text once (unquoting only the fields used);
     # the typed values and checks below then read these columns instead of
     # repeating the split and lookup.

@@ -33,7 +33,6 @@ CSV_OPTIONS = {
 }
 
 COMMIT_MARKER = "_COMMITTED"
-_EMPTY = "\u0000"
 
 
 def write_orders_csv(orders: DataFrame, path: str) -> None:
@@ -52,12 +51,14 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exchange-format CSV with the explicit order schema; malformed input fails the read."""
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
     # The reader turns both an empty field and a quoted empty field into the
-    # null text, so the quoted one is read as a NUL marker first and turned
-    # back into an empty string here; an empty field stays NULL.
-    raw = (spark.read.schema(ORDER_SCHEMA).options(**options).option("emptyValue", _EMPTY)
+    # null text, so the quoted one is read as a marker first and turned back
+    # into an empty string here; an empty field stays NULL. The marker is new
+    # for each read, so no stored text can equal it.
+    empty = uuid.uuid4().hex
+    raw = (spark.read.schema(ORDER_SCHEMA).options(**options).option("emptyValue", empty)
            .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
     return raw.select(*[
-        F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in ORDER_SCHEMA.fields])
 

@@ -40,16 +40,22 @@ def read_orders(spark: SparkSession, source: str, format: str = "parquet",
     return orders
 
 
-def conform(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+def conform(df: DataFrame, mapping: dict[str, str] | None = None, failed: str = "null") -> DataFrame:
     """Rename and cast a foreign order table to the 18 order columns, in order.
 
     A column is matched to an order column by ``mapping`` (its name → order
     column name) or by equal names ignoring case. Matched columns are cast to
-    the order type with ``try_cast`` (values that do not convert become NULL);
-    order columns with no match are added as NULL. Columns that match nothing
-    are dropped. Landing columns (``ingested_at``, ``source_file``) are kept
-    when present.
+    the order type; order columns with no match are added as NULL. Columns
+    that match nothing are dropped. Landing columns (``ingested_at``,
+    ``source_file``) are kept when present.
+
+    ``failed`` says what happens to a value that doesn't convert. With
+    ``null`` it becomes NULL. With ``report`` it does too, and a last column
+    ``failed_columns`` lists the order columns whose value was lost in that
+    row. With ``refuse`` reading the row raises an error.
     """
+    if failed not in ("null", "report", "refuse"):
+        raise ValueError(f"failed must be null, report or refuse, not {failed!r}")
     wanted = {name.lower(): (name, dtype) for name, dtype in ORDER_FIELDS + LANDING_FIELDS}
     lookup = {k.lower(): v for k, v in (mapping or {}).items()}
     source_of: dict[str, str] = {}
@@ -57,12 +63,18 @@ def conform(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
         target = lookup.get(column.lower(), column)
         if target.lower() in wanted:
             source_of.setdefault(wanted[target.lower()][0], column)
-    out = []
-    for name, dtype in ORDER_FIELDS:
+    out, lost = [], []
+    for name, dtype in ORDER_FIELDS + LANDING_FIELDS:
         if name in source_of:
-            out.append(F.col(f"`{source_of[name]}`").try_cast(dtype).alias(name))
-        else:
+            stored = F.col(f"`{source_of[name]}`")
+            value = stored.try_cast(dtype)
+            missed = stored.isNotNull() & value.isNull()
+            lost.append(F.when(missed, F.lit(name)))
+            if failed == "refuse":
+                value = F.when(missed, F.raise_error(F.concat(F.lit(f"{name} does not convert: "), stored.cast("string")))).otherwise(value)
+            out.append(value.cast(dtype).alias(name))
+        elif (name, dtype) in ORDER_FIELDS:
             out.append(F.lit(None).cast(dtype).alias(name))
-    out += [F.col(f"`{source_of[name]}`").try_cast(dtype).alias(name)
-            for name, dtype in LANDING_FIELDS if name in source_of]
+    if failed == "report":
+        out.append((F.array_compact(F.array(*lost)) if lost else F.array().cast("array<string>")).alias("failed_columns"))
     return df.select(*out)

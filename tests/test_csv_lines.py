@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import time
 from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mandi.schema import CSV_LINES_SCHEMA, ORDER_FIELDS
 from mandi.sources import csv_lines
@@ -197,3 +199,14 @@ def test_headers_match_plain_resolution(spark, data_root, folder):
         want += [(f, i + 1, h, c, usable) for i, (h, c) in enumerate(zip(names, cols))]
     got = [tuple(r) for r in csv_lines.conform_headers(lines, cmap).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("line, fields", [
+    ('a,"' + "," * 100_000 + '",b', 3), ('"' * 200_000 + ",x", 2), (",".join(['"a""b"'] * 50_000), 50_000)], ids=["commas", "quotes", "fields"])
+def test_long_quoted_lines_take_linear_time(spark, line, fields):
+    """A split that looks ahead from every comma would take minutes here."""
+    lines = spark.createDataFrame([(line,)], "line string")
+    start = time.monotonic()
+    (found,) = lines.select(csv_lines.split_fields(F.col("line"))).first()
+    assert found == split_line(line) and len(found) == fields
+    assert time.monotonic() - start < 10

@@ -15,6 +15,7 @@ from mandi.operators.quality import latest_order_versions
 from mandi.plans import reports, tables
 from mandi.schema import LANDED_SCHEMA, ORDER_COLUMNS
 from mandi.sources.files import is_committed, read_orders_csv, write_orders_csv
+from mandi.sources.tables import conform
 
 
 def record(oid, at, returned=0, city="Alpha"):
@@ -95,7 +96,6 @@ def test_csv_export_round_trip(spark, workdir):
 
 def test_conform_foreign_table(spark):
     from mandi.schema import ORDER_SCHEMA
-    from mandi.sources.tables import conform
     # A made-up partner extract with other names, text numbers and a column too many.
     df = spark.createDataFrame(
         [("O1", "2022-01-05", "3", "12.50", "x")],
@@ -208,3 +208,24 @@ def test_exploratory_tables_equal_stand_alone(spark, data_root):
         if name == "customer_type_ltv":
             got, want = sorted(got, key=str), sorted(want, key=str)
         assert got == want, name
+
+
+def test_values_that_do_not_convert(spark):
+    """Made-up foreign rows with text in a date and a number too large for its column."""
+    rows = [("O1", "2023-01-05", "3", "x"), ("O2", "soon", "99999999999", "y"), (None, None, None, None)]
+    foreign = spark.createDataFrame(rows, "id string, Order_Date string, QUANTITY string, failed_columns string")
+    got = conform(foreign, {"id": "Order_ID"}, failed="report").select("Order_ID", "Quantity", "failed_columns").collect()
+    assert [tuple(r) for r in got] == [("O1", 3, []), ("O2", None, ["Order_Date", "Quantity"]), (None, None, [])]
+    assert conform(foreign, {"id": "Order_ID"}, failed="refuse").where("Order_ID = 'O1'").count() == 1
+    with pytest.raises(Exception, match="Order_Date does not convert: soon"):
+        conform(foreign, {"id": "Order_ID"}, failed="refuse").collect()
+    with pytest.raises(ValueError, match="null, report or refuse"):
+        conform(foreign, failed="ignore")
+
+
+def test_odd_texts_survive_the_csv_round_trip(spark, workdir):
+    """NULL, empty text, one NUL character, quotes and line ends, each in its own order."""
+    texts = [None, "", "\x00", '""', '"', ",", "\n", " x ", "\\"]
+    rows = spark.createDataFrame([(f"O{i}", t) for i, t in enumerate(texts)], "Order_ID string, City string")
+    write_orders_csv(conform(rows), workdir)
+    assert {r.Order_ID: r.City for r in read_orders_csv(spark, workdir).collect()} == {f"O{i}": t for i, t in enumerate(texts)}
