@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandi.operators import customers, explore, forecast, generate, quality, requests, sales, views
+from mandi.operators import activity, customers, explore, forecast, generate, quality, requests, sales, views
 from mandi.plans import onboarding, reports, tables
 from mandi.session import new_output_dir
 from mandi.sources import csv_lines
@@ -428,6 +428,13 @@ def onboard_csv_exports(spark, tables_dir):
     return files.drop("source")
 
 
+def rolling_active_customers(spark, tables_dir):
+    """Write the summary of activity gaps to a new folder and count each day's active customers from it."""
+    path = new_output_dir(spark, "activity-gaps")
+    write_table(activity.activity_gaps(_orders(spark, tables_dir)), path)
+    return activity.rolling_active_customers(spark.read.parquet(path))
+
+
 def clean_orders(spark, tables_dir):
     """Clean all landed records into a new order table and return it."""
     return tables.write_clean_orders(_orders(spark, tables_dir), read_table(spark, tables_dir, "city_tiers"),
