@@ -435,6 +435,11 @@ def rolling_active_customers(spark, tables_dir):
     return activity.rolling_active_customers(spark.read.parquet(path))
 
 
+def customer_order_history(spark, tables_dir):
+    """Store all kept orders by customer in a new folder, each placed in its buyer's history."""
+    return tables.write_customer_history(_orders(spark, tables_dir), new_output_dir(spark, "customer-history"))
+
+
 def clean_orders(spark, tables_dir):
     """Clean all landed records into a new order table and return it."""
     return tables.write_clean_orders(_orders(spark, tables_dir), read_table(spark, tables_dir, "city_tiers"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandi.operators.cleaning import clean_orders
+from mandi.operators.history import customer_order_history
 from mandi.operators.quality import latest_order_versions, validate_orders
 from mandi.session import list_dirs, materialize
 from mandi.sources import csv_lines
@@ -91,6 +92,17 @@ def write_clean_orders(records: DataFrame, city_tiers: DataFrame, path: str) ->
     return records.sparkSession.read.parquet(path)
 
 
+def write_customer_history(records: DataFrame, path: str) -> DataFrame:
+    """Write every order with its place in its customer's history, sorted by customer; return it as written.
+
+    Files hold consecutive customers, so reading one customer skips all other
+    files and row groups by their statistics. A bulk buyer's orders spread
+    over several files.
+    """
+    write_table(customer_order_history(records), path, sort_by="Customer_ID")
+    return records.sparkSession.read.parquet(path)
+
+
 def export_orders_csv(orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the exchange CSV and return it read back with the order schema."""
     write_orders_csv(orders, out_dir)

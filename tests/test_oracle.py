@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mandi import jobs
-from mandi.operators import activity, customers, explore, quality, requests, sales, views
+from mandi.operators import activity, customers, explore, history, quality, requests, sales, views
 from tests.helpers import _key, assert_same, duck, duck_rows, spark_rows
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     (jobs.rfm_segments, customers.RFM_SEGMENTS_SQL),
     (jobs.rfm_segment_moves, customers.RFM_SEGMENT_MOVES_SQL),
     (jobs.rolling_active_customers, activity.ROLLING_ACTIVE_CUSTOMERS_SQL),
+    (jobs.customer_order_history, history.CUSTOMER_ORDER_HISTORY_SQL),
     (jobs.mom_growth, customers.MOM_GROWTH_SQL),
     (jobs.churn_by_rfm_segment, customers.CHURN_BY_RFM_SEGMENT_SQL),
     (jobs.spend_pareto, customers.SPEND_PARETO_SQL),
