@@ -24,10 +24,12 @@ from mandi.llm.words import buffers, text_slices
 
 UNKNOWN = "und"
 PIECE = 8  # longest piece in bytes
-CUT = 32  # longer words are scored in parts of this many bytes
+CUT = 32  # longer words, such as whole sentences written without spaces, are taken apart
+LEARNED = r".{1,8}"  # parts of longer words to learn from; they have CUT bytes at most
 SAMPLE_DOCS = 400  # labelled documents per language, at most
 SAMPLE_WORDS = 20_000  # their most frequent words per language, at most
 ROUNDS = 4
+BYTES_AT_ONCE = 300_000  # of words summed together
 SLICE_BYTES = 8_000_000
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 
@@ -40,6 +42,46 @@ def vocabulary(ranks: str) -> np.ndarray:
     return np.unique(np.array([int.from_bytes(p, "little") for p in pieces if 0 < len(p) <= PIECE], dtype=np.uint64))
 
 
+def _fitting(words: pa.Array, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Start, end, words and piece numbers of all pieces that fit somewhere, by rising start."""
+    offsets, data = buffers(words)
+    lanes, size = _lanes(data), np.diff(offsets)
+    for start in range(int(size.max(initial=0))):
+        for length in range(1, PIECE + 1):
+            rows = np.flatnonzero(size >= start + length)
+            if not len(rows):
+                break
+            at, known = _find(lanes[offsets[rows] + start], length, keys)
+            yield start, start + length, rows[known], at[known]
+
+
+def _lanes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on, as one number."""
+    return np.ndarray(len(data) + 1, dtype="<u8", buffer=np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+
+
+def _find(lanes: np.ndarray, length: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces made of the first ``length`` bytes, and whether the vocabulary has them."""
+    value = lanes & _KEEP[length]
+    at = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
+    return at, keys[at] == value
+
+
+def free_parts(word: bytes, keys: np.ndarray) -> list[bytes]:
+    """Cut a word wherever no piece of the vocabulary reaches across.
+
+    Every segmentation of the word has a cut there, so its probability is the
+    product of its parts' probabilities.
+    """
+    lanes, change = _lanes(np.frombuffer(word, dtype=np.uint8)), np.zeros(len(word) + 1, dtype=np.int64)
+    for length in range(2, min(PIECE, len(word)) + 1):
+        at = np.flatnonzero(_find(lanes[: len(word) - length + 1], length, keys)[1])
+        change[at + 1] += 1
+        change[at + length] -= 1
+    cuts = np.flatnonzero(np.cumsum(change) == 0).tolist()
+    return [word[a:z] for a, z in zip(cuts, cuts[1:], strict=False)]
+
+
 @dataclass
 class Lattice:
     """Every piece that fits somewhere in a set of words: word, start, end and piece number."""
@@ -49,19 +91,7 @@ class Lattice:
 
     @classmethod
     def of(cls, words: pa.Array, keys: np.ndarray) -> Lattice:
-        offsets, data = buffers(words)
-        lanes = np.ndarray(len(data) + 1, dtype="<u8", buffer=np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
-        size, steps = np.diff(offsets), []
-        for start in range(int(size.max(initial=0))):
-            for length in range(1, PIECE + 1):
-                rows = np.flatnonzero(size >= start + length)
-                if not len(rows):
-                    break
-                value = lanes[offsets[rows] + start] & _KEEP[length]
-                at = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
-                known = keys[at] == value
-                steps.append((start, start + length, rows[known], at[known]))
-        return cls(size, steps)
+        return cls(np.diff(buffers(words)[0]), list(_fitting(words, keys)))
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
         """Per word, position and language: the summed probability of all segmentations up to there."""
@@ -94,13 +124,30 @@ class Model:
     chance: np.ndarray
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Natural log probability of each word in each language; words have at most ``CUT`` bytes."""
-        out = np.zeros((len(words), len(self.languages)))
-        for at in range(0, len(words), 10_000):
-            lattice = Lattice.of(words.slice(at, 10_000), self.keys)
-            out[at: at + 10_000] = np.log(lattice.forward(self.chance)[np.arange(len(lattice.size)), lattice.size])
+        """Natural log probability of each word in each language, over all its segmentations."""
+        size = np.diff(buffers(words)[0])
+        out, order, at = np.zeros((len(words), len(self.languages))), np.argsort(-size, kind="stable"), 0
+        while at < len(words):
+            some = order[at: at + max(1, BYTES_AT_ONCE // max(1, size[order[at]]))]
+            out[some] = self._log_forward(words.take(pa.array(some)), size[some])
+            at += len(some)
         return out
 
+    def _log_forward(self, words: pa.Array, size: np.ndarray) -> np.ndarray:
+        """The forward sums of words of any length, scaled on the way so that they don't vanish."""
+        alpha = np.zeros((len(size), int(size.max(initial=0)) + PIECE + 1, len(self.languages)))
+        alpha[:, 0] = 1
+        scale, scaled = np.zeros((len(size), len(self.languages))), 0
+        for start, end, rows, pieces in _fitting(words, self.keys):
+            if start >= scaled + 2 * PIECE:  # no sum reaches further than one piece ahead
+                largest = alpha[:, start: start + PIECE].max(axis=1)
+                largest[largest == 0] = 1  # the word has ended
+                alpha[:, start: start + PIECE] /= largest[:, None]
+                scale[size >= start] += np.log(largest[size >= start])
+                scaled = start
+            alpha[rows, end] += alpha[rows, start] * self.chance[pieces]
+        return np.log(alpha[np.arange(len(size)), size]) + scale
+
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its posterior probability."""
         words = pc.ascii_split_whitespace(texts.fill_null(""))
@@ -111,10 +158,10 @@ class Model:
         scores = np.zeros((len(letters), len(self.languages)))
         short = np.flatnonzero((sizes > 0) & (sizes <= CUT))
         scores[short] = self.word_scores(letters.take(pa.array(short)))
-        for i in np.flatnonzero(sizes > CUT):
-            raw = letters[int(i)].as_py().encode()
-            parts = pa.array([raw[k: k + CUT] for k in range(0, len(raw), CUT)], pa.binary())
-            scores[i] = self.word_scores(parts).sum(axis=0)
+        long = np.flatnonzero(sizes > CUT)
+        parts = [free_parts(w.encode(), self.keys) for w in letters.take(pa.array(long)).to_pylist()]
+        every = pa.array([p for word in parts for p in word], pa.binary()).dictionary_encode()
+        np.add.at(scores, np.repeat(long, [len(p) for p in parts]), self.word_scores(every.dictionary)[every.indices.to_numpy()])
         codes = coded.indices.to_numpy()
         total = np.stack([np.bincount(owner, scores[codes, k], len(texts)) for k in range(len(self.languages))], axis=1)
         any_letter = np.bincount(owner, sizes[codes] > 0, len(texts)) > 0
@@ -147,14 +194,18 @@ def fit(docs: DataFrame, ranks: str, learn: Column) -> Model:
     """Fit piece probabilities to the ``text`` and ``lang`` of documents where ``learn`` holds.
 
     Learns from at most ``SAMPLE_DOCS`` different texts per language, those of
-    least hash, and their ``SAMPLE_WORDS`` most frequent words.
+    least hash, and their ``SAMPLE_WORDS`` most frequent words. Words of more
+    than ``CUT`` bytes, as in languages written without spaces, count as
+    several of eight letters.
     ``ranks`` is the rank file whose tokens are the pieces.
     """
     sample = _sample(docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()))
     words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+")
     often = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    counted = (sample.select("lang", F.explode(words).alias("word"))
-               .withColumn("word", F.regexp_replace("word", r"[^\p{L}]+", "")).where(F.octet_length("word").between(1, CUT))
+    letters = (sample.select("lang", F.explode(words).alias("word"))
+               .withColumn("word", F.regexp_replace("word", r"[^\p{L}]+", "")).where("word <> ''"))
+    parts = F.when(F.octet_length("word") <= CUT, F.array("word")).otherwise(F.regexp_extract_all("word", F.lit(LEARNED), F.lit(0)))
+    counted = (letters.select("lang", F.explode(parts).alias("word"))
                .groupBy("lang", "word").count().withColumn("often", often).where(F.col("often") <= SAMPLE_WORDS))
     table = counted.select("lang", "word", "count").toArrow()
     keys = vocabulary(ranks)
