@@ -9,13 +9,15 @@ ends with one partly filled window at most.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from mandi.llm.words import text_slices
 
 WINDOW = 2048
 END = 1
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level tokenizers part words
 SLICE_BYTES = 8_000_000
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
            "sequence_id bigint, offset bigint")
@@ -98,6 +101,26 @@ def pack_lengths(lengths: list[int], size: int = WINDOW) -> list[list[tuple[int,
     return [w for w in packed if w]
 
 
+def _ascii_encoder(path: str) -> Callable[[str], list[int]]:
+    """A quicker encoder with the merges of a byte-level tokenizer file.
+
+    It is used for ASCII alone, as the two libraries know different versions
+    of Unicode and may split newer letters differently.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    # A byte is written as its own character if that is visible, else as the next one from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    made = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if any(a >= b for a, b in pairwise(made)):
+        raise ValueError(f"{path}: token ids do not follow the order of the merges")
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte_of for c in token)}
+    encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> tuple:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -105,11 +128,16 @@ def _tokenizer(path: str) -> tuple:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    ascii_ids = _ascii_encoder(path)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [ascii_ids(t) if t.isascii() else None for t in texts]
+        others = [i for i, x in enumerate(ids) if x is None]
         # A few at a time: the library's result objects are far larger than the ids.
-        ids = [x.ids for at in range(0, len(texts), 10_000)
-               for x in tokenizer.encode_batch_fast(texts[at: at + 10_000], add_special_tokens=False)]
+        for at in range(0, len(others), 10_000):
+            some = others[at: at + 10_000]
+            for i, x in zip(some, tokenizer.encode_batch_fast([texts[i] for i in some], add_special_tokens=False), strict=True):
+                ids[i] = x.ids
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     return tokenizer, KnownPieces(encode)
