@@ -3,8 +3,9 @@
 Every row is indexed. Rows are dealt into shards, and each block of queries
 visits each shard in a task of its own. There, all trees share one priority
 queue of branches, ordered by how far the query lies from the splits passed;
-leaves are taken from it until enough candidates are seen, and these are
-ranked exactly. Spark merges the shards' best.
+leaves are taken from it until enough candidates are seen. Single precision
+sorts out the clearly worse ones, and the rest are ranked exactly. Spark
+merges the shards' best.
 """
 
 from __future__ import annotations
@@ -20,51 +21,79 @@ from mandi.llm.vectors import matrix, usable
 
 SHARD = 16_384
 TREES = 8
-LEAF = 64
+LEAF = 256
 
 
 class Forest:
-    """Random-projection trees over the rows of a matrix."""
+    """Random-projection trees over the rows of a matrix, with each leaf's vectors side by side."""
 
     def __init__(self, points: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 5) -> None:
+        self.exact, self.trees = points, trees
         # One more coordinate makes all norms equal, so near directions mean large inner products.
-        norms = (points**2).sum(axis=1)
-        self.points = np.column_stack((points, np.sqrt(np.maximum(0, norms.max() - norms)))).astype(np.float32)
+        scaled = points / np.abs(points).max()
+        norms = (scaled**2).sum(axis=1)
+        self.points = np.column_stack((scaled, np.sqrt(np.maximum(0, norms.max() - norms)))).astype(np.float32)
+        self.slack = 1e-5 * float(norms.max()) ** 0.5  # far beyond the rounding of single precision
         self.random, self.leaf = np.random.default_rng(seed), leaf
         self.normals: list[np.ndarray] = []
-        self.splits: list[tuple] = []  # threshold, below, above; or a leaf's rows alone
+        self.splits: list[tuple] = []  # threshold, below, above; or where a leaf's rows begin and end
+        self.leaves: list[np.ndarray] = []
+        self.held = 0
         self.roots = [self._grow(np.arange(len(points))) for _ in range(trees)]
         self.planes = np.array(self.normals, dtype=np.float32).reshape(len(self.normals), self.points.shape[1])
+        self.rows = np.concatenate(self.leaves)
+        self.packed = self.points[self.rows]
 
     def _grow(self, rows: np.ndarray) -> int:
         node = len(self.splits)
-        self.splits.append((rows,))
+        self.splits.append(())
         self.normals.append(np.zeros(self.points.shape[1], dtype=np.float32))
-        if len(rows) > self.leaf:
-            a, b = self.points[self.random.choice(rows, 2, replace=False)]
-            normal = a - b if np.any(a != b) else self.random.normal(size=len(a)).astype(np.float32)
-            normal /= np.linalg.norm(normal)
-            along = self.points[rows] @ normal
-            order = np.argsort(along, kind="stable")
-            half = len(rows) // 2
-            self.normals[node] = normal
-            self.splits[node] = (float(along[order[half]]), self._grow(rows[order[:half]]), self._grow(rows[order[half:]]))
+        if len(rows) <= self.leaf:
+            self.splits[node] = (self.held, self.held + len(rows))
+            self.leaves.append(rows)
+            self.held += len(rows)
+            return node
+        a, b = self.points[self.random.choice(rows, 2, replace=False)]
+        normal = a - b if np.any(a != b) else self.random.normal(size=len(a)).astype(np.float32)
+        normal /= np.linalg.norm(normal)
+        along = self.points[rows] @ normal
+        order = np.argsort(along, kind="stable")
+        half = len(rows) // 2
+        self.normals[node] = normal
+        self.splits[node] = (float(along[order[half]]), self._grow(rows[order[:half]]), self._grow(rows[order[half:]]))
         return node
 
-    def candidates(self, query: np.ndarray, enough: int) -> np.ndarray:
-        """Rows of the most promising leaves over all trees, at least ``enough`` with repeats."""
-        along = (self.planes @ np.append(query, 0).astype(np.float32)).tolist()
+    def nearest(self, query: np.ndarray, count: int, enough: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows with the largest inner products among the most promising leaves, and these products.
+
+        Leaves are taken over all trees until they hold ``enough`` rows,
+        repeats included. At least ``count`` rows come back if the leaves hold
+        so many, with all that tie with the last of them.
+        """
+        size = np.abs(query).max()
+        short = np.append(query / size, 0).astype(np.float32)
+        along = (self.planes @ short).tolist()
         queue = [(-float("inf"), root) for root in self.roots]
-        seen, total = [], 0
+        spans, total = [], 0
         while queue and total < enough:
             doubt, node = heapq.heappop(queue)
             while len(split := self.splits[node]) == 3:
                 side = along[node] - split[0]
                 heapq.heappush(queue, (max(doubt, abs(side)), split[1] if side >= 0 else split[2]))
                 node = split[2] if side >= 0 else split[1]
-            seen.append(split[0])
-            total += len(split[0])
-        return np.unique(np.concatenate(seen))
+            spans.append(split)
+            total += split[1] - split[0]
+        rough = np.concatenate([self.packed[a:b] @ short for a, b in spans])
+        rows = np.concatenate([self.rows[a:b] for a, b in spans])
+        if len(rough) > (most := count * self.trees):  # a row lies in one leaf of each tree
+            least = np.partition(rough, len(rough) - most)[len(rough) - most]
+            rows = rows[rough >= least - self.slack * np.linalg.norm(short)]
+        rows = np.unique(rows)
+        scores = (self.exact[rows] * query).sum(axis=1)
+        if len(rows) > count:
+            best = scores >= np.partition(scores, len(rows) - count)[len(rows) - count]
+            rows, scores = rows[best], scores[best]
+        return rows, scores
 
 
 def _search(table: pa.Table, count: int, effort: float) -> pa.Table:
@@ -83,11 +112,9 @@ def _search(table: pa.Table, count: int, effort: float) -> pa.Table:
         forest = Forest(points)
         enough = int(TREES * max(effort * len(points), 20 * count))
         for q in np.flatnonzero(is_query):
-            found = forest.candidates(all_points[q], enough)
-            scores = (points[found] * all_points[q]).sum(axis=1)
-            best = np.argpartition(-scores, count)[: count + 1] if len(scores) > count + 1 else np.arange(len(scores))
-            best = np.flatnonzero(scores >= scores[best].min())  # with all ties
-            near = sorted((-scores[i], v) for i in best for v in copies[found[i]].tolist() if v != ids[q])[:count]
+            found, scores = forest.nearest(all_points[q], count + 1, enough)
+            near = sorted((-s, v) for s, i in zip(scores.tolist(), found.tolist(), strict=True)
+                          for v in copies[i].tolist() if v != ids[q])[:count]
             out["query_id"] += [ids[q]] * len(near)
             out["vec_id"] += [v for _, v in near]
             out["score"] += [-s for s, _ in near]
@@ -95,7 +122,7 @@ def _search(table: pa.Table, count: int, effort: float) -> pa.Table:
                      "score": pa.array(out["score"], pa.float64())})
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, effort: float = 0.15) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, effort: float = 0.12) -> DataFrame:
     """The ``count`` rows with the largest inner product for each query row, itself excluded.
 
     Reads ``vec_id`` and ``embedding``; ``is_query`` is a condition on
