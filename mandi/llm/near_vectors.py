@@ -23,6 +23,7 @@ from mandi.session import materialize
 
 BLOCK = 8192
 LEAF = 16
+MOST_TASKS = 100_000
 
 
 @dataclass
@@ -97,6 +98,23 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     return pa.table({c: pa.array([int(r[i]) for r in rows], pa.int64()) for i, c in enumerate(("a", "b", "links"))})
 
 
+def block_pairs(nodes: DataFrame) -> DataFrame:
+    """Deal the distinct vectors of each label and width into blocks, and send every pair of blocks to a group of its own.
+
+    A row travels once for each block that its own meets. The pairs are spread
+    by a given number of partitions: by default Spark would keep a whole label
+    in one task, as the join with the block counts has put it there.
+    """
+    blocks = nodes.groupBy("label", "width").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    pairs = blocks.agg(F.sum(F.expr("blocks * (blocks + 1) div 2"))).first()[0] or 1
+    return (nodes.join(blocks, ["label", "width"])
+            .withColumn("side", F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .withColumn("one", F.least("side", "other")).withColumn("two", F.greatest("side", "other"))
+            .select("label", "width", "one", "two", "side", "node", "copies", "embedding")
+            .repartition(min(2 * pairs, MOST_TASKS), "label", "width", "one", "two"))
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """Link embeddings of equal label whose cosine is ``least`` or more.
 
@@ -113,13 +131,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         F.count("*").alias("copies"), F.min("vec_id").alias("least"), F.min(F.struct("label", "embedding")).alias("at")
     ).select("node", "copies", "least", "at.*").withColumn("width", F.size("embedding"))
     nodes = materialize(nodes)
-    blocks = nodes.groupBy("label", "width").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = (nodes.join(blocks, ["label", "width"])
-             .withColumn("side", F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .withColumn("one", F.least("side", "other")).withColumn("two", F.greatest("side", "other")))
-    links = materialize(dealt.select("label", "width", "one", "two", "side", "node", "copies", "embedding")
-                        .groupBy("label", "width", "one", "two")
+    links = materialize(block_pairs(nodes).groupBy("label", "width", "one", "two")
                         .applyInArrow(lambda t: _compare(t, least), "a bigint, b bigint, links bigint"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     parts = connected_components(links.select("a", "b"))
