@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import math
@@ -311,6 +312,31 @@ def test_nearest_vectors(vectors):
         assert [r.vec_id for r in sorted((r for r in got if r.query_id == query), key=lambda r: r.rank)] == want
 
 
+def test_block_pairs_of_one_label_run_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 20)
+    nodes = spark.range(100).selectExpr("id AS node", "1L AS copies", "1 AS label", "2 AS width", "array(1f, float(id)) AS embedding")
+    placed = near_vectors.block_pairs(nodes).withColumn("task", F.spark_partition_id())
+    tasks = placed.groupBy("one", "two").agg(F.min("task"), F.max("task")).collect()
+    assert len(tasks) == 15 and all(low == high for _, _, low, high in tasks)
+    assert len({low for _, _, low, _ in tasks}) > 5
+
+
+def test_nearest_vectors_beyond_the_search_budget(spark):
+    """A query looks at a part of the rows only, and still finds most of its true neighbours."""
+    points = np.random.default_rng(3).normal(size=(12_000, 32)).astype(np.float32).astype(float)
+    forest, found = nearest_vectors.Forest(points), 0
+    enough = int(nearest_vectors.TREES * 0.12 * len(points))
+    for query in points[:50]:
+        rows, scores = forest.nearest(query, 20, enough)
+        assert np.allclose(scores, points[rows] @ query) and len(rows) == 20
+        found += len(set(rows) & set(np.argsort(-(points @ query))[:20]))
+    assert enough < len(points) and found >= 0.9 * 50 * 20
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id bigint, embedding array<float>")
+    got = nearest_vectors.nearest_vectors(table, F.col("vec_id") % 200 == 0).collect()
+    true = {(q, i) for q in range(0, 12_000, 200) for i in np.argsort(-(points @ points[q]))[:21] if i != q}
+    assert len(got) == len(true) and len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)
+
+
 def test_web_archives(spark, tmp_path):
     """Made-up pages: long copies, short copies, null, and text that looks like a record."""
     long = "<p>é" + "long page " * 200
@@ -325,6 +351,41 @@ def test_web_archives(spark, tmp_path):
         assert i in (1, 2) or bytes(got[i].payload) == raw
 
 
+def test_records_are_read_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "RANGE_BYTES", 2000)
+    table = spark.range(300).selectExpr("id AS page_id", "concat('http://a.example/', id) AS url", "concat('page ', id) AS html")
+    read = web_archives.record_ranges(web_archives.write_archives(table.coalesce(1), str(tmp_path)))
+    assert read.select(F.spark_partition_id()).distinct().count() > 4
+    assert read.agg(F.sum(F.size("offsets"))).first()[0] == 300
+
+
+def test_web_archives_of_other_writers(spark, tmp_path):
+    """A made-up package with two archives, records that no index lists, and a gzipped index."""
+    def record(kind, body, **more):
+        head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:0>", "Content-Length": len(body)} | {k.replace("_", "-"): v for k, v in more.items()}
+        return gzip.compress("\r\n".join(["WARC/1.0", *(f"{k}: {v}" for k, v in head.items())]).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hello</p>\r\n\r\nmore"
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    one = [record("warcinfo", b"software: x"), record("response", page, WARC_Target_URI="http://a.example/", Content_Type="application/http; msgtype=response"),
+           record("request", b"GET / HTTP/1.1\r\n\r\n"), record("revisit", b"", WARC_Target_URI="http://b.example/", WARC_Payload_Digest=f"sha1:{digest}")]
+    two = [record("resource", b"plain\r\n\r\ntext", WARC_Target_URI="urn:text", Content_Type="text/plain")]
+    index = ['!meta 0', 'example,a)/ 2024 {"offset": "%d", "length": "%d", "filename": "one.warc.gz"}' % (len(one[0]), len(one[1])),
+             'example,b)/ 2024 {"offset": %d, "length": %d, "filename": "one.warc.gz"}' % (sum(map(len, one[:3])), len(one[3])),
+             'urn:text 2024 {"offset": 0, "length": %d, "filename": "two.warc.gz"}' % len(two[0])]
+    with zipfile.ZipFile(tmp_path / "made-up.wacz", "w") as out:
+        out.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+        out.writestr("archive/one.warc.gz", b"".join(one))
+        out.writestr("archive/two.warc.gz", b"".join(two))
+        out.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(index).encode()))
+    paths = spark.createDataFrame([(f"file://{tmp_path}/made-up.wacz",)], "path string")
+    got = {r.url: r for r in web_archives.read_archives(paths).collect()}
+    assert {u: (r.record_type, r.page_id, r.payload and bytes(r.payload)) for u, r in got.items()} == {
+        "http://a.example/": ("response", None, b"<p>hello</p>\r\n\r\nmore"), "http://b.example/": ("revisit", None, None),
+        "urn:text": ("resource", None, b"plain\r\n\r\ntext")}
+    assert got["http://b.example/"].payload_digest == hashlib.sha1(b"hello").hexdigest()
+
+
 def test_zip64_directory():
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as out:
