@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -28,7 +29,8 @@ from mandi.llm.words import text_slices
 WINDOW = 2048
 END = 1
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level tokenizers part words
-SLICE_BYTES = 8_000_000
+LATIN = re.compile("[\x00-\x7f\xa1-\u024f]*")  # letters, digits and signs that every version of Unicode classes alike
+SLICE_BYTES = 4_000_000
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
            "sequence_id bigint, offset bigint")
 
@@ -101,11 +103,11 @@ def pack_lengths(lengths: list[int], size: int = WINDOW) -> list[list[tuple[int,
     return [w for w in packed if w]
 
 
-def _ascii_encoder(path: str) -> Callable[[str], list[int]]:
+def _latin_encoder(path: str) -> Callable[[str], list[int]]:
     """A quicker encoder with the merges of a byte-level tokenizer file.
 
-    It is used for ASCII alone, as the two libraries know different versions
-    of Unicode and may split newer letters differently.
+    It is used for ``LATIN`` strings alone, as the two libraries know different
+    versions of Unicode and may split newer letters differently.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)["model"]
@@ -128,10 +130,10 @@ def _tokenizer(path: str) -> tuple:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    ascii_ids = _ascii_encoder(path)
+    latin_ids = _latin_encoder(path)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [ascii_ids(t) if t.isascii() else None for t in texts]
+        ids = [latin_ids(t) if t.isascii() or LATIN.fullmatch(t) else None for t in texts]
         others = [i for i, x in enumerate(ids) if x is None]
         # A few at a time: the library's result objects are far larger than the ids.
         for at in range(0, len(others), 10_000):
@@ -140,7 +142,7 @@ def _tokenizer(path: str) -> tuple:
                 ids[i] = x.ids
         return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
-    return tokenizer, KnownPieces(encode)
+    return tokenizer, KnownPieces(encode, most=300_000)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = WINDOW) -> DataFrame:

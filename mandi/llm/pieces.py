@@ -38,13 +38,14 @@ class KnownPieces:
         if len(self.strings) > self.most:
             self._clear()
         at = pc.index_in(strings, value_set=self.strings)
-        new = strings.filter(pc.is_null(at)).unique()
+        unknown = pc.is_null(at)
+        at = at.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = strings.filter(unknown).dictionary_encode()
         if len(new):
-            ids, sizes = self.encode(new.to_pylist())
+            at[unknown.to_numpy(zero_copy_only=False)] = len(self.strings) + new.indices.to_numpy()
+            ids, sizes = self.encode(new.dictionary.to_pylist())
             self.ids, self.sizes = np.concatenate((self.ids, ids.astype(np.uint32))), np.concatenate((self.sizes, sizes))
-            self.strings = pa.concat_arrays([self.strings, new])
-            at = pc.index_in(strings, value_set=self.strings)
-        at = at.to_numpy(zero_copy_only=False)
+            self.strings = pa.concat_arrays([self.strings, new.dictionary])
         return self.ids, (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]
 
 
