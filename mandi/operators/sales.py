@@ -32,6 +32,8 @@ def report_measures() -> list[Column]:
     A report is these measures grouped by its key (or over the whole table),
     then finished by one of the ``*_from`` functions. Aggregates a report
     does not use are pruned by Catalyst, so its scan reads only its columns.
+    All are numbers, which Spark aggregates in place; the least of a text
+    column would make it sort every row first.
     """
     return [
         F.count(F.lit(1)).alias("n"),
@@ -47,7 +49,6 @@ def report_measures() -> list[Column]:
         F.sum("Returned").alias("ret"),
         F.sum(F.when(F.col("Returned") == 1, F.col("Sales_Amount")).otherwise(F.lit(0)))
         .alias("lost"),
-        F.min("State").alias("state"),
     ]
 
 
@@ -157,16 +158,17 @@ FROM g ORDER BY revenue DESC, City_Tier NULLS FIRST
 
 
 def top_cities_from(grouped: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` City groups with the greatest revenue, each with one of its states."""
-    return grouped.select(
-        "City", F.col("state").alias("State"), money(F.col("rev")).alias("revenue"),
-        F.col("n").alias("orders"),
+    """The ``k`` cities with the greatest revenue, each with its least state, from (City, State) groups."""
+    cities = grouped.groupBy("City").agg(
+        F.min("State").alias("State"), F.sum("rev").alias("rev"), F.sum("n").alias("n"))
+    return cities.select(
+        "City", "State", money(F.col("rev")).alias("revenue"), F.col("n").alias("orders"),
     ).orderBy(F.col("revenue").desc(), F.col("City").asc_nulls_first()).limit(k)
 
 
 def top_cities(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` cities with the greatest revenue, grouped by City alone, with one of its states."""
-    return top_cities_from(df.groupBy("City").agg(*report_measures()), k)
+    return top_cities_from(df.groupBy("City", "State").agg(*report_measures()), k)
 
 
 TOP_CITIES_SQL = """

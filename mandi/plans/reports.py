@@ -82,10 +82,10 @@ def write_reports(orders: DataFrame, reports: dict[str, Report], out_dir: str) -
 
 
 # Grouping sets of the sales reports that share one scan, named by their keys.
-SALES_SETS = ("", "month", "Category", "City_Tier", "City", "Customer_Segment", "Payment_Mode",
-              "Delivery_Days", "Category,Sub_Category", "period")
-_SALES_KEYS = ("month", "Category", "City_Tier", "City", "Customer_Segment", "Payment_Mode",
-               "Delivery_Days", "Sub_Category", "period")
+SALES_SETS = ("", "month", "Category", "City_Tier", "City,State", "Customer_Segment",
+              "Payment_Mode", "Delivery_Days", "Category,Sub_Category", "period")
+_SALES_KEYS = ("month", "Category", "City_Tier", "City", "State", "Customer_Segment",
+               "Payment_Mode", "Delivery_Days", "Sub_Category", "period")
 
 
 def sales_cube(orders: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def sales_reports(orders: DataFrame) -> dict[str, Report]:
         "monthly_revenue": lambda _: sales.monthly_from(by("month")),
         "category_margin": lambda _: sales.category_margin_from(by("Category")),
         "tier_contribution": lambda _: sales.tier_contribution_from(by("City_Tier")),
-        "top_cities": lambda _: sales.top_cities_from(by("City")),
+        "top_cities": lambda _: sales.top_cities_from(by("City,State")),
         "segment_behavior": lambda _: sales.segment_behavior_from(by("Customer_Segment")),
         "payment_mode_profile": lambda _: sales.payment_mode_from(by("Payment_Mode")),
         "delivery_rating": lambda _: sales.delivery_rating_from(by("Delivery_Days")),

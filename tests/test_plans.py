@@ -7,6 +7,8 @@ import os
 import pytest
 
 from mandi import jobs
+from mandi.operators import sales
+from mandi.plans import reports
 
 LAZY_JOBS = [
     jobs.business_snapshot, jobs.monthly_revenue, jobs.category_margin, jobs.tier_contribution,
@@ -53,3 +55,11 @@ def test_reports_read_only_their_columns(spark, data_root):
     plan = _plan(jobs.kpi_summary(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<Sales_Amount:decimal(18,2),Profit:decimal(18,2),Returned:int>" \
         in plan
+
+
+def test_sales_reports_never_sort_the_orders(spark, data_root, monkeypatch):
+    monkeypatch.setattr(reports, "materialize", lambda df: df)
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    assert "HashAggregate" in _plan(reports.sales_cube(orders)) and "SortAggregate" not in _plan(reports.sales_cube(orders))
+    by_state = orders.groupBy("City", "State").agg(*sales.report_measures())
+    assert "SortAggregate" not in _plan(by_state)
