@@ -21,7 +21,8 @@ def customer_order_history(records: DataFrame) -> DataFrame:
     numbered within their day. So the largest group a task sorts is one day of
     one customer, not all orders of a bulk buyer.
     """
-    orders = kept_orders(latest_order_versions(records)).where(F.col("Order_Date").isNotNull()).select(
+    needed = records.select("Order_ID", "ingested_at", "Customer_ID", "Order_Date", "Sales_Amount", "Returned")
+    orders = kept_orders(latest_order_versions(needed)).where(F.col("Order_Date").isNotNull()).select(
         "Customer_ID", "Order_ID", "Order_Date", "Sales_Amount")
     by_day = Window.partitionBy("Customer_ID").orderBy("Order_Date")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from mandi.operators.history import customer_order_history
 from mandi.plans.tables import write_customer_history
 from mandi.schema import LANDED_SCHEMA
 from tests.test_edge import D, order
@@ -28,3 +29,10 @@ def test_files_hold_consecutive_customers(spark, workdir):
     ordered = sorted(tuple(s)[1:] for s in spans)
     assert all(last <= first for (_, last), (first, _) in zip(ordered, ordered[1:], strict=False))
     assert got.where("Customer_ID = 'C007'").count() == 10
+
+
+def test_history_reads_only_its_columns(spark, workdir):
+    path = f"{workdir}/records"
+    spark.createDataFrame([order("O1", dt.date(2022, 3, 1), "C1")], LANDED_SCHEMA).write.parquet(path)
+    plan = customer_order_history(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "Sales_Amount" in plan and "source_file" not in plan and "Category" not in plan
