@@ -50,10 +50,12 @@ def clean_orders(records: DataFrame, city_tiers: DataFrame) -> DataFrame:
     NULL. All other columns stay as stored, and cleaning twice changes nothing.
 
     Spellings are matched once per distinct text, from a scan of the City
-    column alone, so orders meet them by plain equality.
+    column alone, so orders meet them by plain equality. Only spellings of
+    known cities are left by then, a small table that goes to every task, so
+    the orders are not shuffled by city.
     """
     current = latest_order_versions(records)
-    cleaned = current.join(city_spellings(records, city_tiers), "City", "left")
+    cleaned = current.join(F.broadcast(city_spellings(records, city_tiers)), "City", "left")
     place = {c: F.when(F.col("known").isNotNull(), F.col(f"known.{c}")).otherwise(F.col(c)) for c in ("City", "State", "City_Tier")}
     return cleaned.withColumns(place | {
         "Customer_ID": F.upper(trimmed(F.col("Customer_ID"))),

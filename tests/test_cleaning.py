@@ -56,3 +56,14 @@ def test_whole_table(spark, data_root, folder):
     path = os.path.join(data_root, folder)
     cleaned = clean_orders(spark.read.parquet(f"{path}/shop_orders.parquet"), spark.read.parquet(f"{path}/city_tiers.parquet"))
     assert_same(cleaned, duck(path), CLEAN_ORDERS_SQL)
+
+
+def test_orders_are_not_shuffled_by_city(spark, tiers, tmp_path):
+    spark.createDataFrame([order("1")], LANDED_SCHEMA).write.parquet(f"{tmp_path}/records")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        plan = clean_orders(spark.read.parquet(f"{tmp_path}/records"), tiers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [City" in plan
