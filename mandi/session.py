@@ -74,6 +74,14 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -100,6 +108,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 __all__ = [
     "delete_path",
     "ensure_checkpoint_dir",
+    "folder_bytes",
     "list_dirs",
     "materialize",
     "new_output_dir",

@@ -13,7 +13,7 @@ keeps its result in a versioned table, and resumes from its checkpoint.
 - Every dashboard request's KPIs follow the stream: the state is the
   per-request job's day cells, and each micro-batch answers all requests.
 - The current-orders table takes each micro-batch as a delta and is compacted
-  every few batches; readers merge the base with newer deltas through
+  once the deltas have grown as large as its base; readers merge the base with newer deltas through
   :func:`latest_order_versions`, which is idempotent, so replayed or late
   older records change nothing and a batch costs in proportion to its size.
 - The CSV ingest keeps each file's header layout and the lines that arrived
@@ -34,7 +34,7 @@ from mandi.operators import requests as requests_ops
 from mandi.operators.quality import latest_order_versions
 from mandi.plans.tables import current_version
 from mandi.schema import CSV_LINES_SCHEMA, LANDED_SCHEMA, ORDER_COLUMNS
-from mandi.session import delete_path, list_dirs
+from mandi.session import delete_path, folder_bytes, list_dirs
 from mandi.sources import csv_lines
 from mandi.sources.files import is_committed, write_table
 
@@ -172,11 +172,12 @@ def stream_current_orders(stream: DataFrame, table_dir: str, checkpoint_dir: str
                           compact_every: int = COMPACT_EVERY, available_now: bool = True):
     """Upsert landing records into the current-orders table by Order_ID as they stream in.
 
-    Each micro-batch appends only its own records (exact repeats collapsed)
-    as a delta named by its batch id, so a batch costs in proportion to its
-    size, not to the table. Every ``compact_every`` batches the newest base
-    and the deltas since are merged by :func:`latest_order_versions` into a
-    new base. Readers use :func:`read_current_orders`, which applies the
+    Each micro-batch appends only its own records as a delta named by its
+    batch id, so a batch costs in proportion to its size, not to the table.
+    Every ``compact_every`` batches, if the deltas since the newest base take
+    at least as many bytes as that base, both are merged by
+    :func:`latest_order_versions` into a new base. So a growing table is
+    rewritten each time it has doubled, not every few batches. Readers use :func:`read_current_orders`, which applies the
     deltas newer than the base; since the merge is idempotent, a replayed
     batch or a late older record changes nothing. After each merge, the
     folders of this run that the base before it already covers are removed.
@@ -186,12 +187,16 @@ def stream_current_orders(stream: DataFrame, table_dir: str, checkpoint_dir: str
     current: list[str] = []  # written since the last merge
     covered: list[str] = []  # held by the last merge's base, maybe still being read
 
+    def outgrown(batch_id: int) -> bool:
+        base, deltas = _current_folders(spark, root, batch_id)
+        return base is None or sum(folder_bytes(spark, d) for d in deltas) >= folder_bytes(spark, base)
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         delta = f"{root}/{DELTA}/batch={batch_id:08d}"
         if not is_committed(spark, delta):
-            write_table(batch.dropDuplicates(), delta)
+            write_table(batch, delta)
             current.append(delta)
-        if (batch_id + 1) % compact_every == 0:
+        if (batch_id + 1) % compact_every == 0 and outgrown(batch_id):
             base = f"{root}/{BASE}/version={batch_id:08d}"
             if not is_committed(spark, base):
                 write_table(read_current_orders(spark, root, up_to=batch_id), base)
@@ -202,14 +207,8 @@ def stream_current_orders(stream: DataFrame, table_dir: str, checkpoint_dir: str
     return _run(stream.writeStream.foreachBatch(merge_batch), checkpoint_dir, available_now)
 
 
-def read_current_orders(spark: SparkSession, table_dir: str,
-                        up_to: int | None = None) -> DataFrame | None:
-    """The current-orders table: the newest base merged with the deltas written after it.
-
-    With ``up_to`` only batches with ids up to and including it count.
-    """
-    root = table_dir.rstrip("/")
-
+def _current_folders(spark: SparkSession, root: str, up_to: int | None) -> tuple[str | None, list[str]]:
+    """The newest committed base of a current-orders table, if any, and the deltas written after it."""
     def committed(kind: str, prefix: str) -> list[tuple[int, str]]:
         out = []
         for name in list_dirs(spark, f"{root}/{kind}"):
@@ -223,8 +222,17 @@ def read_current_orders(spark: SparkSession, table_dir: str,
 
     bases = committed(BASE, "version=")
     base_id, base_path = bases[-1] if bases else (-1, None)
-    deltas = [p for n, p in committed(DELTA, "batch=") if n > base_id]
-    paths = ([base_path] if base_path else []) + deltas
+    return base_path, [p for n, p in committed(DELTA, "batch=") if n > base_id]
+
+
+def read_current_orders(spark: SparkSession, table_dir: str,
+                        up_to: int | None = None) -> DataFrame | None:
+    """The current-orders table: the newest base merged with the deltas written after it.
+
+    With ``up_to`` only batches with ids up to and including it count.
+    """
+    base, deltas = _current_folders(spark, table_dir.rstrip("/"), up_to)
+    paths = ([base] if base else []) + deltas
     if not paths:
         return None
     current = spark.read.schema(LANDED_SCHEMA).parquet(*paths)

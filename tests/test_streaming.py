@@ -139,3 +139,20 @@ def test_many_batches_leave_few_folders(spark, workdir):
     assert [len(os.listdir(os.path.join(table, kind))) for kind in (S.BASE, S.DELTA)] == [2, 2]
     want = quality.latest_order_versions(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()
     assert sorted(S.read_current_orders(spark, table).collect(), key=str) == sorted(want, key=str)
+
+
+def test_growing_table_is_merged_when_it_has_doubled(spark, workdir):
+    landing, table = os.path.join(workdir, "landing-growing"), os.path.join(workdir, "growing")
+    at = dt.datetime(2022, 1, 1)
+    rows = [record(f"O{i * 7919 % 100003}", at.date(), at + dt.timedelta(seconds=i)) for i in range(24000)]
+    merges = []
+    for i in range(12):
+        land(spark, landing, rows[i * 2000:(i + 1) * 2000])
+    write = S.write_table
+    S.write_table = lambda df, path: (merges.append(path) if f"/{S.BASE}/" in path else None, write(df, path))
+    try:
+        S.stream_current_orders(S.landing_stream(spark, landing), table, os.path.join(workdir, "growing-ckpt"), compact_every=1)
+    finally:
+        S.write_table = write
+    assert 2 <= len(merges) <= 6
+    assert S.read_current_orders(spark, table).count() == len(rows)
