@@ -17,7 +17,7 @@ slice, not once per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,19 +42,25 @@ _SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
 
 def not_first(words: np.ndarray, rank: np.ndarray, valid: np.ndarray) -> np.ndarray:
     """Which valid windows equal a valid window of smaller rank, by 128-bit fingerprints."""
-    at = np.flatnonzero(valid)
-    one, two = hash_windows(words, WINDOW)[at], hash_windows(words, WINDOW, _SECOND)[at]
+    out, at = np.zeros(len(valid), dtype=bool), np.flatnonzero(valid)
+    one = hash_windows(words, WINDOW)[at]
     order = np.argsort(one)
-    same = one[order][1:] == one[order][:-1]
-    if np.any(same & (two[order][1:] != two[order][:-1])):
+    one = one[order]
+    same = one[1:] == one[:-1]
+    if not same.any():
+        return out
+    shared = np.concatenate(([False], same)) | np.concatenate((same, [False]))
+    at, one = at[order[shared]], one[shared]
+    del order, same, shared
+    two = hash_windows(words, WINDOW, _SECOND)[at]
+    new = one[1:] != one[:-1]
+    if np.any(~new & (two[1:] != two[:-1])):
         order = np.lexsort((two, one))
-        same = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
-    out = np.zeros(len(valid), dtype=bool)
-    if len(at):
-        first = np.flatnonzero(np.concatenate(([True], ~same)))
-        ranks = rank[at][order]
-        least = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(at))))
-        out[at[order]] = ranks != least
+        at, one, two = at[order], one[order], two[order]
+        new = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    first = np.flatnonzero(np.concatenate(([True], new)))
+    ranks = rank[at]
+    out[at] = ranks != np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(at))))
     return out
 
 
@@ -90,20 +96,32 @@ class Slice:
         return np.flatnonzero(begins), np.flatnonzero(ends) + WINDOW - 1
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
-    """Settle repeats within each slice; slices without a whole window are left out."""
+def _settle_slice(part: pa.RecordBatch) -> Slice | None:
+    """Settle the repeats within a slice; None if it has no whole window."""
+    ids = part["doc_id"].fill_null(_NO_ID).to_numpy()
+    hashes = part["text_hash"].to_numpy()
+    order = np.lexsort((hashes, ids))
+    ids, hashes = ids[order], hashes[order]
+    new = np.concatenate(([True], (np.diff(ids) != 0) | (np.diff(hashes) != 0)))
+    found = split_words(part["text"].take(pa.array(order[new])))
+    valid = whole_windows(found, WINDOW)
+    if not valid.any():
+        return None
+    words = found.hashes()
+    repeated = not_first(words, np.arange(len(valid)), valid)
+    return Slice(ids[new], hashes[new], found, words, found.text_of(), repeated, valid & ~repeated, _least_mers(words))
+
+
+def _by_slice(batches: Iterator[pa.RecordBatch], send: Callable[[Slice], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``send`` makes of each slice. A slice is let go before the next is read, so only one is in memory."""
     for batch in batches:
         for part in text_slices(batch, "text"):
-            ids = part["doc_id"].fill_null(_NO_ID).to_numpy()
-            hashes = part["text_hash"].to_numpy()
-            order = np.lexsort((hashes, ids))
-            ids, hashes = ids[order], hashes[order]
-            new = np.concatenate(([True], (np.diff(ids) != 0) | (np.diff(hashes) != 0)))
-            found = split_words(part["text"].take(pa.array(order[new])))
-            words, valid = found.hashes(), whole_windows(found, WINDOW)
-            if valid.any():
-                repeated = not_first(words, np.arange(len(valid)), valid)
-                yield Slice(ids[new], hashes[new], found, words, found.text_of(), repeated, valid & ~repeated, _least_mers(words))
+            settled = _settle_slice(part)
+            if settled is not None:
+                sent = send(settled)
+                del settled
+                yield sent
+                del sent
 
 
 def _home(key: np.ndarray, buckets: int) -> np.ndarray:
@@ -112,12 +130,14 @@ def _home(key: np.ndarray, buckets: int) -> np.ndarray:
 
 def measure(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The bytes that each slice would send to each bucket."""
-    for part in _slices(batches):
+    def sizes(part: Slice) -> pa.RecordBatch:
         home = _home(part.key, buckets)
         a, z = part.runs(home)
         to, at = np.unique(home[a], return_inverse=True)
         size = np.bincount(at, part.found.end[z] - part.found.start[a] + 1, len(to))
-        yield pa.record_batch([pa.array(to), pa.array(size.astype(np.int64))], names=["bucket", "size"])
+        return pa.record_batch([pa.array(to), pa.array(size.astype(np.int64))], names=["bucket", "size"])
+
+    return _by_slice(batches, sizes)
 
 
 def pack(batches: Iterator[pa.RecordBatch], buckets: int, heavy: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -126,44 +146,52 @@ def pack(batches: Iterator[pa.RecordBatch], buckets: int, heavy: np.ndarray) ->
     ``heavy`` has a row for each bucket to split, in order: its number, the
     first of the buckets that replace it and how many they are.
     """
-    for part in _slices(batches):
-        ids, hashes, found, owner = part.ids, part.hashes, part.found, part.owner
-        a, z = runs(part.repeated)  # runs stay within a text, whose last words start no whole window
-        known = np.stack((ids[owner[a]], hashes[owner[a]], a - found.first[owner[a]],
-                          z - found.first[owner[a]] + WINDOW - 1), axis=1).ravel()
-        home = _home(part.key, buckets)
-        if len(heavy):
-            at = np.minimum(np.searchsorted(heavy[:, 0], home), len(heavy) - 1)
-            split = np.flatnonzero(heavy[at, 0] == home)
-            _, first, count = heavy[at[split]].T
-            own = hash_windows(part.words, WINDOW)[split]
-            home[split] = first + (own % count.astype(np.uint64)).astype(np.int64)
-        a, z = part.runs(home)
-        bucket = home[a]
-        order = np.argsort(bucket, kind="stable")
-        a, z, bucket = a[order], z[order], bucket[order]
-        # Words joined by one space, a line feed after each packed run.
-        size = found.end - found.start
-        place = np.cumsum(size + 1) - size - 1
-        tidy = np.full(size.sum() + len(size), 32, dtype=np.uint8)
-        inside = np.ones(len(tidy), dtype=bool)
-        inside[place + size] = False
-        tidy[inside] = gather(found.data, found.start, found.end)
-        lengths = place[z] + size[z] + 1 - place[a]
-        text = gather(tidy, place[a], place[a] + lengths)
-        stops = np.cumsum(lengths)
-        text[stops - 1] = 10
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.array([0])
-        squeeze = zstandard.ZstdCompressor(level=3)
-        offsets = np.concatenate(([0], stops))[cuts]
-        packed = [squeeze.compress(text[s:e].tobytes()) for s, e in zip(offsets[:-1], offsets[1:], strict=True)] or [squeeze.compress(b"")]
-        where = (ids[owner[a]].astype("<i8"), hashes[owner[a]].astype("<i4"), (a - found.first[owner[a]]).astype("<i4"))
-        yield pa.record_batch([
-            pa.array(bucket[cuts[:-1]] if len(cuts) > 1 else [0], pa.int64()), pa.array(packed, pa.binary()),
-            *(pa.array([squeeze.compress(x[s:e].tobytes()) for s, e in zip(cuts[:-1], cuts[1:], strict=True)] or [squeeze.compress(b"")],
-                       pa.binary()) for x in where),
-            pa.array([squeeze.compress(known.tobytes())] + [squeeze.compress(b"")] * (len(packed) - 1), pa.binary()),
-        ], names=["bucket", "packed", "doc_id", "text_hash", "start", "known"])
+    return _by_slice(batches, lambda part: _pack_slice(part, buckets, heavy))
+
+
+def _pack_slice(part: Slice, buckets: int, heavy: np.ndarray) -> pa.RecordBatch:
+    ids, hashes, found, owner = part.ids, part.hashes, part.found, part.owner
+    a, z = runs(part.repeated)  # runs stay within a text, whose last words start no whole window
+    known = np.stack((ids[owner[a]], hashes[owner[a]], a - found.first[owner[a]],
+                      z - found.first[owner[a]] + WINDOW - 1), axis=1).ravel()
+    home = _home(part.key, buckets)
+    if len(heavy):
+        at = np.minimum(np.searchsorted(heavy[:, 0], home), len(heavy) - 1)
+        split = np.flatnonzero(heavy[at, 0] == home)
+        _, first, count = heavy[at[split]].T
+        own = hash_windows(part.words, WINDOW)[split]
+        home[split] = first + (own % count.astype(np.uint64)).astype(np.int64)
+    a, z = part.runs(home)
+    bucket = home[a]
+    del home
+    order = np.argsort(bucket, kind="stable")
+    a, z, bucket = a[order], z[order], bucket[order]
+    # Words joined by one space, a line feed after each packed run.
+    size = found.end - found.start
+    place = np.cumsum(size + 1) - size - 1
+    tidy = np.full(size.sum() + len(size), 32, dtype=np.uint8)
+    inside = np.ones(len(tidy), dtype=bool)
+    inside[place + size] = False
+    tidy[inside] = gather(found.data, found.start, found.end)
+    del inside
+    begin, stop = place[a], place[z] + size[z] + 1
+    del place, size
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else np.array([0])
+    squeeze = zstandard.ZstdCompressor(level=3)
+
+    def packed_runs(s: int, e: int) -> bytes:
+        text = gather(tidy, begin[s:e], stop[s:e])
+        text[np.cumsum(stop[s:e] - begin[s:e]) - 1] = 10
+        return squeeze.compress(text.tobytes())
+
+    packed = [packed_runs(s, e) for s, e in zip(cuts[:-1], cuts[1:], strict=True)] or [squeeze.compress(b"")]
+    where = (ids[owner[a]].astype("<i8"), hashes[owner[a]].astype("<i4"), (a - found.first[owner[a]]).astype("<i4"))
+    return pa.record_batch([
+        pa.array(bucket[cuts[:-1]] if len(cuts) > 1 else [0], pa.int64()), pa.array(packed, pa.binary()),
+        *(pa.array([squeeze.compress(x[s:e].tobytes()) for s, e in zip(cuts[:-1], cuts[1:], strict=True)] or [squeeze.compress(b"")],
+                   pa.binary()) for x in where),
+        pa.array([squeeze.compress(known.tobytes())] + [squeeze.compress(b"")] * (len(packed) - 1), pa.binary()),
+    ], names=["bucket", "packed", "doc_id", "text_hash", "start", "known"])
 
 
 def settle(table: pa.Table) -> pa.Table:

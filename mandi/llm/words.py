@@ -162,7 +162,7 @@ def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     place = np.concatenate(([0], np.cumsum(size)))
     out, at = np.empty(place[-1], dtype=np.uint8), 0
     while at < len(size):
-        to = max(at + 1, int(np.searchsorted(place, place[at] + 1_000_000, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(place, place[at] + 250_000, side="right")) - 1)
         shift = np.repeat(start[at:to] - place[at:to], size[at:to])
         shift += np.arange(place[at], place[to])
         out[place[at]: place[to]] = data[shift]
