@@ -77,10 +77,33 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
-def _run(query_writer, checkpoint_dir: str, available_now: bool = True):
+def _run(query_writer, checkpoint_dir: str, available_now: bool = True, wait: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
+    if available_now and wait:
+        query.awaitTermination()
+    return query
+
+
+STATE_PARTITIONS = 8
+
+
+def _run_small_state(query_writer, spark: SparkSession, checkpoint_dir: str, available_now: bool = True):
+    """Run a stream whose state has few rows in ``STATE_PARTITIONS`` partitions, or fewer if the session has fewer.
+
+    Each batch opens and commits every partition of the state, so with the
+    session's number, which suits whole-table shuffles, nearly all of a batch's
+    time would go to empty ones. A query takes its settings when it starts, and
+    one that resumes keeps the number in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        query = _run(query_writer, checkpoint_dir, available_now, wait=False)
+    finally:
+        spark.conf.set(name, before)
     if available_now:
         query.awaitTermination()
     return query
@@ -97,8 +120,8 @@ def run_aggregate(stream: DataFrame, keys: list[Column], measures: list[Column],
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         versions.write(finish(batch), batch_id)
 
-    return _run(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch),
-                checkpoint_dir, available_now)
+    return _run_small_state(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch),
+                            stream.sparkSession, checkpoint_dir, available_now)
 
 
 def stream_monthly_revenue(stream: DataFrame, table_dir: str, checkpoint_dir: str, **kw):

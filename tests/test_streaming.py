@@ -156,3 +156,16 @@ def test_growing_table_is_merged_when_it_has_doubled(spark, workdir):
         S.write_table = write
     assert 2 <= len(merges) <= 6
     assert S.read_current_orders(spark, table).count() == len(rows)
+
+
+def test_small_state_has_few_partitions(spark, workdir):
+    landing, ckpt = os.path.join(workdir, "landing-state"), os.path.join(workdir, "state-ckpt")
+    land(spark, landing, batches(spark)[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        S.stream_monthly_revenue(S.landing_stream(spark, landing), os.path.join(workdir, "state"), ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]) == S.STATE_PARTITIONS
