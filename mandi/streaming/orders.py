@@ -34,7 +34,7 @@ from mandi.operators import requests as requests_ops
 from mandi.operators.quality import latest_order_versions
 from mandi.plans.tables import current_version
 from mandi.schema import CSV_LINES_SCHEMA, LANDED_SCHEMA, ORDER_COLUMNS
-from mandi.session import delete_path, folder_bytes, list_dirs
+from mandi.session import delete_path, folder_bytes, list_dirs, new_output_dir
 from mandi.sources import csv_lines
 from mandi.sources.files import is_committed, write_table
 
@@ -175,15 +175,21 @@ def stream_request_kpis(stream: DataFrame, requests: DataFrame, table_dir: str,
     bounded by the calendar and the value domains. Each micro-batch answers
     all requests from the complete cells with the prefix-sum lookups of
     :mod:`mandi.operators.requests` and writes them as a new table version.
+    The cells are saved first and read by the session that started the stream:
+    a stateful stream's own session plans without adaptive execution.
     """
+    spark = stream.sparkSession
     cells = requests_ops.base_cells(stream, [], requests_ops.kpi_measures())
     versions = Versions(table_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        versions.write(requests_ops.kpis_from_cells(batch, requests), batch_id)
+        saved = new_output_dir(spark, "request-cells")
+        batch.write.parquet(saved)
+        versions.write(requests_ops.kpis_from_cells(spark.read.parquet(saved), requests), batch_id)
+        delete_path(spark, saved)
 
-    return _run(cells.writeStream.outputMode("complete").foreachBatch(write_batch),
-                checkpoint_dir, available_now)
+    return _run_small_state(cells.writeStream.outputMode("complete").foreachBatch(write_batch),
+                            spark, checkpoint_dir, available_now)
 
 
 BASE = "base"

@@ -169,3 +169,18 @@ def test_small_state_has_few_partitions(spark, workdir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]) == S.STATE_PARTITIONS
+
+
+def test_requests_are_answered_adaptively(spark, workdir, monkeypatch):
+    from mandi.schema import FILTER_REQUEST_SCHEMA
+    landing, answer, seen = os.path.join(workdir, "landing-adaptive"), S.requests_ops.kpis_from_cells, []
+
+    def noted(cells, requests):
+        seen.append(cells.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return answer(cells, requests)
+
+    monkeypatch.setattr(S.requests_ops, "kpis_from_cells", noted)
+    land(spark, landing, batches(spark)[0])
+    reqs = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), None, None, None, None, None)], FILTER_REQUEST_SCHEMA)
+    S.stream_request_kpis(S.landing_stream(spark, landing), reqs, os.path.join(workdir, "adaptive"), os.path.join(workdir, "adaptive-ckpt"))
+    assert seen == ["true"]
