@@ -90,21 +90,20 @@ WHERE r.rule IS NOT NULL
 def latest_order_versions(records: DataFrame) -> DataFrame:
     """One current row per Order_ID: the stored row with the latest ingested_at, repeats collapsed.
 
-    Exact repeats are removed first: partial aggregation collapses them inside
-    each task, so even a batch landed many times over sends one copy per task
-    through the shuffle. Each order's latest landing time is then a grouped
-    maximum (again partial per task), and the versions are kept by a
-    semi-join on (Order_ID, ingested_at). That join spreads the versions of
-    one order over many tasks, so an order with a great many versions does
-    not land in a single task, as it would in a window per Order_ID. Applying
-    the function to its own output, or to its output plus any older or
-    repeated records, gives the same rows, so it serves as an idempotent upsert.
+    Each order's latest landing time comes from the two key columns alone, as a
+    grouped maximum that is partial in each task. A semi-join on (Order_ID,
+    ingested_at) then keeps the rows that landed at that time, and exact
+    repeats collapse last, where the join has already put them together. So
+    whole rows are shuffled once. The join spreads the versions of one order
+    over many tasks, so an order with a great many versions does not land in a
+    single task, as it would in a window per Order_ID. Applying the function
+    to its own output, or to its output plus any older or repeated records,
+    gives the same rows, so it serves as an idempotent upsert.
     """
-    distinct = records.dropDuplicates()
-    latest = distinct.groupBy("Order_ID").agg(F.max("ingested_at").alias("_latest"))
-    keep = (distinct["Order_ID"] == latest["Order_ID"]) & (
-        distinct["ingested_at"] == latest["_latest"])
-    return distinct.join(latest, keep, "left_semi")
+    latest = records.groupBy("Order_ID").agg(F.max("ingested_at").alias("_latest"))
+    keep = (records["Order_ID"] == latest["Order_ID"]) & (
+        records["ingested_at"] == latest["_latest"])
+    return records.join(latest, keep, "left_semi").dropDuplicates()
 
 
 LATEST_ORDER_VERSIONS_SQL = """

@@ -24,7 +24,7 @@ from mandi.schema import ORDER_FIELDS
 # A field and the comma before it: text and quoted parts in turn, then perhaps a quote that never closes.
 # The repeats are possessive, so each character is looked at once, whatever the line holds.
 _FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^",]*+)?)'
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]{0,%d})?|\.[0-9]{1,%d})\z"  # with the most decimal places allowed
 _INTEGER = r"^[+-]?[0-9]+\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -57,7 +57,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line: split at commas outside quotes, quotes removed, "" made one quote."""
-    return F.transform(split_raw(line), unquote)
+    return F.when(line.contains('"'), F.transform(split_raw(line), unquote)).otherwise(F.split(line, ",", -1))
 
 
 def quotes_balanced(line: Column) -> Column:
@@ -124,22 +124,16 @@ def file_layouts(lines: DataFrame, column_map: DataFrame) -> DataFrame:
     )
 
 
-def _parse(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) of one text field for a column of ``dtype``; empty is NULL and ok."""
-    empty = field.isNull() | (field == "")
+def _parse(field: Column, dtype: T.DataType) -> Column:
+    """The value of one text field for a column of ``dtype``; NULL when it is empty or not such a value."""
     if isinstance(dtype, T.StringType):
-        return F.when(~empty, field), F.lit(True)
+        return F.when(field != "", field)
     if isinstance(dtype, T.DateType):
-        value = F.when(field.rlike(_ISO_DATE), F.try_to_date(field, "yyyy-MM-dd"))
-        return F.when(~empty, value), empty | value.isNotNull()
+        return F.when(field.rlike(_ISO_DATE), F.try_to_date(field, "yyyy-MM-dd"))
     if isinstance(dtype, T.IntegerType):
-        value = F.when(field.rlike(_INTEGER), field.try_cast("int"))
-        return F.when(~empty, value), empty | value.isNotNull()
+        return F.when(field.rlike(_INTEGER), field.try_cast("int"))
     if isinstance(dtype, T.DecimalType):
-        frac = F.length(F.regexp_extract(field, r"\.([0-9]*)\z", 1))
-        fits = field.rlike(_NUMBER) & (frac <= dtype.scale)
-        value = F.when(fits, field.try_cast(dtype))
-        return F.when(~empty, value), empty | value.isNotNull()
+        return F.when(field.rlike(_NUMBER % (dtype.scale, dtype.scale)), field.try_cast(dtype))
     raise TypeError(f"no parser for {dtype}")
 
 
@@ -148,30 +142,31 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
     Adds the 18 typed order columns, ``_keep`` (a good data line), and
     ``reason`` (NULL for good lines and for lines that appear nowhere).
+
+    Parsing costs far more than moving the text, so the lines are dealt out
+    first: a table stored in one or two large pieces is then still parsed by
+    all cores. Each step reads the columns of the step before, so that a line
+    is split once, and each field is looked up once and parsed once.
     """
+    names = [name for name, _ in ORDER_FIELDS]
+    places = layouts.select("file_name", "usable", "n_fields",
+                            *[F.element_at("positions", F.lit(name)).alias(f"_at_{name}") for name in names])
     text = clean_line(F.col("line"))
-    joined = lines.join(layouts, "file_name", "left").withColumn("_fields", split_raw(text))
-    fields = F.col("_fields")
-    # First pick each column's text once (unquoting only the fields used);
-    # the typed values and checks below then read these columns instead of
-    # repeating the split and lookup.
-    staged = joined.select(
+    dealt = lines.repartition("file_name", "line_no")
+    split = dealt.join(places, "file_name", "left").withColumn("_text", text).withColumn(
+        "_fields", split_fields(F.col("_text")))
+    raw = split.select(
         "file_name", "line_no", "line", "usable", "n_fields",
-        *[unquote(F.try_element_at(fields, F.element_at(F.col("positions"), F.lit(name))))
-          .alias(f"_raw_{name}") for name, _ in ORDER_FIELDS],
-        F.size(fields).alias("_n"),
-        (text == "").alias("_blank"),
-        quotes_balanced(text).alias("_balanced"),
+        *[F.try_element_at("_fields", F.col(f"_at_{name}")).alias(f"_raw_{name}") for name in names],
+        F.size("_fields").alias("_n"),
+        (F.col("_text") == "").alias("_blank"),
+        quotes_balanced(F.col("_text")).alias("_balanced"),
     )
-    parsed = []
-    oks = []
+    typed = raw.withColumns({name: _parse(F.col(f"_raw_{name}"), dtype) for name, dtype in ORDER_FIELDS})
+    bad_value = F.lit(False)
     for name, dtype in ORDER_FIELDS:
-        value, ok = _parse(F.col(f"_raw_{name}"), dtype)
-        parsed.append(value.cast(dtype).alias(name))
-        oks.append(ok)
-    all_ok = oks[0]
-    for ok in oks[1:]:
-        all_ok = all_ok & ok
+        if not isinstance(dtype, T.StringType):  # any text will do for those
+            bad_value = bad_value | (F.col(name).isNull() & (F.col(f"_raw_{name}") != ""))
     usable = F.coalesce(F.col("usable"), F.lit(False))
     data_line = usable & (F.col("line_no") != 1) & ~F.col("_blank")
     count_ok = F.col("_balanced") & (F.col("_n") == F.col("n_fields"))
@@ -179,13 +174,10 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         F.when(~usable, F.lit(REASON_HEADER))
         .when(~data_line, F.lit(None).cast("string"))
         .when(~count_ok, F.lit(REASON_COUNT))
-        .when(~all_ok, F.lit(REASON_VALUE))
-    )
-    return staged.select(
-        *parsed, "file_name", "line_no", "line",
-        (data_line & count_ok & all_ok).alias("_keep"),
-        reason.alias("reason"),
+        .when(bad_value, F.lit(REASON_VALUE))
     )
+    judged = typed.select(*names, "file_name", "line_no", "line", data_line.alias("_keep"), reason.alias("reason"))
+    return judged.withColumn("_keep", F.col("_keep") & F.col("reason").isNull())
 
 
 def load_orders_csv(lines: DataFrame, column_map: DataFrame) -> DataFrame:

@@ -297,7 +297,9 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
     waiting (the new held set, usually small). Outputs of batch ``b`` are
     written under ``batch=b`` and the held set as version ``b``, so a replayed
     batch rewrites exactly what it wrote before, and no batch rewrites what
-    earlier batches appended.
+    earlier batches appended. Both outputs come from one parse, which is saved
+    first: a saved plan runs in as many tasks as its rows need, a cached one in
+    all shuffle partitions, however few its rows.
     """
     spark = lines.sparkSession
     root = out_dir.rstrip("/")
@@ -318,14 +320,16 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
         ready = waiting.join(known, "file_name", "left_semi")
         held = waiting.join(known, "file_name", "left_anti")
         pending.write(held, batch_id)
-        parsed = csv_lines.parse_lines(ready, layouts).persist()
+        saved = new_output_dir(spark, "parsed-lines")
         try:
+            csv_lines.parse_lines(ready, layouts).write.parquet(saved)
+            parsed = spark.read.parquet(saved)
             write_table(parsed.where("_keep").select(*ORDER_COLUMNS, "file_name", "line_no"),
                         f"{root}/{GOOD_ROWS}/batch={batch_id:08d}")
             write_table(parsed.where("reason IS NOT NULL")
                         .select("file_name", "line_no", "line", "reason"), done)
         finally:
-            parsed.unpersist()
+            delete_path(spark, saved)
 
     return _run(lines.writeStream.foreachBatch(ingest_batch), checkpoint_dir, available_now)
 
