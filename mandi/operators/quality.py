@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandi.functions.exact import exact_ratio, sql_ratio
@@ -87,23 +87,53 @@ WHERE r.rule IS NOT NULL
 """
 
 
+FILTER_WORDS = 2**19
+
+
+def _with_several_records(records: DataFrame) -> DataFrame:
+    """``records`` with a column ``_several``: 1 if the order may have other records, 0 if it surely has none.
+
+    The orders with several records are found by the hash of their Order_ID,
+    and each sets one bit in a table of at most ``FILTER_WORDS`` 64-bit words.
+    So what every task receives stays small, however many such orders there
+    are. A bit that two orders share only marks an order too many.
+    """
+    def word(order: Column) -> Column:
+        return F.pmod(F.shiftright(order, 6), F.lit(FILTER_WORDS))
+
+    def bit(order: Column) -> Column:
+        return F.pmod(order, F.lit(64)).cast("int")
+
+    order = F.xxhash64("Order_ID")
+    several = records.groupBy(order.alias("_order")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    words = several.groupBy(word(F.col("_order")).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("_order")))).alias("_bits"))
+    return records.join(F.broadcast(words), word(order) == F.col("_word"), "left").select(
+        *records.columns, F.coalesce(F.getbit("_bits", bit(order)), F.lit(0)).alias("_several"))
+
+
 def latest_order_versions(records: DataFrame) -> DataFrame:
     """One current row per Order_ID: the stored row with the latest ingested_at, repeats collapsed.
 
-    Each order's latest landing time comes from the two key columns alone, as a
-    grouped maximum that is partial in each task. A semi-join on (Order_ID,
-    ingested_at) then keeps the rows that landed at that time, and exact
-    repeats collapse last, where the join has already put them together. So
-    whole rows are shuffled once. The join spreads the versions of one order
-    over many tasks, so an order with a great many versions does not land in a
-    single task, as it would in a window per Order_ID. Applying the function
-    to its own output, or to its output plus any older or repeated records,
-    gives the same rows, so it serves as an idempotent upsert.
+    An order with a single record needs no comparison, so its row stays in the
+    task that read it. Only rows of orders that may have several records are
+    shuffled. Of those, each order's latest landing time comes from the two key
+    columns alone, as a grouped maximum that is partial in each task. A
+    semi-join on (Order_ID, ingested_at) then keeps the rows that landed at
+    that time, and exact repeats collapse last, where the join has already put
+    them together. The join spreads the versions of one order over many tasks,
+    so an order with a great many versions does not land in a single task, as
+    it would in a window per Order_ID. Applying the function to its own output,
+    or to its output plus any older or repeated records, gives the same rows,
+    so it serves as an idempotent upsert.
     """
-    latest = records.groupBy("Order_ID").agg(F.max("ingested_at").alias("_latest"))
-    keep = (records["Order_ID"] == latest["Order_ID"]) & (
-        records["ingested_at"] == latest["_latest"])
-    return records.join(latest, keep, "left_semi").dropDuplicates()
+    marked = _with_several_records(records.where("Order_ID IS NOT NULL AND ingested_at IS NOT NULL"))
+    single = marked.where("_several = 0").drop("_several")
+    several = marked.where("_several = 1").drop("_several")
+    latest = several.groupBy("Order_ID").agg(F.max("ingested_at").alias("_latest"))
+    keep = (several["Order_ID"] == latest["Order_ID"]) & (
+        several["ingested_at"] == latest["_latest"])
+    return single.union(several.join(latest, keep, "left_semi").dropDuplicates())
 
 
 LATEST_ORDER_VERSIONS_SQL = """

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from mandi.operators import quality
 from mandi.operators.quality import latest_order_versions
 from mandi.plans import reports, tables
 from mandi.schema import LANDED_SCHEMA, ORDER_COLUMNS
@@ -36,6 +37,21 @@ def test_latest_versions_laws(spark):
     assert sorted(again) == sorted(out.collect())
 
 
+def test_orders_with_one_record_are_not_shuffled(spark):
+    rows = [(*record(f"O{i}", dt.datetime(2024, 1, 1))[:-1], f"landing/{i // 100}.csv") for i in range(400)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), LANDED_SCHEMA)
+    places = latest_order_versions(df).select("source_file", F.spark_partition_id().alias("p")).distinct().collect()
+    assert len(places) == len({r.p for r in places}) == 4
+
+
+def test_latest_versions_when_orders_share_filter_bits(spark, monkeypatch):
+    monkeypatch.setattr(quality, "FILTER_WORDS", 1)
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [record(f"O{i}", t1) for i in range(300)] + [record(f"O{i}", t2, returned=1) for i in range(0, 300, 7)]
+    got = latest_order_versions(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()
+    assert sorted((r.Order_ID, r.Returned) for r in got) == sorted((f"O{i}", int(i % 7 == 0)) for i in range(300))
+
+
 def test_upsert_versions(spark, workdir):
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     folder = os.path.join(workdir, "current")
