@@ -291,7 +291,9 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
     """Parse CSV lines as they arrive; hold lines whose file header has not arrived yet.
 
     Per micro-batch: the layouts of header lines in the batch are appended to
-    the layout table (a file's header arrives once, so it only grows); the
+    the layout table (a file's header arrives once, so it only grows), which is
+    merged every ``COMPACT_EVERY`` batches, so a late batch opens no more
+    folders than an early one; the
     batch's lines plus the held lines are split into those whose file has a
     layout (parsed, then appended as good rows or quarantined) and those still
     waiting (the new held set, usually small). Outputs of batch ``b`` are
@@ -310,20 +312,19 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
         if is_committed(spark, done):
             return
         pending_prev = _committed_before(spark, f"{root}/{PENDING}", batch_id)
-        write_table(csv_lines.file_layouts(batch, column_map),
-                    f"{root}/{LAYOUTS}/batch={batch_id:08d}")
-        layouts = spark.read.parquet(*_batch_paths(spark, f"{root}/{LAYOUTS}", batch_id))
+        layouts = _add_layouts(csv_lines.file_layouts(batch, column_map), f"{root}/{LAYOUTS}", batch_id)
         waiting = batch.select("file_name", "line_no", "line")
         if pending_prev is not None:
-            waiting = waiting.unionByName(spark.read.parquet(pending_prev))
+            waiting = waiting.unionByName(spark.read.schema(waiting.schema).parquet(pending_prev))
         known = layouts.select("file_name")
         ready = waiting.join(known, "file_name", "left_semi")
         held = waiting.join(known, "file_name", "left_anti")
         pending.write(held, batch_id)
         saved = new_output_dir(spark, "parsed-lines")
         try:
-            csv_lines.parse_lines(ready, layouts).write.parquet(saved)
-            parsed = spark.read.parquet(saved)
+            lines_parsed = csv_lines.parse_lines(ready, layouts)
+            lines_parsed.write.parquet(saved)
+            parsed = spark.read.schema(lines_parsed.schema).parquet(saved)
             write_table(parsed.where("_keep").select(*ORDER_COLUMNS, "file_name", "line_no"),
                         f"{root}/{GOOD_ROWS}/batch={batch_id:08d}")
             write_table(parsed.where("reason IS NOT NULL")
@@ -334,11 +335,29 @@ def stream_csv_ingest(lines: DataFrame, column_map: DataFrame, out_dir: str,
     return _run(lines.writeStream.foreachBatch(ingest_batch), checkpoint_dir, available_now)
 
 
-def _batch_paths(spark: SparkSession, table_dir: str, up_to: int | None = None) -> list[str]:
-    """Committed ``batch=`` folders of an appended output, up to batch ``up_to``."""
+def _add_layouts(new: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """Append the file layouts found in a batch to the layout table; return those of all files so far.
+
+    Every ``COMPACT_EVERY`` batches they are also written together as a
+    version, and later batches read that and the folders after it. A replayed
+    batch starts from an older version than its own, so it writes the same rows.
+    """
+    spark = new.sparkSession
+    write_table(new, f"{table_dir}/batch={batch_id:08d}")
+    merged = _committed_before(spark, table_dir, batch_id)
+    after = -1 if merged is None else int(merged.rsplit("=", 1)[1])
+    paths = ([merged] if merged else []) + _batch_paths(spark, table_dir, batch_id, after)
+    layouts = spark.read.schema(new.schema).parquet(*paths)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_table(layouts, _version_path(table_dir, batch_id))
+    return layouts
+
+
+def _batch_paths(spark: SparkSession, table_dir: str, up_to: int | None = None, after: int = -1) -> list[str]:
+    """Committed ``batch=`` folders of an appended output, later than batch ``after`` and up to batch ``up_to``."""
     names = sorted(d for d in list_dirs(spark, table_dir) if d.startswith("batch="))
     return [f"{table_dir.rstrip('/')}/{n}" for n in names
-            if (up_to is None or int(n.split("=", 1)[1]) <= up_to)
+            if int(n.split("=", 1)[1]) > after and (up_to is None or int(n.split("=", 1)[1]) <= up_to)
             and is_committed(spark, f"{table_dir.rstrip('/')}/{n}")]
 
 

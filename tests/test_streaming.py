@@ -106,6 +106,29 @@ def test_csv_lines_wait_for_header(spark, workdir):
     assert sorted(bad, key=str) == sorted(want, key=str)
 
 
+def test_late_batches_open_few_layout_folders(spark, workdir, monkeypatch):
+    # Made-up export lines for the test; each batch brings a new file's header and a line of the first file.
+    parts = [[(f"f{i}.csv", 1, "Order_ID,Quantity"), ("f0.csv", i + 2, f"O{i},1")] for i in range(6)]
+    landing, out = os.path.join(workdir, "landing-layouts"), os.path.join(workdir, "layouts-ingest")
+    for part in parts:
+        land(spark, landing, part, CSV_LINES_SCHEMA)
+    add_layouts, opened = S._add_layouts, []
+
+    def counted(*args):
+        layouts = add_layouts(*args)
+        opened.append((len({os.path.dirname(f) for f in layouts.inputFiles()}), layouts.count()))
+        return layouts
+
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(S, "_add_layouts", counted)
+    cmap = spark.createDataFrame([], "alias string, column_name string, layout string")
+    S.stream_csv_ingest(S.landing_stream(spark, landing, schema=CSV_LINES_SCHEMA), cmap, out, os.path.join(workdir, "layouts-ckpt"))
+    assert [files for _, files in opened] == [1, 2, 3, 4, 5, 6]
+    assert max(folders for folders, _ in opened) <= 3
+    good = S.read_batches(spark, os.path.join(out, S.GOOD_ROWS), "Order_ID string").collect()
+    assert sorted(r.Order_ID for r in good) == [f"O{i}" for i in range(6)]
+
+
 def test_request_kpis_follow_the_stream(spark, workdir):
     from mandi.operators import requests as requests_ops
     from mandi.schema import FILTER_REQUEST_SCHEMA
