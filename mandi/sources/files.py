Sort written tables by their column alone (clean_orders)

Symptom: writing the cleaned order table took more CPU time than all steps before it.
Evidence: the sort had a hash of all 20 columns as second key, and Spark computes such a key anew in every comparison of two rows of one day. The sort and write stage took 33 task seconds on 3,000,000 records.
Fix: the hash only decides which range a row goes to; inside a range rows are sorted by the date alone. Every table written in sorted order gains from this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 714 s, shuffle 3.86 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.93 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6531 -> 3093 s, shuffle 24.35 -> 24.47 GB, spill 0.00 -> 0.00 GB, read 30.05 -> 23.58 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1291 -> 683 s, shuffle 3.86 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.93 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -63,14 +63,25 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
         for f in ORDER_SCHEMA.fields])
 
 
+def sorted_in_ranges(df: DataFrame, column: str) -> DataFrame:
+    """``df`` sorted by ``column``, NULL last, with consecutive values in each partition.
+
+    A hash of the row takes part in the ranges, so one frequent value spreads
+    over several tasks. It is no sort key, as a sort computes such an
+    expression anew in every comparison.
+    """
+    key = F.col(column).asc_nulls_last()
+    return df.repartitionByRange(key, F.xxhash64(*df.columns)).sortWithinPartitions(key)
+
+
 def write_table(df: DataFrame, path: str, sort_by: str | None = None) -> None:
     """Write ``df`` as Parquet at ``path`` and mark it committed.
 
-    With ``sort_by`` the rows are range-partitioned and sorted by that column,
-    so row-group statistics let later scans skip by it. A hash of the row comes
-    second and spreads one frequent value over several tasks.
+    With ``sort_by`` the rows are range-partitioned and sorted by that column
+    (see :func:`sorted_in_ranges`), so row-group statistics let later scans
+    skip by it.
     """
-    out = df.orderBy(F.col(sort_by).asc_nulls_last(), F.xxhash64(*df.columns)) if sort_by else df
+    out = sorted_in_ranges(df, sort_by) if sort_by else df
     out.write.mode("overwrite").parquet(path)
     write_marker(df.sparkSession, f"{path.rstrip('/')}/{COMMIT_MARKER}", uuid.uuid4().hex)
 

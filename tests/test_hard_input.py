@@ -61,6 +61,19 @@ def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     assert len(counts) > 2 and max(r["count"] for r in counts) < 12_000
 
 
+def test_a_table_is_sorted_by_its_column_alone(spark):
+    day = F.when(F.col("id") % 10 > 0, F.date_add(F.lit(dt.date(2023, 1, 1)), (F.col("id") * 7 % 50).cast("int")))
+    orders = _orders(spark, 2_000, Order_Date=day)
+    orders = orders.union(orders)
+    found = files.sorted_in_ranges(orders, "Order_Date")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    (sort,) = [line for line in plan.splitlines() if "Sort [" in line]
+    assert "Order_Date" in sort and "xxhash64" not in sort
+    rows = found.collect()
+    days = [r.Order_Date or dt.date.max for r in rows]
+    assert days == sorted(days) and sorted(map(str, rows)) == sorted(map(str, orders.collect()))
+
+
 @pytest.mark.parametrize("rows, parts, rating", [(1000, 7, "3.7"), (999, 3, "4.1"), (10, 1, "1.1"), (1, 1, "2.0")])
 def test_a_constant_column_has_no_correlation(spark, rows, parts, rating):
     orders = _orders(spark, rows, Rating=F.lit(Decimal(rating))).repartition(parts)
