Clean each order once when writing the cleaned table (clean_orders)

Symptom: the orders were read, merged and cleaned twice, the first time only to find the date ranges of the written files.
Evidence: two stages with the same operators, 12 and 15 task seconds on 3,000,000 records. A third scan listed the city texts and ran two text patterns on each record.
Fix: one scan of the date and city columns counts the records of each date and lists the city texts. The ranges follow from the counts, so the orders are cleaned once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 714 s, shuffle 3.86 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.93 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6531 -> 3093 s, shuffle 24.35 -> 24.47 GB, spill 0.00 -> 0.00 GB, read 30.05 -> 23.58 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1291 -> 683 s, shuffle 3.86 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.93 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -40,7 +40,7 @@ def city_spellings(cities: DataFrame, city_tiers: DataFrame) -> DataFrame:
     return keyed(cities.select("City").distinct()).join(known, ["_name", "_marks"]).select("City", "known")
 
 
-def clean_orders(records: DataFrame, city_tiers: DataFrame) -> DataFrame:
+def clean_orders(records: DataFrame, city_tiers: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """The current version of each order, with customer, city and rating variants set right.
 
     Customer_ID loses outer white space and becomes upper case. City, State
@@ -50,12 +50,14 @@ def clean_orders(records: DataFrame, city_tiers: DataFrame) -> DataFrame:
     NULL. All other columns stay as stored, and cleaning twice changes nothing.
 
     Spellings are matched once per distinct text, from a scan of the City
-    column alone, so orders meet them by plain equality. Only spellings of
+    column alone or from ``cities``, a smaller table with the same texts, so
+    orders meet them by plain equality. Only spellings of
     known cities are left by then, a small table that goes to every task, so
     the orders are not shuffled by city.
     """
     current = latest_order_versions(records)
-    cleaned = current.join(F.broadcast(city_spellings(records, city_tiers)), "City", "left")
+    spellings = city_spellings(records if cities is None else cities, city_tiers)
+    cleaned = current.join(F.broadcast(spellings), "City", "left")
     place = {c: F.when(F.col("known").isNotNull(), F.col(f"known.{c}")).otherwise(F.col(c)) for c in ("City", "State", "City_Tier")}
     return cleaned.withColumns(place | {
         "Customer_ID": F.upper(trimmed(F.col("Customer_ID"))),

@@ -10,7 +10,7 @@ from mandi.operators.history import customer_order_history
 from mandi.operators.quality import latest_order_versions, validate_orders
 from mandi.session import list_dirs, materialize
 from mandi.sources import csv_lines
-from mandi.sources.files import is_committed, read_orders_csv, write_orders_csv, write_table
+from mandi.sources.files import is_committed, read_orders_csv, sorted_by_date, write_orders_csv, write_table
 
 GOOD_ROWS = "orders"
 QUARANTINE = "quarantine"
@@ -87,8 +87,15 @@ def upsert_current_orders(spark: SparkSession, table_dir: str, records: DataFram
 
 
 def write_clean_orders(records: DataFrame, city_tiers: DataFrame, path: str) -> DataFrame:
-    """Write the cleaned order table, sorted by Order_Date, and return it as written."""
-    write_table(clean_orders(records, city_tiers), path, sort_by="Order_Date")
+    """Write the cleaned order table, sorted by Order_Date, and return it as written.
+
+    One scan of two columns first lists the city texts and counts the records
+    of each date. Both are small, and with them the orders are cleaned only once.
+    """
+    values = materialize(records.groupingSets([["City"], ["Order_Date"]], "City", "Order_Date").agg(
+        F.grouping("City").alias("by_date"), F.count("*").alias("rows")))
+    cleaned = clean_orders(records, city_tiers, cities=values.where("by_date = 0"))
+    write_table(sorted_by_date(cleaned, "Order_Date", "Order_ID", values.where("by_date = 1")), path)
     return records.sparkSession.read.parquet(path)
 
 

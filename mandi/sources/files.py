@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,9 @@ CSV_OPTIONS = {
 
 COMMIT_MARKER = "_COMMITTED"
 
+ROWS_PER_RANGE = 250_000  # in a table sorted by known row counts
+NO_DAY = 2**31 - 1  # stands for a missing date, after all others
+
 
 def write_orders_csv(orders: DataFrame, path: str) -> None:
     """Write the 18 order columns as headed CSV sorted by Order_Date (NULL dates last).
@@ -74,6 +77,25 @@ def sorted_in_ranges(df: DataFrame, column: str) -> DataFrame:
     return df.repartitionByRange(key, F.xxhash64(*df.columns)).sortWithinPartitions(key)
 
 
+def sorted_by_date(df: DataFrame, date: str, key: str, counts: DataFrame) -> DataFrame:
+    """:func:`sorted_in_ranges` for a date column, from known row counts.
+
+    To find ranges, Spark computes all of ``df`` once more. Here they follow
+    from ``counts``, a table of each ``date`` and the number of ``rows`` that
+    have it, or about as many. A hash of the column ``key`` spreads the rows
+    of one date over that date's share of the ranges.
+    """
+    day = F.coalesce(F.unix_date(date), F.lit(NO_DAY))
+    total = counts.agg(F.sum("rows")).first()[0] or 1
+    ranges = min(-(-total // ROWS_PER_RANGE), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    before = F.sum("rows").over(Window.orderBy("_day")) - F.col("rows")
+    days = counts.withColumn("_day", day).select("_day", before.alias("_before"), F.col("rows").alias("_rows"))
+    place = F.col("_before") + F.pmod(F.xxhash64(key), F.col("_rows"))
+    return (df.withColumn("_day", day).join(F.broadcast(days), "_day", "left")
+            .select(*df.columns, F.call_function("div", place * ranges, F.lit(total)).cast("int").alias("_range"))
+            .repartitionById(ranges, "_range").drop("_range").sortWithinPartitions(F.col(date).asc_nulls_last()))
+
+
 def write_table(df: DataFrame, path: str, sort_by: str | None = None) -> None:
     """Write ``df`` as Parquet at ``path`` and mark it committed.
 

@@ -7,9 +7,12 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from mandi.operators.cleaning import CLEAN_ORDERS_SQL, clean_orders
+from mandi.plans.tables import write_clean_orders
 from mandi.schema import LANDED_SCHEMA
+from mandi.sources import files
 from tests.helpers import assert_same, duck
 
 TIERS = [("Śivāli", "North", "Tier 2"), ("Sivali", "South", "Tier 3"), ("Pune", "West", "Tier 1"), ("PUNE", "Elsewhere", "Tier 3")]
@@ -67,3 +70,23 @@ def test_orders_are_not_shuffled_by_city(spark, tiers, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin [City" in plan
+
+
+def test_written_by_date_in_one_pass(spark, tiers, tmp_path, monkeypatch):
+    """Half the orders are of one day, some have no date or city, and each record comes twice."""
+    monkeypatch.setattr(files, "ROWS_PER_RANGE", 100)
+    row = spark.createDataFrame([order("1", " cust1", "pune ")], LANDED_SCHEMA)
+    day = F.when(F.col("id") % 2 == 0, F.col("Order_Date")).when(F.col("id") % 5 > 0, F.date_add("Order_Date", (F.col("id") % 31 - 15).cast("int")))
+    orders = spark.range(600).join(row).withColumns({
+        "Order_ID": F.col("id").cast("string"), "Order_Date": day, "City": F.when(F.col("id") % 3 > 0, F.col("City"))}).drop("id")
+    records = orders.union(orders)
+    written = write_clean_orders(records, tiers, f"{tmp_path}/clean")
+    assert sorted(map(str, written.collect())) == sorted(map(str, clean_orders(records, tiers).collect()))
+    assert write_clean_orders(records.limit(0), tiers, f"{tmp_path}/none").count() == 0
+
+    counts = records.groupBy("Order_Date").agg(F.count("*").alias("rows"))
+    found = files.sorted_by_date(orders, "Order_Date", "Order_ID", counts)
+    assert "rangepartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    parts = [[r.Order_Date or dt.date.max for r in part] for part in found.rdd.glom().collect()]
+    days = sum(parts, [])
+    assert days == sorted(days) and len(days) == 600 and max(map(len, parts)) < 150
