Measure customers of both periods in one grouping (rfm_segment_moves)

Symptom: the query shuffled several times the columns it reads.
Evidence: the orders were grouped by customer and order twice, once per period, and the two results were then joined by customer; 385 MB were shuffled for 3,000,000 records.
Fix: one grouping by customer gives the measures of both periods, so the join is gone. Only orders that may have several records are grouped by order first. They are found with a bit table of fixed size, which every task receives.
Effect: at 1 GB of input CPU 825 -> 745 s, shuffle 3.83 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 570 -> 378 MB; at 6 GB of input CPU 3443 -> 2943 s, shuffle 23.63 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 6.57 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 884 -> 707 s, shuffle 3.83 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 570 -> 378 MB.

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from mandi.functions.dates import month_index, month_key, month_key_from_index
 from mandi.functions.exact import exact_ratio, money, sql_ratio
 from mandi.functions.measures import kept_orders
+from mandi.operators.quality import with_several_records
 from mandi.operators.ranking import ascending_tile, global_ntile
 from mandi.session import materialize
 
 CHURN_DAYS = 90
+RFM_MEASURES = ("recency_days", "frequency", "monetary")
 
 # RFM segment labels, in rule priority order.
 SEGMENT_LABELS = [
@@ -64,27 +66,55 @@ SEGMENT_LABEL_SQL = """CASE
   ELSE 'Needs Attention' END"""
 
 
-def rfm_measures(df: DataFrame, as_of=None) -> DataFrame:
-    """Per customer with a kept row: recency_days, frequency (distinct orders), monetary."""
+def rfm_measures(df: DataFrame, as_of=None, days: int | None = None) -> DataFrame:
+    """Per customer with a kept row: recency_days, frequency (distinct orders), monetary.
+
+    With ``days`` the same measures follow once more, named ``earlier_*``, over
+    the rows of at least ``days`` days before the as-of date and as of their
+    own latest date. They are NULL for customers without such a row. Both sets
+    come from the same grouping by customer. Only orders that may have several
+    records are grouped by order first, so that each counts once.
+    """
     as_of_col = _as_of(df, as_of)
-    return (
-        kept_orders(df)
-        .groupBy("Customer_ID")
-        .agg(
+    kept = kept_orders(df)
+    if days is None:
+        grouped = kept.groupBy("Customer_ID").agg(
             F.max("Order_Date").alias("last_date"),
             F.countDistinct("Order_ID").alias("frequency"),
-            F.sum("Sales_Amount").alias("spend"),
-        )
-        .select(
-            "Customer_ID",
-            F.datediff(as_of_col, F.col("last_date")).cast("int").alias("recency_days"),
-            F.col("frequency").cast("bigint").alias("frequency"),
-            money(F.col("spend")).alias("monetary"),
-        )
-    )
-
-
-def _rfm_finish(scored: DataFrame) -> DataFrame:
+            F.sum("Sales_Amount").alias("spend"))
+        return grouped.select("Customer_ID", *_rfm_values(as_of_col))
+    early = F.datediff(as_of_col, F.col("Order_Date")) >= days
+    records = with_several_records(kept.select("Customer_ID", "Order_ID", "Order_Date", "Sales_Amount")).select(
+        "Customer_ID", "Order_ID", "_several",
+        F.col("Order_Date").alias("last_date"),
+        F.col("Sales_Amount").alias("spend"),
+        F.when(early, F.col("Order_Date")).alias("earlier_last_date"),
+        F.when(early, F.col("Sales_Amount")).alias("earlier_spend"))
+    several = records.where("_several = 1").groupBy("Customer_ID", "Order_ID").agg(
+        *[F.max(name).alias(name) for name in ("last_date", "earlier_last_date")],
+        *[F.sum(name).alias(name) for name in ("spend", "earlier_spend")])
+    orders = records.where("_several = 0").drop("_several").unionByName(several)
+    grouped = orders.groupBy("Customer_ID").agg(
+        F.max("last_date").alias("last_date"),
+        F.count("Order_ID").alias("frequency"),
+        F.sum("spend").alias("spend"),
+        F.max("earlier_last_date").alias("earlier_last_date"),
+        F.count(F.when(F.col("earlier_last_date").isNotNull(), F.col("Order_ID"))).alias("earlier_frequency"),
+        F.sum("earlier_spend").alias("earlier_spend"))
+    scored_before = F.col("earlier_last_date").isNotNull()
+    return grouped.select("Customer_ID", *_rfm_values(as_of_col), *[
+        F.when(scored_before, value).alias(f"earlier_{name}")
+        for name, value in zip(RFM_MEASURES, _rfm_values(as_of_date(df.where(early)), "earlier_"), strict=True)])
+
+
+def _rfm_values(as_of: Column, prefix: str = "") -> list[Column]:
+    """The three measures from a customer's last date, frequency and spend."""
+    return [F.datediff(as_of, F.col(f"{prefix}last_date")).cast("int").alias("recency_days"),
+            F.col(f"{prefix}frequency").cast("bigint").alias("frequency"),
+            money(F.col(f"{prefix}spend")).alias("monetary")]
+
+
+def _rfm_finish(scored: DataFrame, *others: str) -> DataFrame:
     return scored.select(
         "Customer_ID",
         "recency_days",
@@ -95,17 +125,32 @@ def _rfm_finish(scored: DataFrame) -> DataFrame:
         "m_score",
         (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total"),
         segment_label(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("segment"),
+        *others,
     )
 
 
-def rfm_scores(df: DataFrame, as_of=None) -> DataFrame:
-    """:func:`rfm_segments` in no particular order."""
-    base = materialize(rfm_measures(df, as_of))
-    recent = ascending_tile(base, ["recency_days", "frequency", "monetary", "Customer_ID"], 5)
-    return _rfm_finish(base.withColumns({
-        "r_score": F.lit(6) - recent,
-        "f_score": ascending_tile(base, ["frequency", "monetary", "Customer_ID"], 5),
-        "m_score": ascending_tile(base, ["monetary", "Customer_ID"], 5)}))
+def _quintile_scores(base: DataFrame, prefix: str = "") -> dict[str, Column]:
+    recency, frequency, monetary = (prefix + name for name in RFM_MEASURES)
+    return {
+        f"{prefix}r_score": F.lit(6) - ascending_tile(base, [recency, frequency, monetary, "Customer_ID"], 5),
+        f"{prefix}f_score": ascending_tile(base, [frequency, monetary, "Customer_ID"], 5),
+        f"{prefix}m_score": ascending_tile(base, [monetary, "Customer_ID"], 5)}
+
+
+def rfm_scores(df: DataFrame, as_of=None, days: int | None = None) -> DataFrame:
+    """:func:`rfm_segments` in no particular order.
+
+    With ``days`` a last column ``previous_segment`` holds the segment by the
+    earlier measures of :func:`rfm_measures`, NULL for customers without them.
+    """
+    base = materialize(rfm_measures(df, as_of, days))
+    scored = base.withColumns(_quintile_scores(base))
+    if days is None:
+        return _rfm_finish(scored)
+    scored_before = F.col("earlier_frequency").isNotNull()
+    scored = scored.withColumns(_quintile_scores(base.where(scored_before), "earlier_"))
+    previous = segment_label(F.col("earlier_r_score"), F.col("earlier_f_score"), F.col("earlier_m_score"))
+    return _rfm_finish(scored.withColumn("previous_segment", F.when(scored_before, previous)), "previous_segment")
 
 
 def rfm_segments(df: DataFrame, as_of=None) -> DataFrame:
@@ -150,10 +195,7 @@ def rfm_segment_moves(df: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     ``pct_of_previous`` is their share of all customers who were in that
     segment before.
     """
-    earlier = df.where(F.datediff(as_of_date(df), F.col("Order_Date")) >= days)
-    before = rfm_scores(earlier).select("Customer_ID", F.col("segment").alias("previous_segment"))
-    moves = (rfm_scores(df).join(before, "Customer_ID", "left")
-             .groupBy("previous_segment", "segment").agg(F.count("*").alias("customers")))
+    moves = rfm_scores(df, days=days).groupBy("previous_segment", "segment").agg(F.count("*").alias("customers"))
     total = F.sum("customers").over(Window.partitionBy("previous_segment"))
     return moves.withColumn("pct_of_previous", exact_ratio(F.col("customers"), total, 1, 0, 0, 100)).orderBy(
         F.col("previous_segment").asc_nulls_first(), "segment")

@@ -90,7 +90,7 @@ WHERE r.rule IS NOT NULL
 FILTER_WORDS = 2**19
 
 
-def _with_several_records(records: DataFrame) -> DataFrame:
+def with_several_records(records: DataFrame) -> DataFrame:
     """``records`` with a column ``_several``: 1 if the order may have other records, 0 if it surely has none.
 
     The orders with several records are found by the hash of their Order_ID,
@@ -127,7 +127,7 @@ def latest_order_versions(records: DataFrame) -> DataFrame:
     or to its output plus any older or repeated records, gives the same rows,
     so it serves as an idempotent upsert.
     """
-    marked = _with_several_records(records.where("Order_ID IS NOT NULL AND ingested_at IS NOT NULL"))
+    marked = with_several_records(records.where("Order_ID IS NOT NULL AND ingested_at IS NOT NULL"))
     single = marked.where("_several = 0").drop("_several")
     several = marked.where("_several = 1").drop("_several")
     latest = several.groupBy("Order_ID").agg(F.max("ingested_at").alias("_latest"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mandi.operators import customers, explore, requests, views
 from mandi.schema import FILTER_REQUEST_SCHEMA, LANDED_SCHEMA
+from tests.helpers import assert_same, duck
 from tests.test_edge import D, order
 
 DAY = dt.date
@@ -75,3 +76,18 @@ def test_a_stray_date_adds_only_its_own_month(spark):
                                    (3, at, DAY(2022, 1, 9), DAY(2022, 1, 2), None, None, None)], FILTER_REQUEST_SCHEMA)
     got = requests.filtered_monthly_revenue_per_request(orders, asked).collect()
     assert {tuple(r) for r in got} == {(1, "0001-03", D("100.00")), (1, "2022-01", D("200.00")), (2, "2022-01", D("100.00"))}
+
+
+def test_segment_moves_come_from_one_grouping_of_the_orders(spark, tmp_path, monkeypatch):
+    """Some orders have records before and after the cut, some customers and records lack a date or an amount."""
+    n = F.col("id")
+    day = F.when(n % 13 > 0, F.date_add(F.lit("2023-01-01").cast("date"), (n * 37 % 400).cast("int")))
+    values = {"Order_ID": (n * 7 % 700).cast("string"), "Order_Date": day, "Customer_ID": F.when(n % 17 > 0, (n * n % 83).cast("string")),
+              "Sales_Amount": F.when(n % 11 > 0, n % 50), "Returned": (n % 9 == 0).cast("int")}
+    orders = spark.range(1_000).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA])
+    orders.write.parquet(f"{tmp_path}/shop_orders.parquet")
+    kept, materialize = [], customers.materialize
+    monkeypatch.setattr(customers, "materialize", lambda df: kept.append(df) or materialize(df))
+    moves = customers.rfm_segment_moves(spark.read.parquet(f"{tmp_path}/shop_orders.parquet"))
+    assert_same(moves, duck(str(tmp_path)), customers.RFM_SEGMENT_MOVES_SQL)
+    assert len(kept) == 1
